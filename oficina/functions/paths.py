@@ -45,18 +45,33 @@ def has_loadable_extension(path: Column) -> Column:
     return cond
 
 
-def archive_destination(path: Column, run_ts: dt.datetime, raw_prefix: str = "raw/",
+def utc_stamp(ts: Column) -> Column:
+    """``yyyyMMdd'T'HHmmss`` of a timestamp in UTC, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000))
+    second = F.floor((micros - day * F.lit(86_400_000_000)) / F.lit(1_000_000)).cast("int")
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(F.date_from_unix_date(day.cast("int")), "yyyyMMdd"), F.lit("T"),
+                    two(F.floor(second / 3600)), two(F.floor(second % 3600 / 60)),
+                    two(second % 60))
+
+
+def archive_destination(path: Column, run_ts: dt.datetime | Column, raw_prefix: str = "raw/",
                         processed_prefix: str = "processed/") -> Column:
     """``processed/`` + path without ``raw/``, stamped with the run time before the extension.
 
     The last path segment splits at its last '.'; a segment without '.' keeps an empty stem
     and takes the whole name as extension, as a right partition does.
     """
-    stamp = archive_stamp(run_ts)
+    stamp = (F.lit(archive_stamp(run_ts)) if isinstance(run_ts, dt.datetime)
+             else utc_stamp(run_ts))
     rest = F.when(path.startswith(raw_prefix), F.substring(path, len(raw_prefix) + 1, 1 << 30)
                   ).otherwise(path)
     folder = F.regexp_extract(rest, r"^(.*/)?[^/]*$", 1)
     name = F.regexp_extract(rest, r"([^/]*)$", 1)
     stem = F.regexp_extract(name, r"^(.*)\.[^.]*$", 1)
     ext = F.regexp_extract(name, r"([^.]*)$", 1)
-    return F.concat(F.lit(processed_prefix), folder, stem, F.lit("_" + stamp + "."), ext)
+    return F.concat(F.lit(processed_prefix), folder, stem, F.lit("_"), stamp, F.lit("."), ext)

@@ -348,3 +348,99 @@ def ingest_and_build(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_
     wh = Warehouse(spark, fresh_work_dir(spark, "refresh"))
     wh.seed_staging(_staging(spark, d))
     return run(tables.read_landing_objects(spark, d), wh, run_ts).steps
+
+
+# --- Arrivals and streams --------------------------------------------------------------------
+
+def arrival_windows(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.streaming import arrivals
+    return arrivals.arrival_windows(tables.read_arrivals(spark, d))
+
+
+def arrival_burst_stats(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.streaming import arrivals
+    return arrivals.burst_stats(tables.read_arrivals(spark, d))
+
+
+def late_arrival_events(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.streaming import arrivals
+    return arrivals.late_events(tables.read_arrivals(spark, d))
+
+
+def _stream_to_parquet(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    from oficina.streaming.runner import run_available
+    work = fresh_work_dir(spark, purpose)
+    run_available(df, f"{work}/checkpoint", "append", sink_path=f"{work}/output")
+    return spark.read.parquet(f"{work}/output")
+
+
+def arrival_windows_stream(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.streaming import arrivals
+    from oficina.streaming.runner import read_table_stream
+    stream = read_table_stream(spark, d, "arrivals", schemas.ARRIVALS)
+    return _stream_to_parquet(spark, arrivals.arrival_windows(stream), "arrival-windows")
+
+
+def arrival_event_dedup(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.streaming import arrivals
+    from oficina.streaming.runner import read_table_stream
+    stream = read_table_stream(spark, d, "arrivals", schemas.ARRIVALS)
+    return _stream_to_parquet(spark, arrivals.dedup_events(stream), "arrival-dedup")
+
+
+def stream_ingest_landing_files(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.streaming.loads import ingest_stream
+    from oficina.streaming.runner import read_table_stream
+    wh = Warehouse(spark, fresh_work_dir(spark, "stream-ingest"))
+    stream = read_table_stream(spark, d, "landing_files", schemas.LANDING_OBJECTS)
+    ingest_stream(stream, wh, f"{wh.root}/checkpoint")
+    return wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
+
+
+def stream_dedup_work_orders(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.plans.incremental import latest_orders_table
+    from oficina.streaming.runner import read_table_stream, run_available
+    work = fresh_work_dir(spark, "stream-dedup")
+    table = latest_orders_table(spark, f"{work}/ordens_servico_latest")
+    stream = read_table_stream(spark, d, "ordens_servico", schemas.ORDENS_SERVICO)
+    run_available(stream, f"{work}/checkpoint", "append",
+                  for_each_batch=lambda batch, _id: table.merge(batch))
+    return table.read()
+
+
+def stream_fct_facilities_custos(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.plans.incremental import CostMart, latest_orders_table
+    from oficina.streaming.runner import read_table_stream, run_available
+    work = fresh_work_dir(spark, "stream-costs")
+    equipment = dedup.dedup_equipment(tables.read_equipment(spark, d)).checkpoint(eager=True)
+    mart = CostMart(spark, f"{work}/fct_facilities_custos",
+                    latest_orders_table(spark, f"{work}/ordens_servico_latest"), equipment)
+    mart.orders.ensure()
+    mart.rebuild()
+    stream = read_table_stream(spark, d, "ordens_servico", schemas.ORDENS_SERVICO)
+    run_available(stream, f"{work}/checkpoint", "append",
+                  for_each_batch=lambda batch, _id: mart.apply(batch))
+    return mart.read()
+
+
+def upsert_facilities_costs(spark: SparkSession, d: str) -> DataFrame:
+    """Start from the mart over staging, then apply the good files' work orders as a batch."""
+    from oficina.plans.incremental import CostMart, latest_orders_table
+    work = fresh_work_dir(spark, "upsert-costs")
+    checkpoint_root(spark)
+    equipment = dedup.dedup_equipment(tables.read_equipment(spark, d)).checkpoint(eager=True)
+    mart = CostMart(spark, f"{work}/fct_facilities_custos",
+                    latest_orders_table(spark, f"{work}/ordens_servico_latest"), equipment)
+    mart.orders.merge(tables.read_orders(spark, d))
+    mart.rebuild()
+    mart.apply(_stage(spark, d, "ordens_servico"))
+    return mart.read()
+
+
+def refresh_on_arrival(spark: SparkSession, d: str) -> DataFrame:
+    from oficina.plans.refresh import replay_refreshes
+    from oficina.streaming import arrivals
+    wh = Warehouse(spark, fresh_work_dir(spark, "refresh-on-arrival"))
+    wh.seed_staging(_staging(spark, d))
+    triggers = arrivals.arrival_windows(tables.read_arrivals(spark, d))
+    return replay_refreshes(tables.read_landing_objects(spark, d), triggers, wh)

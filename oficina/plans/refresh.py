@@ -10,10 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from oficina import schemas
+from oficina.functions.paths import archive_destination
 from oficina.plans import build, ingest
+from oficina.session import checkpoint_root
+from oficina.sources.landing import typed_records
 from oficina.warehouse import Warehouse
 
 STEPS = T.StructType([
@@ -52,3 +57,113 @@ def ingest_and_build(objects: DataFrame, warehouse: Warehouse, run_ts: dt.dateti
     if raise_on_failure and not ok:
         raise RefreshFailed(f"refresh failed: {rows}")
     return RefreshResult(steps, ok, load, built)
+
+
+# --- Refresh on arrival ----------------------------------------------------------------------
+#
+# At each trigger time t, a load runs over the landing objects modified at or before t that no
+# earlier trigger archived; an error-free load is followed by a build. Because a file's verdict
+# depends only on its content, the whole sequence of triggers can be replayed set-wise:
+#
+# - a file is first attempted at the first trigger at or after its modification time;
+# - a SUCCESS file is loaded and archived then, and never attempted again;
+# - an ERROR file stays and is attempted again at every later trigger;
+# - a trigger's load is error-free exactly when it comes before the first attempt of any ERROR
+#   file, so the marts end up built as of the last such trigger.
+#
+# The first trigger at or after a time is found per hour: a window over the hour's files and
+# triggers, sorted by time, then for files with no later trigger in their hour the first trigger
+# of the next hour that has one (a table with one row per hour). No pairs of files and triggers
+# are formed except the audit rows of ERROR files, which are the output itself.
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def _hour(ts_col):
+    return F.floor(F.unix_micros(ts_col) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
+def first_trigger_at_or_after(files: DataFrame, triggers: DataFrame) -> DataFrame:
+    """``files`` (with ``modified_at``) plus ``first_trigger``: the earliest ``scheduled_at``
+    that is not before ``modified_at``; NULL when no trigger comes after the file."""
+    f = files.select("path", F.col("modified_at").alias("__t"), F.lit(0).alias("__kind"))
+    t = triggers.select(F.lit(None).cast("string").alias("path"),
+                        F.col("scheduled_at").alias("__t"), F.lit(1).alias("__kind"))
+    both = f.unionByName(t).withColumn("__hour", _hour(F.col("__t")))
+    following = (Window.partitionBy("__hour").orderBy("__t", "__kind")
+                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    same_hour = (both.withColumn("__next", F.first(F.when(F.col("__kind") == 1, F.col("__t")),
+                                                   ignorenulls=True).over(following))
+                 .filter(F.col("__kind") == 0).select("path", "__hour", "__next"))
+    # One row per hour that has files or triggers: small, bounded by the time span covered.
+    hours = (both.groupBy("__hour")
+             .agg(F.min(F.when(F.col("__kind") == 1, F.col("__t"))).alias("__hour_first")))
+    later = Window.orderBy("__hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = hours.select("__hour", F.first("__hour_first", ignorenulls=True).over(later)
+                         .alias("__later_first"))
+    found = same_hour.join(hours, "__hour", "left").select(
+        "path", F.coalesce("__next", "__later_first").alias("first_trigger"))
+    return files.join(found, "path", "left")
+
+
+def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehouse,
+                     date_patterns=(), domain: str = "manutencao") -> DataFrame:
+    """Apply every trigger in ``triggers`` (``scheduled_at``) to the landing ``objects``.
+
+    Appends staging rows and archive-ledger rows of the loaded files, builds the marts as of
+    the last error-free trigger, appends all audit rows, and returns them.
+    """
+    checkpoint_root(warehouse.spark)
+    for name, schema in schemas.STAGING.items():
+        warehouse.ensure("staging", name, schema)
+    warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
+    warehouse.ensure("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
+
+    status, records = ingest.validated_files(objects, date_patterns, domain)
+    timed = first_trigger_at_or_after(status, triggers).filter(
+        F.col("first_trigger").isNotNull()).checkpoint(eager=True)
+
+    ok = timed.filter(F.col("status") == "SUCCESS")
+    failed = timed.filter(F.col("status") == "ERROR")
+    # Trigger-level facts: one aggregated row.
+    first_error = failed.agg(F.min("first_trigger").alias("t")).collect()[0]["t"]
+    clean = triggers.select("scheduled_at")
+    if first_error is not None:
+        clean = clean.filter(F.col("scheduled_at") < F.lit(first_error))
+    last_clean = clean.agg(F.max("scheduled_at").alias("t")).collect()[0]["t"]
+
+    def append_rows(files: DataFrame) -> None:
+        for name, schema in schemas.STAGING.items():
+            good = files.filter(F.col("table_name") == name).select("path")
+            rows = records.filter(F.col("table_name") == name).join(good, "path", "left_semi")
+            warehouse.append(typed_records(rows, schema, date_patterns), "staging", name)
+
+    if last_clean is not None:
+        append_rows(ok.filter(F.col("first_trigger") <= F.lit(last_clean)))
+        build.build_marts(warehouse, gate=True)
+        append_rows(ok.filter(F.col("first_trigger") > F.lit(last_clean)))
+    else:
+        append_rows(ok)
+
+    warehouse.append(ok.select("path", "size", "modified_at",
+                               archive_destination(F.col("path"), F.col("first_trigger"))
+                               .alias("destination"),
+                               F.col("first_trigger").alias("archived_at")),
+                     "audit", "archive_ledger")
+
+    hours = _hour(F.col("scheduled_at"))
+    trig = triggers.select("scheduled_at", hours.alias("__hour"))
+    # One aggregated value: the last hour that has a trigger.
+    max_hour = trig.agg(F.max("__hour")).collect()[0][0]
+    expanded = failed.select("*", F.explode(F.sequence(_hour(F.col("first_trigger")),
+                                                       F.lit(max_hour).cast("long")))
+                             .alias("__hour"))
+    attempts = (expanded.join(trig, "__hour")
+                .filter(F.col("scheduled_at") >= F.col("first_trigger"))
+                .withColumn("run_ts", F.col("scheduled_at")))
+    successes = ok.withColumn("run_ts", F.col("first_trigger"))
+    cols = [F.col("run_ts"), F.lit(domain).alias("domain"), "table_name",
+            F.col("path").alias("source_file"), "rows_ingested", "status", "error_message"]
+    audit_rows = successes.select(*cols).unionByName(attempts.select(*cols))
+    warehouse.append(audit_rows, "audit", "ingestion_logs")
+    return warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
