@@ -1,19 +1,20 @@
 """Strict typing of JSON record fields.
 
-A landing record is parsed once into a VARIANT (``try_parse_json``, which rejects single quotes,
-duplicate keys and other non-standard JSON). Each declared column is then read from the variant
-with a check that the JSON value fits the declared type:
-
-- integers: a JSON number with no fractional part (``7`` or ``7.0``), within BIGINT;
-- doubles: any JSON number;
-- strings: a JSON string, kept exactly as written;
-- dates: a JSON string in an accepted layout; anything unreadable is NULL, never an error;
-- JSON ``null`` or an absent key: NULL, never an error.
+A landing record is checked in two ways, both JVM-side:
+
+- ``try_parse_json`` gives a VARIANT only for standard JSON (no single quotes, no duplicate
+  keys); it decides whether the record is well formed and which keys hold a non-null value;
+- one ``from_json`` pass with the declared types (strict options) gives the typed values.
+
+A present, non-null value whose typed value is NULL does not fit its column. Integers are read
+as decimals first, so ``7`` and ``7.0`` fit BIGINT while ``7.5``, ``"abc"`` and values beyond the
+BIGINT range do not. Dates are read as text and parsed leniently: an unreadable date is NULL,
+never an error. JSON ``null`` and absent keys give NULL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,50 +22,52 @@ from pyspark.sql import types as T
 
 from oficina.functions.dates import parse_date
 
-NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+INTEGER_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+WIDE_DECIMAL = T.DecimalType(38, 18)
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                       "mode": "PERMISSIVE"}
 
 
-def field(variant: Column, key: str) -> Column:
-    """The variant value under ``key``; SQL NULL when the key is absent."""
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.variant_get(variant, f"$['{escaped}']", "variant")
+def _read_type(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, INTEGER_TYPES):
+        return WIDE_DECIMAL
+    if isinstance(data_type, (T.DateType, T.TimestampType)):
+        return T.StringType()
+    return data_type
 
 
-def kind(value: Column) -> Column:
-    """JSON kind of a variant value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, OBJECT<...>."""
-    return F.schema_of_variant(value)
+def read_schema(table_schemas: Mapping[str, T.StructType]) -> T.StructType:
+    """One schema covering every declared column of every table, in the types read from JSON."""
+    fields: dict[str, T.DataType] = {}
+    for schema in table_schemas.values():
+        for f in schema.fields:
+            t = _read_type(f.dataType)
+            if fields.setdefault(f.name, t) != t:
+                raise ValueError(f"column {f.name} is declared with two types")
+    return T.StructType([T.StructField(n, t) for n, t in fields.items()])
 
 
-def _is_number(k: Column) -> Column:
-    return k.isin(*NUMERIC_KINDS) | k.startswith("DECIMAL")
+def parse_typed(item: Column, table_schemas: Mapping[str, T.StructType]) -> Column:
+    return F.from_json(item, read_schema(table_schemas), STRICT_JSON_OPTIONS)
+
+
+def present(variant: Column, key: str) -> Column:
+    """True when ``key`` holds a non-null value in the record."""
+    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
+    value = F.variant_get(variant, f"$['{escaped}']", "variant")
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def typed_value(value: Column, data_type: T.DataType,
+def typed_value(raw: Column, data_type: T.DataType,
                 date_patterns: Sequence[str] = ()) -> tuple[Column, Column]:
-    """(typed value, fits) for one field; ``fits`` is false only for a present, ill-typed value."""
-    present = value.isNotNull() & ~F.is_variant_null(value)
-    k = kind(value)
-    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        as_long = F.try_variant_get(value, "$", data_type.simpleString())
-        as_double = F.try_variant_get(value, "$", "double")
-        fits = _is_number(k) & as_long.isNotNull() & (as_long.cast("double") == as_double)
-        out = F.when(fits, as_long)
-    elif isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
-        fits = _is_number(k)
-        out = F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
-    elif isinstance(data_type, T.StringType):
-        fits = k == "STRING"
-        out = F.when(fits, F.variant_get(value, "$", "string"))
-    elif isinstance(data_type, T.DateType):
-        fits = F.lit(True)
-        out = F.when(k == "STRING", parse_date(F.variant_get(value, "$", "string"),
-                                               date_patterns))
-    elif isinstance(data_type, T.TimestampType):
-        fits = F.lit(True)
-        out = F.when(k == "STRING", F.try_to_timestamp(F.variant_get(value, "$", "string")))
-    elif isinstance(data_type, T.BooleanType):
-        fits = k == "BOOLEAN"
-        out = F.when(fits, F.variant_get(value, "$", "boolean"))
-    else:
-        raise TypeError(f"unsupported column type {data_type}")
-    return F.when(present, out), F.when(present, fits).otherwise(F.lit(True))
+    """(typed value, parsed) from the ``from_json`` field ``raw``; ``parsed`` is false when the
+    JSON value could not be read as the declared type."""
+    if isinstance(data_type, INTEGER_TYPES):
+        whole = raw.isNotNull() & (raw == F.floor(raw))
+        value = F.when(whole, raw.try_cast(data_type))
+        return value, value.isNotNull()
+    if isinstance(data_type, T.DateType):
+        return parse_date(raw, date_patterns), F.lit(True)
+    if isinstance(data_type, T.TimestampType):
+        return F.try_to_timestamp(raw), F.lit(True)
+    return raw, raw.isNotNull()

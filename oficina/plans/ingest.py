@@ -30,7 +30,7 @@ from oficina.functions.paths import archive_destination, utc
 from oficina.operators.dedup import dedup_work_orders
 from oficina.session import checkpoint_root
 from oficina.sources.landing import (file_status, landing_manifest, parse_records,
-                                     typed_records)
+                                     typed_records, typed_union_records)
 from oficina.warehouse import Warehouse
 
 ARCHIVE_LEDGER = T.StructType([
@@ -114,8 +114,7 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
                          source_prefix: str = "", tables: Sequence[str] | None = None
                          ) -> LoadResult:
     """Load the pending landing objects into staging; see the module documentation."""
-    for name, schema in schemas.STAGING.items():
-        warehouse.ensure("staging", name, schema)
+    warehouse.ensure_staging()
     warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     warehouse.ensure("audit", "archive_ledger", ARCHIVE_LEDGER)
     ledger = warehouse.read("audit", "archive_ledger", ARCHIVE_LEDGER)
@@ -124,12 +123,7 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
     # The per-file status is small (one row per file); keeping it avoids validating twice.
     checkpoint_root(warehouse.spark)
     status = status.checkpoint(eager=True)
-    for name in tables or schemas.STAGING:
-        good = status.filter((F.col("status") == "SUCCESS") & (F.col("table_name") == name)
-                             ).select("path")
-        rows = records.filter(F.col("table_name") == name).join(good, "path", "left_semi")
-        warehouse.append(typed_records(rows, schemas.STAGING[name], date_patterns),
-                         "staging", name)
+    append_good_records(warehouse, status, records, date_patterns, tables)
     warehouse.append(archive_rows(status, run_ts), "audit", "archive_ledger")
     audit = audit_rows(status, run_ts, domain, source_prefix)
     warehouse.append(audit, "audit", "ingestion_logs")
@@ -139,6 +133,17 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
     return LoadResult(written, failed)
 
 
+def append_good_records(warehouse: Warehouse, status: DataFrame, records: DataFrame,
+                        date_patterns: Sequence[str] = (),
+                        tables: Sequence[str] | None = None) -> None:
+    """Append the typed records of the SUCCESS files in ``status`` to staging, in one write."""
+    good = status.filter(F.col("status") == "SUCCESS")
+    if tables is not None:
+        good = good.filter(F.col("table_name").isin(list(tables)))
+    rows = records.join(good.select("path"), "path", "left_semi")
+    warehouse.append_staging(typed_union_records(rows, date_patterns))
+
+
 def merge_latest_work_orders(base: DataFrame, batch: DataFrame) -> DataFrame:
     """Latest version per work order over base and batch together (origin plays no part)."""
     cols = schemas.column_names(schemas.ORDENS_SERVICO)

@@ -18,7 +18,6 @@ from oficina import schemas
 from oficina.functions.paths import archive_destination
 from oficina.plans import build, ingest
 from oficina.session import checkpoint_root
-from oficina.sources.landing import typed_records
 from oficina.warehouse import Warehouse
 
 STEPS = T.StructType([
@@ -114,8 +113,7 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     the last error-free trigger, appends all audit rows, and returns them.
     """
     checkpoint_root(warehouse.spark)
-    for name, schema in schemas.STAGING.items():
-        warehouse.ensure("staging", name, schema)
+    warehouse.ensure_staging()
     warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     warehouse.ensure("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
 
@@ -133,10 +131,7 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     last_clean = clean.agg(F.max("scheduled_at").alias("t")).collect()[0]["t"]
 
     def append_rows(files: DataFrame) -> None:
-        for name, schema in schemas.STAGING.items():
-            good = files.filter(F.col("table_name") == name).select("path")
-            rows = records.filter(F.col("table_name") == name).join(good, "path", "left_semi")
-            warehouse.append(typed_records(rows, schema, date_patterns), "staging", name)
+        ingest.append_good_records(warehouse, files, records, date_patterns)
 
     if last_clean is not None:
         append_rows(ok.filter(F.col("first_trigger") <= F.lit(last_clean)))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oficina import schemas
-from oficina.functions.json_values import field, kind, typed_value
+from oficina.functions.json_values import parse_typed, present, typed_value
 from oficina.functions.paths import has_loadable_extension, table_of_path
 
 NON_BLANK = r"\S"
@@ -79,32 +79,47 @@ def manifest_report(objects: DataFrame, **kwargs) -> DataFrame:
 
 def parse_records(manifest: DataFrame,
                   table_schemas: Mapping[str, T.StructType] = schemas.STAGING,
-                  date_patterns: Sequence[str] = ()) -> DataFrame:
-    """Records of admitted files: ``(path, table_name, pos, item, v, error)``.
+                  date_patterns: Sequence[str] = (), partitions: int | None = None
+                  ) -> DataFrame:
+    """Records of admitted files: ``(path, table_name, pos, item, v, typed, error, ...)``.
 
     ``error`` is NULL for a good record. A document that is not exactly one JSON array yields a
-    single row with ``pos`` NULL and an error; ``[]`` yields no row at all.
+    single row with an error; ``[]`` yields no row at all.
+
+    Records are spread over ``partitions`` tasks (default: the cluster's parallelism) by a hash
+    of (path, position) before they are validated, so the records of one large file are checked
+    by many tasks; only the record text moves.
     """
     text = F.col("text")
-    elements = F.from_json(text, T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    doc_ok = F.coalesce(one_value & elements.isNotNull(), F.lit(False))
-    bad_doc = F.array(F.lit(None).cast("string"))
-    items = F.when(F.col("layout") == "ndjson", F.split(text, "\n")).otherwise(
-        F.when(doc_ok, elements).otherwise(bad_doc))
-    df = (manifest.filter(F.col("admitted"))
-          .select("path", "table_name", "layout", doc_ok.alias("doc_ok"),
-                  F.posexplode(items).alias("pos", "item")))
+    is_doc = F.col("layout") == "document"
+    # Per-file work happens in projections below the explode, once per file: parsing a whole
+    # document per exploded record would make the cost quadratic in the document size.
+    files = manifest.filter(F.col("admitted")).select(
+        "path", "table_name", "layout", "text",
+        F.when(is_doc, F.from_json(text, T.ArrayType(T.StringType()),
+                                   {"allowSingleQuotes": "false"})).alias("elements"),
+        F.when(is_doc, F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        .alias("one_value"))
+    files = files.select(
+        "path", "table_name", "layout",
+        F.coalesce(F.col("one_value") & F.col("elements").isNotNull(), F.lit(False))
+        .alias("doc_ok"),
+        F.when(~is_doc, F.split(text, "\n")).when(
+            F.col("one_value") & F.col("elements").isNotNull(), F.col("elements"))
+        .otherwise(F.array(F.lit(None).cast("string"))).alias("items"))
+    df = files.select("path", "table_name", "layout", "doc_ok",
+                      F.posexplode("items").alias("pos", "item"))
     blank_line = (F.col("layout") == "ndjson") & ~F.coalesce(F.col("item").rlike(NON_BLANK),
                                                            F.lit(False))
-    df = df.filter(~blank_line)
+    n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
+    df = df.filter(~blank_line).repartition(n, "path", "pos")
     item = F.col("item")
-    df = df.withColumn("v", F.try_parse_json(item))
+    df = (df.withColumn("v", F.try_parse_json(item))
+          .withColumn("typed", parse_typed(item, table_schemas)))
     v = F.col("v")
-    one_object = (v.isNotNull()
-                  & (F.json_array_length(F.concat(F.lit("["), item, F.lit("]"))) == 1)
-                  & kind(v).startswith("OBJECT"))
     keys = F.json_object_keys(item)
+    one_object = (v.isNotNull() & keys.isNotNull()
+                  & (F.json_array_length(F.concat(F.lit("["), item, F.lit("]"))) == 1))
     undeclared_by_table: Column | None = None
     table_errors: Column | None = None
     for table, schema in table_schemas.items():
@@ -115,9 +130,10 @@ def parse_records(manifest: DataFrame,
                                else undeclared_by_table.when(cond, undeclared))
         checks = []
         for f in schema.fields:
-            _, fits = typed_value(field(v, f.name), f.dataType, date_patterns)
-            checks.append(F.when(~fits, F.lit(f"value of {f.name} does not fit "
-                                              f"{f.dataType.simpleString()}")))
+            _, parsed = typed_value(F.col("typed")[f.name], f.dataType, date_patterns)
+            checks.append(F.when(present(v, f.name) & ~parsed,
+                                 F.lit(f"value of {f.name} does not fit "
+                                       f"{f.dataType.simpleString()}")))
         err = F.coalesce(*checks)
         table_errors = F.when(cond, err) if table_errors is None else table_errors.when(cond, err)
     df = (df.withColumn("structure_ok", F.col("doc_ok") | (F.col("layout") == "ndjson"))
@@ -163,6 +179,31 @@ def file_status(manifest: DataFrame, records: DataFrame) -> DataFrame:
 def typed_records(records: DataFrame, schema: T.StructType,
                   date_patterns: Sequence[str] = ()) -> DataFrame:
     """Declared columns of each record, typed, plus ``source_file``."""
-    cols = [typed_value(field(F.col("v"), f.name), f.dataType, date_patterns)[0].alias(f.name)
+    cols = [typed_value(F.col("typed")[f.name], f.dataType, date_patterns)[0].alias(f.name)
             for f in schema.fields]
     return records.select(*cols, F.col("path").alias("source_file"))
+
+
+def staging_columns(table_schemas: Mapping[str, T.StructType] = schemas.STAGING
+                    ) -> list[T.StructField]:
+    """The union of the staging columns, each once, in first-declared order."""
+    seen: dict[str, T.StructField] = {}
+    for schema in table_schemas.values():
+        for f in schema.fields:
+            seen.setdefault(f.name, f)
+    return list(seen.values())
+
+
+def typed_union_records(records: DataFrame, date_patterns: Sequence[str] = (),
+                        table_schemas: Mapping[str, T.StructType] = schemas.STAGING
+                        ) -> DataFrame:
+    """Typed records of every staging table in one frame: union columns plus ``table_name``.
+
+    A column is NULL in the rows of tables that do not declare it.
+    """
+    cols = []
+    for f in staging_columns(table_schemas):
+        value, _ = typed_value(F.col("typed")[f.name], f.dataType, date_patterns)
+        owners = [t for t, s in table_schemas.items() if f.name in s.fieldNames()]
+        cols.append(F.when(F.col("table_name").isin(owners), value).alias(f.name))
+    return records.select(*cols, "table_name")

@@ -1,16 +1,21 @@
 """Tables of the maintenance warehouse, stored as Parquet folders under one root.
 
-Layout: ``<root>/<layer>/<table>`` with layers ``staging`` (append-only loads), ``audit``
-(``ingestion_logs`` and the archive ledger), ``intermediate`` and ``marts`` (replaced on every
-build). Column descriptions travel in the Parquet schema (field metadata ``comment``); when a
-catalog database is given, each written table is also registered there as an external table
-with its description, so ``DESCRIBE TABLE`` shows both.
+Layout: ``<root>/<layer>/<table>`` with layers ``audit`` (``ingestion_logs`` and the archive
+ledger), ``intermediate`` and ``marts`` (replaced on every build). The staging layer is one
+append-only dataset partitioned by table, ``<root>/staging/table_name=<table>``, whose files carry
+the union of the staging columns; a load appends the rows of all four tables in one write, and
+reading a table prunes both the other partitions and the other tables' columns.
+
+Column descriptions travel in the Parquet schema (field metadata ``comment``); when a catalog
+database is given, each written table is also registered there as an external table with its
+description, so ``DESCRIBE TABLE`` shows both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,13 +32,23 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
+    def exists(self, path: str) -> bool:
+        try:
+            self.spark.read.schema("x int").parquet(path)
+            return True
+        except AnalysisException:
+            return False
+
     def ensure(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Create the table if absent; appending no rows leaves an existing table unchanged."""
-        self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(layer, name))
+        """Create the table if absent."""
+        path = self.path(layer, name)
+        if not self.exists(path):
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(layer, name))
-        return conform(df, schema) if schema is not None else df
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.path(layer, name))
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
@@ -57,13 +72,28 @@ class Warehouse:
         self.spark.catalog.createTable(f"{database}.{name}", path=self.path(layer, name),
                                        source="parquet", description=description or "")
 
+    def staging_path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/staging/table_name={name}"
+
+    def ensure_staging(self) -> None:
+        for name, schema in schemas.STAGING.items():
+            path = self.staging_path(name)
+            if not self.exists(path):
+                self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
     def staging(self, name: str) -> DataFrame:
-        return self.read("staging", name, schemas.STAGING[name])
+        return self.spark.read.schema(schemas.STAGING[name]).parquet(self.staging_path(name))
+
+    def append_staging(self, rows: DataFrame) -> None:
+        """Append rows of any staging tables: the union columns plus ``table_name``."""
+        rows.write.mode("append").partitionBy("table_name").parquet(
+            f"{self.root.rstrip('/')}/staging")
 
     def seed_staging(self, tables: dict[str, DataFrame]) -> None:
         """Start the staging layer from existing staging data (for example a migrated copy)."""
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path("staging", name))
+            conform(df, schemas.STAGING[name]).write.mode("overwrite").parquet(
+                self.staging_path(name))
 
     def model_description(self, name: str) -> tuple[str | None, dict[str, str]]:
         return schemas.TABLE_DESCRIPTIONS.get(name), schemas.COLUMN_DESCRIPTIONS
