@@ -37,8 +37,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(folder, name))
-    return conform(df, schema) if schema is not None else df
+    """Read a table; with a declared schema, Spark skips schema inference and reads only the
+    declared columns."""
+    if schema is not None:
+        return spark.read.schema(schema).parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
