@@ -404,7 +404,7 @@ def stream_dedup_work_orders(spark: SparkSession, d: str) -> DataFrame:
     table = latest_orders_table(spark, f"{work}/ordens_servico_latest")
     stream = read_table_stream(spark, d, "ordens_servico", schemas.ORDENS_SERVICO)
     run_available(stream, f"{work}/checkpoint", "append",
-                  for_each_batch=lambda batch, _id: table.merge(batch))
+                  for_each_batch=lambda batch, _id: table.merge(batch, changes=False))
     return table.read()
 
 
@@ -431,7 +431,7 @@ def upsert_facilities_costs(spark: SparkSession, d: str) -> DataFrame:
     equipment = dedup.dedup_equipment(tables.read_equipment(spark, d)).checkpoint(eager=True)
     mart = CostMart(spark, f"{work}/fct_facilities_custos",
                     latest_orders_table(spark, f"{work}/ordens_servico_latest"), equipment)
-    mart.orders.merge(tables.read_orders(spark, d))
+    mart.orders.merge(tables.read_orders(spark, d), changes=False)
     mart.rebuild()
     mart.apply(_stage(spark, d, "ordens_servico"))
     return mart.read()

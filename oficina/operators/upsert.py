@@ -7,7 +7,11 @@ The table is stored as Parquet partitioned by a hash bucket of the key,
 2. read only the buckets the batch touches (partition pruning) and deduplicate them together
    with the batch, so a late older version never replaces a newer one;
 3. materialize the merged buckets in the checkpoint folder, which cuts the lineage to the table
-   being replaced, and overwrite just those buckets (dynamic partition overwrite).
+   being replaced, and overwrite just those buckets (dynamic partition overwrite), clustered by
+   bucket so each bucket is rewritten as one file.
+
+Size ``buckets`` so that one bucket is a comfortable task (about a gigabyte): a batch rewrites
+every bucket it touches.
 
 Merging the same batch twice gives the same table, so a streaming ``foreachBatch`` that is
 retried after a failure does no harm. The list of touched buckets is at most ``buckets`` long,
@@ -76,11 +80,10 @@ class LatestTable:
     def read_with_bucket(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Merge ``batch``; return (previous rows of the touched keys, their new rows).
-
-        Both results are materialized, so they stay valid after the table is rewritten.
-        """
+    def merge(self, batch: DataFrame, changes: bool = True
+              ) -> tuple[DataFrame, DataFrame] | None:
+        """Merge ``batch``; with ``changes``, return (previous rows of the touched keys, their
+        new rows), both materialized so they stay valid after the table is rewritten."""
         checkpoint_root(self.spark)
         self.ensure()
         cols = [f.name for f in self.schema.fields]
@@ -90,15 +93,21 @@ class LatestTable:
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             empty = self.spark.createDataFrame([], self.schema)
-            return empty, empty
+            return (empty, empty) if changes else None
         current = self.read_with_bucket().filter(F.col(BUCKET).isin(touched))
         key_set = incoming.select(*self.keys).distinct()
-        previous = (semi_join_null_safe(current, key_set, self.keys).select(*cols)
-                    .checkpoint(eager=True))
+        previous = None
+        if changes:
+            previous = (semi_join_null_safe(current, key_set, self.keys).select(*cols)
+                        .checkpoint(eager=True))
         merged = self.dedup(current.select(*cols).unionByName(incoming.select(*cols)))
-        merged = merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets)).checkpoint(
-            eager=True)
+        # Clustering by bucket makes each task write whole buckets: one file per bucket.
+        tasks = min(len(touched), self.spark.sparkContext.defaultParallelism)
+        merged = (merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+                  .repartition(tasks, BUCKET).checkpoint(eager=True))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
+        if not changes:
+            return None
         now = semi_join_null_safe(merged, key_set, self.keys).select(*cols)
         return previous, now
