@@ -25,8 +25,9 @@ DEFAULT_BUCKET = audit.DEFAULT_BUCKET
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def _latest_orders(spark: SparkSession, d: str) -> DataFrame:
-    return dedup.dedup_work_orders(tables.read_orders(spark, d))
+def _latest_orders(spark: SparkSession, d: str,
+                   inputs: models.Inputs = models.ALL_INPUTS) -> DataFrame:
+    return models.latest_orders(tables.read_orders(spark, d), inputs)
 
 
 def _enriched(spark: SparkSession, d: str) -> DataFrame:
@@ -35,13 +36,10 @@ def _enriched(spark: SparkSession, d: str) -> DataFrame:
                                               tables.read_technicians(spark, d))
 
 
-def _enriched_with(spark: SparkSession, d: str, equipment: bool, technicians: bool
-                   ) -> DataFrame:
-    """Deduplicated orders with only the dimension attributes a KPI needs."""
-    return models.enrich_orders(
-        _latest_orders(spark, d),
-        dedup.dedup_equipment(tables.read_equipment(spark, d)) if equipment else None,
-        dedup.dedup_technicians(tables.read_technicians(spark, d)) if technicians else None)
+def _enriched_with(spark: SparkSession, d: str, inputs: models.Inputs) -> DataFrame:
+    """Deduplicated orders with only the columns and attributes a job reads."""
+    return models.enriched_from(tables.read_orders(spark, d), tables.read_equipment(spark, d),
+                                tables.read_technicians(spark, d), inputs)
 
 
 def _materialized_enriched(spark: SparkSession, d: str) -> DataFrame:
@@ -73,73 +71,79 @@ def int_tipo_manutencao(spark: SparkSession, d: str) -> DataFrame:
 
 
 def int_equipamentos_parada(spark: SparkSession, d: str) -> DataFrame:
-    return models.int_equipamentos_parada(_latest_orders(spark, d))
+    return models.int_equipamentos_parada(_latest_orders(spark, d, models.DOWNTIME_INPUTS))
 
 
 def fct_equipamentos_parada(spark: SparkSession, d: str) -> DataFrame:
-    return models.fct_equipamentos_parada(_enriched_with(spark, d, True, False))
+    return models.fct_equipamentos_parada(
+        _enriched_with(spark, d, models.EQUIPMENT_MART_INPUTS))
 
 
 def fct_facilities_custos(spark: SparkSession, d: str) -> DataFrame:
-    return models.fct_facilities_custos(_enriched_with(spark, d, True, False))
+    return models.fct_facilities_custos(_enriched_with(spark, d, models.COST_MART_INPUTS))
 
 
 def fct_tecnicos_performance(spark: SparkSession, d: str) -> DataFrame:
-    return models.fct_tecnicos_performance(_enriched_with(spark, d, False, True))
+    return models.fct_tecnicos_performance(
+        _enriched_with(spark, d, models.TECHNICIAN_MART_INPUTS))
 
 
 # --- KPIs ------------------------------------------------------------------------------------
 
 def kpi_cost_by_sector_month(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.cost_by_sector_month(_enriched_with(spark, d, True, False))
+    return kpis.cost_by_sector_month(_enriched_with(spark, d, kpis.COST_INPUTS))
 
 
 def kpi_cost_by_sector_year(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.cost_by_sector_year(_enriched_with(spark, d, True, False))
+    return kpis.cost_by_sector_year(_enriched_with(spark, d, kpis.COST_INPUTS))
 
 
 def kpi_mean_cost_per_order_by_sector(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.mean_cost_per_order_by_sector(_enriched_with(spark, d, True, False))
+    return kpis.mean_cost_per_order_by_sector(_enriched_with(spark, d, kpis.COST_INPUTS))
 
 
 def kpi_share_by_maintenance_type(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.share_by_maintenance_type(_latest_orders(spark, d))
+    return kpis.share_by_maintenance_type(_latest_orders(spark, d, kpis.SHARE_INPUTS))
 
 
 def kpi_orders_by_status(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.orders_by_status(_latest_orders(spark, d))
+    return kpis.orders_by_status(_latest_orders(spark, d, kpis.STATUS_INPUTS))
 
 
 def kpi_mttr_per_equipment(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.mttr_per_equipment(_latest_orders(spark, d))
+    return kpis.mttr_per_equipment(_latest_orders(spark, d, kpis.MTTR_INPUTS))
 
 
 def kpi_downtime_by_equipment(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.downtime_by_equipment(_latest_orders(spark, d))
+    return kpis.downtime_by_equipment(
+        _latest_orders(spark, d, kpis.DOWNTIME_EQUIPMENT_INPUTS))
 
 
 def kpi_downtime_by_sector(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.downtime_by_sector(_enriched_with(spark, d, True, False))
+    return kpis.downtime_by_sector(_enriched_with(spark, d, kpis.DOWNTIME_SECTOR_INPUTS))
 
 
 def kpi_corrective_orders_per_equipment(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.corrective_orders_per_equipment(_latest_orders(spark, d))
+    return kpis.corrective_orders_per_equipment(
+        _latest_orders(spark, d, kpis.CORRECTIVE_INPUTS))
 
 
 def kpi_critical_equipment_top_mttr(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.critical_equipment_top_mttr(_enriched_with(spark, d, True, False), k=10)
+    return kpis.critical_equipment_top_mttr(_enriched_with(spark, d, kpis.TOP_MTTR_INPUTS),
+                                            k=10)
 
 
 def kpi_finished_orders_per_technician(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.finished_orders_per_technician(_latest_orders(spark, d))
+    return kpis.finished_orders_per_technician(
+        _latest_orders(spark, d, kpis.FINISHED_INPUTS))
 
 
 def kpi_labour_cost_by_speciality(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.labour_cost_by_speciality(_enriched_with(spark, d, False, True))
+    return kpis.labour_cost_by_speciality(_enriched_with(spark, d, kpis.LABOUR_INPUTS))
 
 
 def kpi_downtime_by_experience_level(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.downtime_by_experience_level(_enriched_with(spark, d, False, True))
+    return kpis.downtime_by_experience_level(_enriched_with(spark, d, kpis.LEVEL_INPUTS))
 
 
 # --- Checks ----------------------------------------------------------------------------------
@@ -178,7 +182,9 @@ def _marts(enriched: DataFrame, names: tuple[str, ...] = ("fct_facilities_custos
 
 
 def check_unique(spark: SparkSession, d: str) -> DataFrame:
-    enriched = _enriched_with(spark, d, True, True)
+    enriched = _enriched_with(spark, d, models.Inputs(
+        ("equipamento_id", "tecnico_id"), tuple(models.EQUIPMENT_ATTRIBUTES),
+        tuple(models.TECHNICIAN_ATTRIBUTES)))
     checks = [c for c in build.MART_CHECKS if c.kind == "unique"]
     marts = _marts(enriched, ("fct_equipamentos_parada", "fct_tecnicos_performance"))
     return (quality.run_checks(marts, checks)
@@ -186,7 +192,9 @@ def check_unique(spark: SparkSession, d: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, d: str) -> DataFrame:
-    marts = _marts(_enriched_with(spark, d, True, False),
+    inputs = models.Inputs(("equipamento_id", "tipo_manutencao"),
+                           tuple(models.EQUIPMENT_ATTRIBUTES))
+    marts = _marts(_enriched_with(spark, d, inputs),
                    ("fct_facilities_custos", "fct_equipamentos_parada"))
     parts = []
     for c in build.MART_CHECKS:
@@ -253,15 +261,18 @@ def idle_equipment(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sector_month_downtime(spark: SparkSession, d: str) -> DataFrame:
-    return reports.sector_month_downtime(_enriched_with(spark, d, True, False))
+    return reports.sector_month_downtime(
+        _enriched_with(spark, d, reports.SECTOR_MONTH_INPUTS))
 
 
 def top_downtime_equipment_per_sector(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_downtime_equipment_per_sector(_enriched_with(spark, d, True, False), k=5)
+    return reports.top_downtime_equipment_per_sector(
+        _enriched_with(spark, d, reports.TOP_PER_SECTOR_INPUTS), k=5)
 
 
 def approx_downtime_quantiles_by_sector(spark: SparkSession, d: str) -> DataFrame:
-    return reports.approx_downtime_quantiles_by_sector(_enriched_with(spark, d, True, False))
+    return reports.approx_downtime_quantiles_by_sector(
+        _enriched_with(spark, d, reports.QUANTILE_INPUTS))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, d: str) -> DataFrame:

@@ -21,6 +21,11 @@ from oficina.operators.upsert import LatestTable, anti_join_null_safe, semi_join
 from oficina.plans import models
 
 GROUP = ["setor", "ano_mes", "tipo_manutencao"]
+
+# The maintained tables keep whole rows, so versions tied on their order columns are decided by
+# every column; this is the cost mart they give, as DuckDB SQL over the staging tables.
+MAINTAINED_COST_MART_SQL = models.facilities_costs_sql(
+    models.Inputs(tuple(models.ORDER_COLUMNS), tuple(models.EQUIPMENT_COLUMNS)))
 MART_COLUMNS = GROUP + ["total_os", "custo_pecas_total", "custo_mao_obra_total", "custo_total",
                         "custo_medio_por_os"]
 

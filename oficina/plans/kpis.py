@@ -14,8 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oficina.plans.models import (ENRICHED_ORDERS_SQL, LATEST_WORK_ORDERS_SQL, _is,
-                                  fct_equipamentos_parada, order_total)
+from oficina.plans.models import Inputs, _is, enriched_sql, latest_orders_sql, order_total
 from oficina.schemas import CORRECTIVE, FINISHED
 
 DateLike = dt.date | str | None
@@ -112,8 +111,10 @@ def critical_equipment_top_mttr(enriched: DataFrame, k: int = 10,
     ``orderBy(...).limit(k)`` is a distributed top-k (each task keeps its best ``k``), so only
     ``k`` rows per task reach the final merge.
     """
-    mart = fct_equipamentos_parada(enriched, ordered=False)
-    top = (mart.filter(_is("criticidade", criticality) & F.col("mttr").isNotNull())
+    mart = (enriched.filter(_is("criticidade", criticality))
+            .groupBy("equipamento_id", "tag_ativo", "nome_equipamento", "setor")
+            .agg(F.avg(F.when(_is("status", FINISHED), F.col("horas_parada"))).alias("mttr")))
+    top = (mart.filter(F.col("mttr").isNotNull())
            .orderBy(F.col("mttr").desc(), F.col("equipamento_id").asc_nulls_last())
            .limit(k))
     ranking = Window.orderBy(F.col("mttr").desc(), F.col("equipamento_id").asc_nulls_last())
@@ -145,52 +146,71 @@ def downtime_by_experience_level(enriched: DataFrame, start: DateLike = None,
                  F.avg("horas_parada").alias("tempo_medio_atendimento")))
 
 
-# --- Reference SQL (DuckDB), whole period ---------------------------------------------------
+# --- Inputs of each KPI, and reference SQL (DuckDB) for the whole period --------------------
 
-_E = f"WITH e AS ({ENRICHED_ORDERS_SQL})\n"
-_O = f"WITH os AS ({LATEST_WORK_ORDERS_SQL})\n"
+COST_INPUTS = Inputs(("equipamento_id", "custo_pecas", "custo_mao_obra"), ("setor",))
+SHARE_INPUTS = Inputs(("tipo_manutencao",))
+STATUS_INPUTS = Inputs(("status",))
+MTTR_INPUTS = Inputs(("equipamento_id", "horas_parada", "status"))
+DOWNTIME_EQUIPMENT_INPUTS = Inputs(("equipamento_id", "horas_parada"))
+DOWNTIME_SECTOR_INPUTS = Inputs(("equipamento_id", "horas_parada"), ("setor",))
+CORRECTIVE_INPUTS = Inputs(("equipamento_id", "tipo_manutencao"))
+TOP_MTTR_INPUTS = Inputs(("equipamento_id", "horas_parada", "status"),
+                         ("tag_ativo", "nome_equipamento", "setor", "criticidade"))
+FINISHED_INPUTS = Inputs(("tecnico_id", "status"))
+LABOUR_INPUTS = Inputs(("tecnico_id", "custo_mao_obra"), (), ("especialidade",))
+LEVEL_INPUTS = Inputs(("tecnico_id", "horas_parada"), (), ("nivel_experiencia",))
 
-COST_BY_SECTOR_MONTH_SQL = _E + """
+
+def _e(inputs: Inputs) -> str:
+    return f"WITH e AS ({enriched_sql(inputs)})\n"
+
+
+def _o(inputs: Inputs) -> str:
+    return f"WITH os AS ({latest_orders_sql(inputs)})\n"
+
+
+COST_BY_SECTOR_MONTH_SQL = _e(COST_INPUTS) + """
 SELECT setor, CAST(date_trunc('month', data_abertura) AS DATE) AS ano_mes, count(*) AS total_os,
        sum(custo_pecas + custo_mao_obra) AS custo_total
 FROM e GROUP BY 1, 2"""
 
-COST_BY_SECTOR_YEAR_SQL = _E + """
+COST_BY_SECTOR_YEAR_SQL = _e(COST_INPUTS) + """
 SELECT setor, CAST(year(data_abertura) AS INTEGER) AS ano, count(*) AS total_os,
        sum(custo_pecas + custo_mao_obra) AS custo_total
 FROM e GROUP BY 1, 2"""
 
-MEAN_COST_PER_ORDER_BY_SECTOR_SQL = _E + """
+MEAN_COST_PER_ORDER_BY_SECTOR_SQL = _e(COST_INPUTS) + """
 SELECT setor, count(*) AS total_os, avg(custo_pecas + custo_mao_obra) AS custo_medio_por_os
 FROM e GROUP BY 1"""
 
-SHARE_BY_MAINTENANCE_TYPE_SQL = _O + """
+SHARE_BY_MAINTENANCE_TYPE_SQL = _o(SHARE_INPUTS) + """
 SELECT tipo_manutencao, count(*) AS total_os,
        count(*) * 100.0 / sum(count(*)) OVER () AS pct
 FROM os GROUP BY 1"""
 
-ORDERS_BY_STATUS_SQL = _O + "SELECT status, count(*) AS total_os FROM os GROUP BY 1"
+ORDERS_BY_STATUS_SQL = _o(STATUS_INPUTS) + "SELECT status, count(*) AS total_os FROM os GROUP BY 1"
 
-MTTR_PER_EQUIPMENT_SQL = _O + """
+MTTR_PER_EQUIPMENT_SQL = _o(MTTR_INPUTS) + """
 SELECT equipamento_id,
        avg(CASE WHEN status = 'Finalizada' THEN horas_parada END) AS mttr_finalizadas,
        avg(horas_parada) AS mttr_todas
 FROM os GROUP BY 1"""
 
-DOWNTIME_BY_EQUIPMENT_SQL = _O + """
+DOWNTIME_BY_EQUIPMENT_SQL = _o(DOWNTIME_EQUIPMENT_INPUTS) + """
 SELECT equipamento_id, count(*) AS total_os, sum(horas_parada) AS horas_parada_total
 FROM os GROUP BY 1"""
 
-DOWNTIME_BY_SECTOR_SQL = _E + """
+DOWNTIME_BY_SECTOR_SQL = _e(DOWNTIME_SECTOR_INPUTS) + """
 SELECT setor, count(*) AS total_os, sum(horas_parada) AS horas_parada_total
 FROM e GROUP BY 1"""
 
-CORRECTIVE_ORDERS_PER_EQUIPMENT_SQL = _O + """
+CORRECTIVE_ORDERS_PER_EQUIPMENT_SQL = _o(CORRECTIVE_INPUTS) + """
 SELECT equipamento_id, count(*) AS total_os,
        count(*) FILTER (WHERE tipo_manutencao = 'Corretiva') AS total_os_corretivas
 FROM os GROUP BY 1"""
 
-CRITICAL_EQUIPMENT_TOP_MTTR_SQL = _E + """,
+CRITICAL_EQUIPMENT_TOP_MTTR_SQL = _e(TOP_MTTR_INPUTS) + """,
 m AS (SELECT equipamento_id, tag_ativo, nome_equipamento, setor, criticidade,
              avg(CASE WHEN status = 'Finalizada' THEN horas_parada END) AS mttr
       FROM e GROUP BY 1, 2, 3, 4, 5)
@@ -200,15 +220,15 @@ SELECT CAST(row_number() OVER (ORDER BY mttr DESC, equipamento_id NULLS LAST) AS
 FROM m WHERE criticidade = 'A' AND mttr IS NOT NULL
 ORDER BY mttr DESC, equipamento_id NULLS LAST LIMIT 10"""
 
-FINISHED_ORDERS_PER_TECHNICIAN_SQL = _O + """
+FINISHED_ORDERS_PER_TECHNICIAN_SQL = _o(FINISHED_INPUTS) + """
 SELECT tecnico_id, count(*) AS total_os,
        count(*) FILTER (WHERE status = 'Finalizada') AS total_os_concluidas
 FROM os GROUP BY 1"""
 
-LABOUR_COST_BY_SPECIALITY_SQL = _E + """
+LABOUR_COST_BY_SPECIALITY_SQL = _e(LABOUR_INPUTS) + """
 SELECT especialidade, count(*) AS total_os, avg(custo_mao_obra) AS custo_mao_obra_medio
 FROM e GROUP BY 1"""
 
-DOWNTIME_BY_EXPERIENCE_LEVEL_SQL = _E + """
+DOWNTIME_BY_EXPERIENCE_LEVEL_SQL = _e(LEVEL_INPUTS) + """
 SELECT nivel_experiencia, count(*) AS total_os, avg(horas_parada) AS tempo_medio_atendimento
 FROM e GROUP BY 1"""

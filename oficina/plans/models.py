@@ -12,16 +12,76 @@ deterministic tie-break as :func:`oficina.operators.dedup.latest_per_key`.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oficina.operators.dedup import dedup_equipment, dedup_technicians, dedup_work_orders
-from oficina.schemas import CORRECTIVE, FINISHED, column_names, ORDENS_SERVICO
+from oficina.schemas import (CORRECTIVE, EQUIPAMENTOS, FINISHED, ORDENS_SERVICO, TECNICOS,
+                             column_names)
 
 ORDER_COLUMNS = column_names(ORDENS_SERVICO)
 EQUIPMENT_ATTRIBUTES = ["nome_equipamento", "setor", "criticidade", "tag_ativo"]
 TECHNICIAN_ATTRIBUTES = ["nome_completo", "especialidade", "nivel_experiencia"]
 ENRICHED_COLUMNS = ORDER_COLUMNS + EQUIPMENT_ATTRIBUTES + TECHNICIAN_ATTRIBUTES
+EQUIPMENT_COLUMNS = column_names(EQUIPAMENTOS)
+TECHNICIAN_COLUMNS = column_names(TECNICOS)
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The staging columns a job reads, besides keys and the columns that order versions.
+
+    Deduplication breaks ties on exactly these columns, so a job reads only what it uses (the
+    scan prunes the rest, such as long descriptions) and its result is still deterministic:
+    rows tied on every column the job reads give it the same values whichever survives.
+    """
+
+    orders: tuple[str, ...] = tuple(ORDER_COLUMNS)
+    equipment: tuple[str, ...] = ()
+    technicians: tuple[str, ...] = ()
+
+    def order_columns(self) -> list[str]:
+        wanted = set(self.orders) | {"id", "data_abertura", "data_conclusao"}
+        return [c for c in ORDER_COLUMNS if c in wanted]
+
+    def equipment_columns(self) -> list[str]:
+        wanted = set(self.equipment) | {"id", "data_instalacao"}
+        return [c for c in EQUIPMENT_COLUMNS if c in wanted]
+
+    def technician_columns(self) -> list[str]:
+        wanted = set(self.technicians) | {"id"}
+        return [c for c in TECHNICIAN_COLUMNS if c in wanted]
+
+
+ALL_INPUTS = Inputs(tuple(ORDER_COLUMNS), tuple(EQUIPMENT_ATTRIBUTES),
+                    tuple(TECHNICIAN_ATTRIBUTES))
+
+
+def latest_orders(orders: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
+    return dedup_work_orders(orders.select(*inputs.order_columns()))
+
+
+def latest_equipment(equipment: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
+    return dedup_equipment(equipment.select(*inputs.equipment_columns()))
+
+
+def latest_technicians(technicians: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
+    return dedup_technicians(technicians.select(*inputs.technician_columns()))
+
+
+def enriched_from(orders: DataFrame, equipment: DataFrame | None, technicians: DataFrame | None,
+                  inputs: Inputs) -> DataFrame:
+    """Deduplicated orders with the dimension attributes ``inputs`` asks for."""
+    eq_attrs = [c for c in inputs.equipment_columns() if c not in ("id", "data_instalacao")]
+    tc_attrs = [c for c in inputs.technician_columns() if c != "id"]
+    return enrich_orders(
+        latest_orders(orders, inputs),
+        latest_equipment(equipment, inputs) if eq_attrs and equipment is not None else None,
+        latest_technicians(technicians, inputs) if tc_attrs and technicians is not None
+        else None,
+        equipment_attributes=eq_attrs or None, technician_attributes=tc_attrs or None)
 
 
 def _attach(orders: DataFrame, dim: DataFrame, fk: str, attributes: list[str]) -> DataFrame:
@@ -47,9 +107,7 @@ def enrich_orders(orders_latest: DataFrame, equipment_latest: DataFrame | None =
 def int_ordens_servico_enriched(orders: DataFrame, equipment: DataFrame,
                                 technicians: DataFrame) -> DataFrame:
     """One row per work order (latest version) with its equipment and technician attributes."""
-    df = enrich_orders(dedup_work_orders(orders), dedup_equipment(equipment),
-                       dedup_technicians(technicians))
-    return df.select(*ENRICHED_COLUMNS)
+    return enriched_from(orders, equipment, technicians, ALL_INPUTS).select(*ENRICHED_COLUMNS)
 
 
 def int_tipo_manutencao(types: DataFrame) -> DataFrame:
@@ -128,34 +186,58 @@ def fct_tecnicos_performance(enriched: DataFrame) -> DataFrame:
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------------------
 
-def _latest_sql(table: str, key: str, order: list[str], columns: list[str]) -> str:
+def _latest_sql(table: str, columns: list[str], key: str, order: list[str]) -> str:
     rest = [c for c in columns if c != key and c not in order]
     ordering = ", ".join(f"{c} DESC NULLS LAST" for c in order + rest)
-    return (f"SELECT * FROM {table} QUALIFY row_number() OVER "
+    return (f"SELECT {', '.join(columns)} FROM {table} QUALIFY row_number() OVER "
             f"(PARTITION BY {key} ORDER BY {ordering}) = 1")
 
 
-LATEST_WORK_ORDERS_SQL = _latest_sql(
-    "ordens_servico", "id", ["data_abertura", "data_conclusao"], ORDER_COLUMNS)
-LATEST_EQUIPMENT_SQL = _latest_sql(
-    "equipamentos", "id", ["data_instalacao"],
-    ["id", "tag_ativo", "nome_equipamento", "setor", "fabricante", "data_instalacao",
-     "criticidade"])
-LATEST_TECHNICIANS_SQL = _latest_sql(
-    "tecnicos", "id", [],
-    ["id", "nome_completo", "especialidade", "telefone", "email_corporativo",
-     "nivel_experiencia"])
-
-ENRICHED_ORDERS_SQL = f"""
-WITH os AS ({LATEST_WORK_ORDERS_SQL}),
-     eq AS ({LATEST_EQUIPMENT_SQL}),
-     tc AS ({LATEST_TECHNICIANS_SQL})
-SELECT os.*, eq.nome_equipamento, eq.setor, eq.criticidade, eq.tag_ativo,
-       tc.nome_completo, tc.especialidade, tc.nivel_experiencia
-FROM os
-LEFT JOIN eq ON os.equipamento_id = eq.id
-LEFT JOIN tc ON os.tecnico_id = tc.id
-"""
+def latest_orders_sql(inputs: Inputs = ALL_INPUTS) -> str:
+    return _latest_sql("ordens_servico", inputs.order_columns(), "id",
+                       ["data_abertura", "data_conclusao"])
+
+
+def latest_equipment_sql(inputs: Inputs = ALL_INPUTS) -> str:
+    return _latest_sql("equipamentos", inputs.equipment_columns(), "id", ["data_instalacao"])
+
+
+def latest_technicians_sql(inputs: Inputs = ALL_INPUTS) -> str:
+    return _latest_sql("tecnicos", inputs.technician_columns(), "id", [])
+
+
+def enriched_sql(inputs: Inputs = ALL_INPUTS) -> str:
+    """The enriched orders for ``inputs``, as DuckDB SQL over the staging tables."""
+    eq_attrs = [c for c in EQUIPMENT_ATTRIBUTES if c in inputs.equipment]
+    tc_attrs = [c for c in TECHNICIAN_ATTRIBUTES if c in inputs.technicians]
+    ctes = [f"os AS ({latest_orders_sql(inputs)})"]
+    select = ["os.*"]
+    joins = []
+    if eq_attrs:
+        ctes.append(f"eq AS ({latest_equipment_sql(inputs)})")
+        select += [f"eq.{c}" for c in eq_attrs]
+        joins.append("LEFT JOIN eq ON os.equipamento_id = eq.id")
+    if tc_attrs:
+        ctes.append(f"tc AS ({latest_technicians_sql(inputs)})")
+        select += [f"tc.{c}" for c in tc_attrs]
+        joins.append("LEFT JOIN tc ON os.tecnico_id = tc.id")
+    return (f"WITH {', '.join(ctes)}\nSELECT {', '.join(select)}\nFROM os\n"
+            + "\n".join(joins))
+
+
+LATEST_WORK_ORDERS_SQL = latest_orders_sql()
+LATEST_EQUIPMENT_SQL = _latest_sql("equipamentos", EQUIPMENT_COLUMNS, "id", ["data_instalacao"])
+LATEST_TECHNICIANS_SQL = _latest_sql("tecnicos", TECHNICIAN_COLUMNS, "id", [])
+ENRICHED_ORDERS_SQL = enriched_sql()
+
+# Inputs of each mart.
+DOWNTIME_INPUTS = Inputs(("equipamento_id", "tipo_manutencao", "horas_parada", "status"))
+EQUIPMENT_MART_INPUTS = Inputs(DOWNTIME_INPUTS.orders,
+                               ("tag_ativo", "nome_equipamento", "setor", "criticidade"))
+COST_MART_INPUTS = Inputs(("equipamento_id", "tipo_manutencao", "custo_pecas", "custo_mao_obra"),
+                          ("setor",))
+TECHNICIAN_MART_INPUTS = Inputs(("tecnico_id", "horas_parada", "custo_mao_obra", "status"), (),
+                                ("nome_completo", "especialidade", "nivel_experiencia"))
 
 INT_TIPO_MANUTENCAO_SQL = "SELECT id_tipo, tipo_manutencao FROM tipo_manutencao"
 
@@ -168,20 +250,21 @@ _DOWNTIME_SQL = """
          AS taxa_recorrencia"""
 
 INT_EQUIPAMENTOS_PARADA_SQL = f"""
-WITH os AS ({LATEST_WORK_ORDERS_SQL})
+WITH os AS ({latest_orders_sql(DOWNTIME_INPUTS)})
 SELECT equipamento_id,{_DOWNTIME_SQL}
 FROM os GROUP BY equipamento_id
 """
 
 FCT_EQUIPAMENTOS_PARADA_SQL = f"""
-WITH e AS ({ENRICHED_ORDERS_SQL})
+WITH e AS ({enriched_sql(EQUIPMENT_MART_INPUTS)})
 SELECT equipamento_id, tag_ativo, nome_equipamento, setor, criticidade,{_DOWNTIME_SQL}
 FROM e GROUP BY equipamento_id, tag_ativo, nome_equipamento, setor, criticidade
 ORDER BY horas_parada_total DESC NULLS LAST, equipamento_id
 """
 
-FCT_FACILITIES_CUSTOS_SQL = f"""
-WITH e AS ({ENRICHED_ORDERS_SQL})
+def facilities_costs_sql(inputs: Inputs) -> str:
+    return f"""
+WITH e AS ({enriched_sql(inputs)})
 SELECT setor, CAST(date_trunc('month', data_abertura) AS DATE) AS ano_mes, tipo_manutencao,
        count(*) AS total_os,
        sum(custo_pecas) AS custo_pecas_total,
@@ -191,8 +274,11 @@ SELECT setor, CAST(date_trunc('month', data_abertura) AS DATE) AS ano_mes, tipo_
 FROM e GROUP BY 1, 2, 3
 """
 
+
+FCT_FACILITIES_CUSTOS_SQL = facilities_costs_sql(COST_MART_INPUTS)
+
 FCT_TECNICOS_PERFORMANCE_SQL = f"""
-WITH e AS ({ENRICHED_ORDERS_SQL})
+WITH e AS ({enriched_sql(TECHNICIAN_MART_INPUTS)})
 SELECT tecnico_id, nome_completo, especialidade, nivel_experiencia,
        count(*) FILTER (WHERE status = 'Finalizada') AS total_os_concluidas,
        sum(custo_mao_obra) AS custo_mao_obra_total,

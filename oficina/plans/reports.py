@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from oficina import schemas
 from oficina.operators.dedup import dedup_equipment
-from oficina.plans.models import (ENRICHED_ORDERS_SQL, LATEST_EQUIPMENT_SQL, _is,
+from oficina.plans.models import (ENRICHED_ORDERS_SQL, Inputs, _is, enriched_sql,
                                   fct_equipamentos_parada, fct_facilities_custos,
-                                  fct_tecnicos_performance)
+                                  fct_tecnicos_performance, latest_equipment_sql)
 from oficina.schemas import CORRECTIVE, FINISHED
 
 
@@ -196,9 +196,18 @@ def reconcile_totals(enriched: DataFrame) -> DataFrame:
                        F.col("actual").cast("double"), F.coalesce(agree, F.lit(False)).alias("ok"))
 
 
+IDLE_INPUTS = Inputs((), ("tag_ativo", "nome_equipamento", "setor", "criticidade"))
+SECTOR_MONTH_INPUTS = Inputs(("equipamento_id", "tipo_manutencao", "horas_parada", "status"),
+                             ("setor",))
+TOP_PER_SECTOR_INPUTS = Inputs(("equipamento_id", "horas_parada"),
+                               ("tag_ativo", "nome_equipamento", "setor"))
+QUANTILE_INPUTS = Inputs(("equipamento_id", "horas_parada"), ("setor",))
+
+
 def idle_equipment(equipment: DataFrame, orders: DataFrame) -> DataFrame:
     """Latest version of each equipment that no staged work order references."""
-    latest = dedup_equipment(equipment.filter(F.col("id").isNotNull()))
+    latest = dedup_equipment(equipment.select(*IDLE_INPUTS.equipment_columns())
+                             .filter(F.col("id").isNotNull()))
     used = orders.select(F.col("equipamento_id").alias("__used")).filter(
         F.col("__used").isNotNull()).distinct()
     return (latest.join(used, latest["id"] == used["__used"], "left_anti")
@@ -346,14 +355,14 @@ UNION ALL SELECT 'labour_technician_mart', l, l, true FROM t
 """
 
 IDLE_EQUIPMENT_SQL = f"""
-WITH eq AS ({LATEST_EQUIPMENT_SQL})
+WITH eq AS ({latest_equipment_sql(IDLE_INPUTS)})
 SELECT id, tag_ativo, nome_equipamento, setor, criticidade FROM eq
 WHERE id IS NOT NULL AND id NOT IN
   (SELECT equipamento_id FROM ordens_servico WHERE equipamento_id IS NOT NULL)
 """
 
 SECTOR_MONTH_DOWNTIME_SQL = f"""
-WITH e AS ({ENRICHED_ORDERS_SQL})
+WITH e AS ({enriched_sql(SECTOR_MONTH_INPUTS)})
 SELECT setor, CAST(date_trunc('month', data_abertura) AS DATE) AS ano_mes,
        count(*) AS total_os, sum(horas_parada) AS horas_parada_total,
        avg(CASE WHEN status = 'Finalizada' THEN horas_parada END) AS mttr,
@@ -362,7 +371,7 @@ FROM e GROUP BY 1, 2
 """
 
 TOP_DOWNTIME_EQUIPMENT_PER_SECTOR_SQL = f"""
-WITH e AS ({ENRICHED_ORDERS_SQL}),
+WITH e AS ({enriched_sql(TOP_PER_SECTOR_INPUTS)}),
 p AS (SELECT equipamento_id, tag_ativo, nome_equipamento, setor,
              sum(horas_parada) AS horas_parada_total
       FROM e GROUP BY 1, 2, 3, 4 HAVING sum(horas_parada) IS NOT NULL),
