@@ -182,9 +182,8 @@ def _marts(enriched: DataFrame, names: tuple[str, ...] = ("fct_facilities_custos
 
 
 def check_unique(spark: SparkSession, d: str) -> DataFrame:
-    enriched = _enriched_with(spark, d, models.Inputs(
-        ("equipamento_id", "tecnico_id"), tuple(models.EQUIPMENT_ATTRIBUTES),
-        tuple(models.TECHNICIAN_ATTRIBUTES)))
+    enriched = _enriched_with(spark, d, models.EQUIPMENT_MART_INPUTS.union(
+        models.TECHNICIAN_MART_INPUTS))
     checks = [c for c in build.MART_CHECKS if c.kind == "unique"]
     marts = _marts(enriched, ("fct_equipamentos_parada", "fct_tecnicos_performance"))
     return (quality.run_checks(marts, checks)
@@ -192,8 +191,7 @@ def check_unique(spark: SparkSession, d: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, d: str) -> DataFrame:
-    inputs = models.Inputs(("equipamento_id", "tipo_manutencao"),
-                           tuple(models.EQUIPMENT_ATTRIBUTES))
+    inputs = models.EQUIPMENT_MART_INPUTS.union(models.COST_MART_INPUTS)
     marts = _marts(_enriched_with(spark, d, inputs),
                    ("fct_facilities_custos", "fct_equipamentos_parada"))
     parts = []

@@ -54,6 +54,14 @@ class Inputs:
         wanted = set(self.technicians) | {"id"}
         return [c for c in TECHNICIAN_COLUMNS if c in wanted]
 
+    def union(self, *others: "Inputs") -> "Inputs":
+        def merged(attr: str) -> tuple[str, ...]:
+            out: list[str] = []
+            for item in (self, *others):
+                out += [c for c in getattr(item, attr) if c not in out]
+            return tuple(out)
+        return Inputs(merged("orders"), merged("equipment"), merged("technicians"))
+
 
 ALL_INPUTS = Inputs(tuple(ORDER_COLUMNS), tuple(EQUIPMENT_ATTRIBUTES),
                     tuple(TECHNICIAN_ATTRIBUTES))
