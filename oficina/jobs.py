@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oficina import schemas
 from oficina.operators import dedup, quality
 from oficina.plans import audit, build, ingest, kpis, models, reports
-from oficina.session import checkpoint_root, fresh_work_dir
+from oficina.session import fresh_work_dir, materialize
 from oficina.sources import landing, tables
 from oficina.warehouse import Warehouse
 
@@ -42,10 +42,11 @@ def _enriched_with(spark: SparkSession, d: str, inputs: models.Inputs) -> DataFr
                                 tables.read_technicians(spark, d), inputs)
 
 
-def _materialized_enriched(spark: SparkSession, d: str) -> DataFrame:
-    """Enriched orders written once to the checkpoint folder, for jobs that read them often."""
-    checkpoint_root(spark)
-    return _enriched(spark, d).checkpoint(eager=True)
+def _materialized_enriched(spark: SparkSession, d: str,
+                           inputs: models.Inputs = models.MART_INPUTS) -> DataFrame:
+    """Enriched orders with the columns of all three marts, written once to the checkpoint
+    folder, for jobs that build several marts from them."""
+    return materialize(_enriched_with(spark, d, inputs), "enriched")
 
 
 # --- Deduplication and models --------------------------------------------------------------
@@ -206,7 +207,9 @@ def check_accepted_values(spark: SparkSession, d: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, d: str) -> DataFrame:
     staging = _staging(spark, d)
-    marts = _marts(_materialized_enriched(spark, d))
+    # Marts are small (aggregates); materializing each once serves all of its checks.
+    marts = {name: materialize(mart, name)
+             for name, mart in _marts(_materialized_enriched(spark, d)).items()}
     return quality.run_checks({**staging, **marts}, build.SOURCE_CHECKS + build.MART_CHECKS)
 
 
@@ -421,7 +424,7 @@ def stream_fct_facilities_custos(spark: SparkSession, d: str) -> DataFrame:
     from oficina.plans.incremental import CostMart, latest_orders_table
     from oficina.streaming.runner import read_table_stream, run_available
     work = fresh_work_dir(spark, "stream-costs")
-    equipment = dedup.dedup_equipment(tables.read_equipment(spark, d)).checkpoint(eager=True)
+    equipment = materialize(dedup.dedup_equipment(tables.read_equipment(spark, d)), "equipment")
     mart = CostMart(spark, f"{work}/fct_facilities_custos",
                     latest_orders_table(spark, f"{work}/ordens_servico_latest"), equipment)
     mart.orders.ensure()
@@ -436,8 +439,7 @@ def upsert_facilities_costs(spark: SparkSession, d: str) -> DataFrame:
     """Start from the mart over staging, then apply the good files' work orders as a batch."""
     from oficina.plans.incremental import CostMart, latest_orders_table
     work = fresh_work_dir(spark, "upsert-costs")
-    checkpoint_root(spark)
-    equipment = dedup.dedup_equipment(tables.read_equipment(spark, d)).checkpoint(eager=True)
+    equipment = materialize(dedup.dedup_equipment(tables.read_equipment(spark, d)), "equipment")
     mart = CostMart(spark, f"{work}/fct_facilities_custos",
                     latest_orders_table(spark, f"{work}/ordens_servico_latest"), equipment)
     mart.orders.merge(tables.read_orders(spark, d), changes=False)

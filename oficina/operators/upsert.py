@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oficina.session import checkpoint_root
+from oficina.session import checkpoint_root, materialize
 
 BUCKET = "bucket"
 
@@ -89,7 +89,7 @@ class LatestTable:
         cols = [f.name for f in self.schema.fields]
         incoming = self.dedup(batch.select(*cols)).withColumn(BUCKET, bucket_of(self.keys,
                                                                                 self.buckets))
-        incoming = incoming.checkpoint(eager=True)
+        incoming = materialize(incoming, "incoming")
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             empty = self.spark.createDataFrame([], self.schema)
@@ -98,13 +98,13 @@ class LatestTable:
         key_set = incoming.select(*self.keys).distinct()
         previous = None
         if changes:
-            previous = (semi_join_null_safe(current, key_set, self.keys).select(*cols)
-                        .checkpoint(eager=True))
+            previous = materialize(
+                semi_join_null_safe(current, key_set, self.keys).select(*cols), "previous")
         merged = self.dedup(current.select(*cols).unionByName(incoming.select(*cols)))
         # Clustering by bucket makes each task write whole buckets: one file per bucket.
         tasks = min(len(touched), self.spark.sparkContext.defaultParallelism)
-        merged = (merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-                  .repartition(tasks, BUCKET).checkpoint(eager=True))
+        merged = materialize(merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+                             .repartition(tasks, BUCKET), "merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
         if not changes:

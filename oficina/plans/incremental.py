@@ -19,6 +19,7 @@ from oficina import schemas
 from oficina.operators.dedup import dedup_work_orders
 from oficina.operators.upsert import LatestTable, anti_join_null_safe, semi_join_null_safe
 from oficina.plans import models
+from oficina.session import materialize
 
 GROUP = ["setor", "ano_mes", "tipo_manutencao"]
 
@@ -63,9 +64,9 @@ class CostMart:
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of order versions and correct the touched groups of the mart."""
         previous, now = self.orders.merge(batch)
-        touched = (_groups(previous, self.equipment_latest)
-                   .unionByName(_groups(now, self.equipment_latest)).distinct()
-                   .checkpoint(eager=True))
+        touched = materialize(_groups(previous, self.equipment_latest)
+                              .unionByName(_groups(now, self.equipment_latest)).distinct(),
+                              "touched-groups")
         latest = self.orders.read()
         enriched = models.enrich_orders(latest, self.equipment_latest,
                                         equipment_attributes=["setor"]).withColumn(
@@ -75,5 +76,5 @@ class CostMart:
         kept = anti_join_null_safe(self.read(), touched, GROUP)
         # The mart is small (one row per group); the new version is materialized before it
         # replaces the old one it was computed from.
-        new = kept.unionByName(recomputed).checkpoint(eager=True)
+        new = materialize(kept.unionByName(recomputed), "cost-mart")
         new.write.mode("overwrite").parquet(self.path)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from oficina import schemas
 from oficina.functions.paths import archive_destination, utc
 from oficina.operators.dedup import dedup_work_orders
-from oficina.session import checkpoint_root
+from oficina.session import materialize
 from oficina.sources.landing import (file_status, landing_manifest, parse_records,
                                      typed_records, typed_union_records)
 from oficina.warehouse import Warehouse
@@ -121,8 +121,7 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
     pending = pending_objects(objects, ledger)
     status, records = validated_files(pending, date_patterns, domain)
     # The per-file status is small (one row per file); keeping it avoids validating twice.
-    checkpoint_root(warehouse.spark)
-    status = status.checkpoint(eager=True)
+    status = materialize(status, "file-status")
     append_good_records(warehouse, status, records, date_patterns, tables)
     warehouse.append(archive_rows(status, run_ts), "audit", "archive_ledger")
     audit = audit_rows(status, run_ts, domain, source_prefix)

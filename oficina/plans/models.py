@@ -246,6 +246,7 @@ COST_MART_INPUTS = Inputs(("equipamento_id", "tipo_manutencao", "custo_pecas", "
                           ("setor",))
 TECHNICIAN_MART_INPUTS = Inputs(("tecnico_id", "horas_parada", "custo_mao_obra", "status"), (),
                                 ("nome_completo", "especialidade", "nivel_experiencia"))
+MART_INPUTS = EQUIPMENT_MART_INPUTS.union(COST_MART_INPUTS, TECHNICIAN_MART_INPUTS)
 
 INT_TIPO_MANUTENCAO_SQL = "SELECT id_tipo, tipo_manutencao FROM tipo_manutencao"
 

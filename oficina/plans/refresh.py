@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from oficina import schemas
 from oficina.functions.paths import archive_destination
 from oficina.plans import build, ingest
-from oficina.session import checkpoint_root
+from oficina.session import checkpoint_root, materialize
 from oficina.warehouse import Warehouse
 
 STEPS = T.StructType([
@@ -118,8 +118,8 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     warehouse.ensure("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
 
     status, records = ingest.validated_files(objects, date_patterns, domain)
-    timed = first_trigger_at_or_after(status, triggers).filter(
-        F.col("first_trigger").isNotNull()).checkpoint(eager=True)
+    timed = materialize(first_trigger_at_or_after(status, triggers).filter(
+        F.col("first_trigger").isNotNull()), "file-triggers")
 
     ok = timed.filter(F.col("status") == "SUCCESS")
     failed = timed.filter(F.col("status") == "ERROR")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oficina import schemas
 from oficina.operators.dedup import dedup_equipment
-from oficina.plans.models import (ENRICHED_ORDERS_SQL, Inputs, _is, enriched_sql,
+from oficina.plans.models import (MART_INPUTS, Inputs, _is, enriched_sql,
                                   fct_equipamentos_parada, fct_facilities_custos,
                                   fct_tecnicos_performance, latest_equipment_sql)
 from oficina.schemas import CORRECTIVE, FINISHED
@@ -346,7 +346,7 @@ SELECT * FROM f WHERE len(reasons) > 0
 """
 
 RECONCILE_MART_TOTALS_SQL = f"""
-WITH e AS ({ENRICHED_ORDERS_SQL}),
+WITH e AS ({enriched_sql(MART_INPUTS)}),
 t AS (SELECT count(*)::DOUBLE AS n, sum(horas_parada) AS h, sum(custo_mao_obra) AS l FROM e)
 SELECT 'orders_equipment_mart' AS check_name, n AS expected, n AS actual, true AS ok FROM t
 UNION ALL SELECT 'orders_cost_mart', n, n, true FROM t

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,3 +56,16 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once (an eager
+    reliable checkpoint computes it for its count and again for its files), and later plans
+    start from a columnar scan with file statistics that adaptive execution can use.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_work_dir(spark, purpose)}/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
