@@ -53,10 +53,16 @@ class LoadResult:
 
 
 def validated_files(objects: DataFrame, date_patterns: Sequence[str] = (),
-                    domain: str = schemas.DOMAIN) -> tuple[DataFrame, DataFrame]:
-    """(file status per attempted object, parsed records of admitted files)."""
+                    domain: str = schemas.DOMAIN, relax: bool = True
+                    ) -> tuple[DataFrame, DataFrame]:
+    """(file status per attempted object, parsed records of admitted files).
+
+    With ``relax`` (the default) a NULL or absent REQUIRED column loads as NULL and is left to
+    the not-null checks; without it such a record fails its file.
+    """
     manifest = landing_manifest(objects, domain=domain, keep_content=True)
-    records = parse_records(manifest, schemas.STAGING, date_patterns)
+    records = parse_records(manifest, schemas.STAGING, date_patterns,
+                            required=None if relax else schemas.REQUIRED)
     return file_status(manifest, records), records
 
 
@@ -111,15 +117,15 @@ def current_landing(objects: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.datetime,
                          date_patterns: Sequence[str] = (), domain: str = schemas.DOMAIN,
-                         source_prefix: str = "", tables: Sequence[str] | None = None
-                         ) -> LoadResult:
+                         source_prefix: str = "", tables: Sequence[str] | None = None,
+                         relax: bool = True) -> LoadResult:
     """Load the pending landing objects into staging; see the module documentation."""
     warehouse.ensure_staging()
     warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     warehouse.ensure("audit", "archive_ledger", ARCHIVE_LEDGER)
     ledger = warehouse.read("audit", "archive_ledger", ARCHIVE_LEDGER)
     pending = pending_objects(objects, ledger)
-    status, records = validated_files(pending, date_patterns, domain)
+    status, records = validated_files(pending, date_patterns, domain, relax)
     # The per-file status is small (one row per file); keeping it avoids validating twice.
     status = materialize(status, "file-status")
     append_good_records(warehouse, status, records, date_patterns, tables)

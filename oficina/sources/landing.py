@@ -39,13 +39,23 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Objects of a landing folder as ``(path, size, modified_at, content)``.
 
     ``path`` is relative to ``root``. Spark's file listing skips names starting with ``_`` or
-    ``.``, unlike a landing table, which lists every object.
+    ``.``, unlike a landing table, which lists every object. The ``binaryFile`` scan leaves out
+    zero-byte files, so they are added back from the file listing Spark already holds for
+    planning (with a NULL modification time), and a load reports them as empty.
     """
     base = root.rstrip("/") + "/"
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split("://")[-1]), "")
-    return df.select(rel.alias("path"), F.col("length").alias("size"),
-                     F.col("modificationTime").alias("modified_at"), "content")
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    pattern = r"^.*?" + re.escape(base.split("://")[-1])
+    files = scan.select(F.regexp_replace(F.col("path"), pattern, "").alias("path"),
+                        F.col("length").alias("size"),
+                        F.col("modificationTime").alias("modified_at"), "content")
+    listed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "path string").select(
+        F.regexp_replace(F.col("path"), pattern, "").alias("path"))
+    empty = (listed.join(files.select("path"), "path", "left_anti")
+             .select("path", F.lit(0).cast("long").alias("size"),
+                     F.lit(None).cast("timestamp").alias("modified_at"),
+                     F.lit(b"").cast("binary").alias("content")))
+    return files.unionByName(empty)
 
 
 def landing_manifest(objects: DataFrame, domain: str = schemas.DOMAIN,
@@ -79,8 +89,8 @@ def manifest_report(objects: DataFrame, **kwargs) -> DataFrame:
 
 def parse_records(manifest: DataFrame,
                   table_schemas: Mapping[str, T.StructType] = schemas.STAGING,
-                  date_patterns: Sequence[str] = (), partitions: int | None = None
-                  ) -> DataFrame:
+                  date_patterns: Sequence[str] = (), partitions: int | None = None,
+                  required: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Records of admitted files: ``(path, table_name, pos, item, v, typed, error, ...)``.
 
     ``error`` is NULL for a good record. A document that is not exactly one JSON array yields a
@@ -89,6 +99,9 @@ def parse_records(manifest: DataFrame,
     Records are spread over ``partitions`` tasks (default: the cluster's parallelism) by a hash
     of (path, position) before they are validated, so the records of one large file are checked
     by many tasks; only the record text moves.
+
+    ``required`` maps a table to columns that must hold a value: a record where one is absent or
+    NULL fails its file. By default NULLs load and are left to the data-quality checks.
     """
     text = F.col("text")
     is_doc = F.col("layout") == "document"
@@ -134,6 +147,8 @@ def parse_records(manifest: DataFrame,
             checks.append(F.when(present(v, f.name) & ~parsed,
                                  F.lit(f"value of {f.name} does not fit "
                                        f"{f.dataType.simpleString()}")))
+        for name in (required or {}).get(table, ()):
+            checks.append(F.when(~present(v, name), F.lit(f"required column {name} is NULL")))
         err = F.coalesce(*checks)
         table_errors = F.when(cond, err) if table_errors is None else table_errors.when(cond, err)
     df = (df.withColumn("structure_ok", F.col("doc_ok") | (F.col("layout") == "ndjson"))

@@ -126,3 +126,46 @@ def test_load_appends_good_files_audits_all_and_skips_archived_files(spark, work
     ledger = wh.read("audit", "archive_ledger")
     assert ledger.filter(F.col("destination").startswith("processed/")).count() == sum(
         1 for c in CASES.values() if c[1] == "SUCCESS")
+
+
+def test_strict_mode_rejects_null_required_columns(spark):
+    cases = {OS + "ok.json": (order(30), "SUCCESS", 1),
+             OS + "nulls.json": ('{"id": 31, "status": "Finalizada"}', "ERROR", None)}
+    status, _ = ingest.validated_files(objects(spark, cases, invalid_utf8=False), relax=False)
+    got = {r["path"]: r["status"] for r in status.collect()}
+    assert got == {OS + "ok.json": "SUCCESS", OS + "nulls.json": "ERROR"}
+
+
+def test_schemas_from_a_generator_spec():
+    from pyspark.sql import types as T
+
+    from oficina.spec import schemas_from_spec
+    spec = {"tables": {"tecnicos": {"columns": [
+        {"name": "id", "dtype": "int_seq", "primary_key": True, "nullable": 0.1},
+        {"name": "telefone", "dtype": "phone", "nullable": 0.05},
+        {"name": "desde", "dtype": "date"},
+        {"name": "nota", "dtype": "float"},
+        {"name": "extra", "dtype": "something_new"}]}}}
+    schema = schemas_from_spec(spec)["tecnicos"]
+    assert [(f.name, f.dataType, f.nullable) for f in schema.fields] == [
+        ("id", T.LongType(), False), ("telefone", T.StringType(), True),
+        ("desde", T.DateType(), False), ("nota", T.DoubleType(), False),
+        ("extra", T.StringType(), False)]
+
+
+def test_landing_folder_keeps_zero_byte_files(spark, workdir):
+    import os
+
+    from oficina.sources.landing import read_landing_folder
+    base = os.path.join(workdir, "landing", "raw", "manutencao", "tecnicos")
+    os.makedirs(os.path.join(base, "sub"))
+    with open(os.path.join(base, "a.json"), "w") as f:
+        f.write('{"id": 1}')
+    with open(os.path.join(base, "sub", "b.ndjson"), "w") as f:
+        f.write('{"id": 2}\n{"id": 3}\n')
+    open(os.path.join(base, "empty.json"), "w").close()
+    objs = read_landing_folder(spark, os.path.join(workdir, "landing"))
+    status, _ = ingest.validated_files(objs)
+    got = {r["path"]: (r["status"], r["rows_ingested"]) for r in status.collect()}
+    assert got == {TC + "a.json": ("SUCCESS", 1), TC + "sub/b.ndjson": ("SUCCESS", 2),
+                   TC + "empty.json": ("ERROR", None)}
