@@ -82,3 +82,40 @@ def test_late_events_are_those_behind_the_watermark(spark):
     out = [r["event_id"] for r in arrivals.late_events(df, prefix="raw/d/",
                                                        lateness_seconds=3600).collect()]
     assert out == ["d"]
+
+
+def test_refresh_stream_loads_once_per_trigger(spark, workdir):
+    from oficina import schemas as S
+    from oficina.streaming.refresh import refresh_on_arrival_stream
+    from oficina.warehouse import Warehouse
+    from tests.fixtures import frames
+
+    base = dt.datetime(2025, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+    # Made-up landing objects: one good file early, a broken one later.
+    good = ('{"id": 500, "equipamento_id": 1, "tecnico_id": 10, "tipo_manutencao": "Corretiva",'
+            ' "data_abertura": "2025-05-30", "horas_parada": 1.0, "custo_pecas": 1.0,'
+            ' "custo_mao_obra": 1.0, "status": "Finalizada"}')
+    objs = spark.createDataFrame([
+        ("raw/manutencao/ordens_servico/a.json", len(good), base.replace(tzinfo=None),
+         bytearray(good.encode())),
+        ("raw/manutencao/ordens_servico/b.json", 5, (base + dt.timedelta(minutes=10))
+         .replace(tzinfo=None), bytearray(b"{bad")),
+    ], S.LANDING_OBJECTS)
+    events = [("e1", "b", "raw/manutencao/ordens_servico/a.json", 1, base),
+              ("e2", "b", "raw/manutencao/ordens_servico/b.json", 1,
+               base + dt.timedelta(minutes=10)),
+              ("e3", "b", "raw/manutencao/ordens_servico/c.json", 1,
+               base + dt.timedelta(minutes=20))]
+    src = f"{workdir}/arrivals"
+    spark.createDataFrame(events, S.ARRIVALS).write.parquet(src)
+    wh = Warehouse(spark, f"{workdir}/wh")
+    f = frames(spark)
+    wh.seed_staging({**f, "ordens_servico": f["ordens_servico"].filter("id <> 104")})
+    for _ in range(2):
+        refresh_on_arrival_stream(read_folder_stream(spark, src, S.ARRIVALS),
+                                  objs, wh, f"{workdir}/cp")
+    audit = wh.read("audit", "ingestion_logs", S.INGESTION_LOGS).collect()
+    assert sorted((r["source_file"][-6:], r["status"]) for r in audit) == [
+        ("a.json", "SUCCESS"), ("b.json", "ERROR"), ("b.json", "ERROR")]
+    assert wh.staging("ordens_servico").filter("id = 500").count() == 1
+    assert wh.read("marts", "fct_facilities_custos").count() > 0
