@@ -62,3 +62,15 @@ def test_ungated_build_writes_every_model_with_descriptions(spark, workdir):
     failing = [r for r in result.mart_checks.collect() if r["status"] == "fail"]
     assert [(r["table_name"], r["column_name"]) for r in failing] == [
         ("fct_facilities_custos", "setor")]
+
+
+def test_written_models_are_registered_with_descriptions(spark, workdir):
+    wh = Warehouse(spark, workdir, database_prefix="maintenance_test")
+    wh.seed_staging(frames(spark))
+    build.build_marts(wh, gate=False)
+    table = spark.catalog.getTable("maintenance_test_marts.fct_equipamentos_parada")
+    assert "downtime" in (table.description or "").lower()
+    cols = {c.name: c.description for c in
+            spark.catalog.listColumns("maintenance_test_marts.fct_equipamentos_parada")}
+    assert cols["mttr"] and "repair" in cols["mttr"].lower()
+    assert spark.table("maintenance_test_marts.fct_equipamentos_parada").count() == 3
