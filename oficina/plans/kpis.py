@@ -54,13 +54,16 @@ def mean_cost_per_order_by_sector(enriched: DataFrame, start: DateLike = None,
 
 def share_by_maintenance_type(orders_latest: DataFrame, start: DateLike = None,
                               end: DateLike = None) -> DataFrame:
-    """Percentage of orders per maintenance type; the total comes from the aggregated rows."""
+    """Percentage of orders per maintenance type.
+
+    The total is a scalar subquery over the aggregated rows (one value), so no step gathers
+    the rows into one partition.
+    """
     counts = (in_period(orders_latest, start, end)
               .groupBy("tipo_manutencao").agg(F.count(F.lit(1)).alias("total_os")))
-    everything = Window.partitionBy()
+    total = counts.agg(F.sum("total_os")).scalar()
     return counts.select("tipo_manutencao", "total_os",
-                         (F.col("total_os") * 100.0 / F.sum("total_os").over(everything))
-                         .alias("pct"))
+                         (F.col("total_os") * 100.0 / total).alias("pct"))
 
 
 def orders_by_status(orders_latest: DataFrame, start: DateLike = None,

@@ -162,38 +162,40 @@ def split_quarantine(orders: DataFrame, equipment: DataFrame,
 
 
 def reconcile_totals(enriched: DataFrame) -> DataFrame:
-    """Compare order counts and sums of the enriched orders with the three marts."""
-    base = enriched.agg(F.count(F.lit(1)).cast("double").alias("orders"),
-                        F.sum("horas_parada").alias("downtime"),
+    """Compare order counts and sums of the enriched orders with the three marts.
+
+    Every side is one aggregated row turned into (check, side, value) rows; a union and one
+    grouping pair them up, so no join is needed.
+    """
+    def tagged(df: DataFrame, rows: list[tuple[str, str, str]]) -> DataFrame:
+        return df.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.lit(side).alias("side"),
+                     F.col(col).cast("double").alias("value"))
+            for check, side, col in rows])))
+
+    base = enriched.agg(F.count(F.lit(1)).alias("orders"), F.sum("horas_parada").alias("downtime"),
                         F.sum("custo_mao_obra").alias("labour"))
     eq = fct_equipamentos_parada(enriched, ordered=False).agg(
-        F.sum("total_os").cast("double").alias("eq_orders"),
-        F.sum("horas_parada_total").alias("eq_downtime"))
-    cost = fct_facilities_custos(enriched).agg(F.sum("total_os").cast("double").alias("cost_orders"))
+        F.sum("total_os").alias("eq_orders"), F.sum("horas_parada_total").alias("eq_downtime"))
+    cost = fct_facilities_custos(enriched).agg(F.sum("total_os").alias("cost_orders"))
     tech = fct_tecnicos_performance(enriched).agg(
         F.sum("custo_mao_obra_total").alias("tech_labour"))
-    # Each side is a single aggregated row; joining on a constant key keeps the plan an
-    # equi-join of one-row relations.
-    one = F.lit(1).alias("__k")
-    joined = (base.select("*", one).join(eq.select("*", one), "__k")
-              .join(cost.select("*", one), "__k").join(tech.select("*", one), "__k"))
-    checks = F.array(
-        F.struct(F.lit("orders_equipment_mart").alias("check_name"),
-                 F.col("orders").alias("expected"), F.col("eq_orders").cast("double")
-                 .alias("actual")),
-        F.struct(F.lit("orders_cost_mart").alias("check_name"),
-                 F.col("orders").alias("expected"), F.col("cost_orders").alias("actual")),
-        F.struct(F.lit("downtime_equipment_mart").alias("check_name"),
-                 F.col("downtime").alias("expected"), F.col("eq_downtime").alias("actual")),
-        F.struct(F.lit("labour_technician_mart").alias("check_name"),
-                 F.col("labour").alias("expected"), F.col("tech_labour").alias("actual")),
-    )
-    rows = joined.select(F.inline(checks))
+    sides = (tagged(base, [("orders_equipment_mart", "expected", "orders"),
+                           ("orders_cost_mart", "expected", "orders"),
+                           ("downtime_equipment_mart", "expected", "downtime"),
+                           ("labour_technician_mart", "expected", "labour")])
+             .unionByName(tagged(eq, [("orders_equipment_mart", "actual", "eq_orders"),
+                                      ("downtime_equipment_mart", "actual", "eq_downtime")]))
+             .unionByName(tagged(cost, [("orders_cost_mart", "actual", "cost_orders")]))
+             .unionByName(tagged(tech, [("labour_technician_mart", "actual", "tech_labour")])))
+    rows = sides.groupBy("check_name").agg(
+        F.max(F.when(F.col("side") == "expected", F.col("value"))).alias("expected"),
+        F.max(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"))
     agree = (F.col("expected").isNull() & F.col("actual").isNull()) | (
         F.abs(F.col("expected") - F.col("actual"))
         <= F.lit(1e-9) * F.greatest(F.abs("expected"), F.abs("actual")))
-    return rows.select("check_name", F.col("expected").cast("double"),
-                       F.col("actual").cast("double"), F.coalesce(agree, F.lit(False)).alias("ok"))
+    return rows.select("check_name", "expected", "actual",
+                       F.coalesce(agree, F.lit(False)).alias("ok"))
 
 
 IDLE_INPUTS = Inputs((), ("tag_ativo", "nome_equipamento", "setor", "criticidade"))
