@@ -222,3 +222,24 @@ def typed_union_records(records: DataFrame, date_patterns: Sequence[str] = (),
         owners = [t for t, s in table_schemas.items() if f.name in s.fieldNames()]
         cols.append(F.when(F.col("table_name").isin(owners), value).alias(f.name))
     return records.select(*cols, "table_name")
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------------
+
+# White space is the ASCII set Spark's regular expressions use for \s.
+LANDING_FILE_MANIFEST_SQL = r"""
+WITH o AS (
+  SELECT path, size, modified_at,
+         regexp_extract(path, '^raw/manutencao/(ordens_servico|equipamentos|tecnicos|tipo_manutencao)/', 1)
+           AS table_name,
+         suffix(lower(path), '.json') OR suffix(lower(path), '.ndjson') AS extension_ok,
+         try(decode(content)) AS text
+  FROM landing_files)
+SELECT path, table_name, size, modified_at, extension_ok,
+       extension_ok AND text IS NOT NULL AND regexp_matches(text, '[^ \t\n\r\f\x0B]') AS admitted,
+       CASE WHEN extension_ok AND text IS NOT NULL AND regexp_matches(text, '[^ \t\n\r\f\x0B]')
+            THEN CASE WHEN regexp_extract(text, '^[ \t\n\r\f\x0B]*([^ \t\n\r\f\x0B])', 1) = '{'
+                      THEN 'ndjson' ELSE 'document' END END AS layout
+FROM o
+WHERE table_name <> '' AND NOT suffix(path, '/')
+"""
