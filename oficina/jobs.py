@@ -134,6 +134,10 @@ def kpi_critical_equipment_top_mttr(spark: SparkSession, d: str) -> DataFrame:
                                             k=10)
 
 
+def kpi_mtbf_per_equipment(spark: SparkSession, d: str) -> DataFrame:
+    return kpis.mtbf_per_equipment(_latest_orders(spark, d, kpis.MTBF_INPUTS))
+
+
 def kpi_finished_orders_per_technician(spark: SparkSession, d: str) -> DataFrame:
     return kpis.finished_orders_per_technician(
         _latest_orders(spark, d, kpis.FINISHED_INPUTS))

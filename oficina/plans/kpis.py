@@ -125,6 +125,27 @@ def critical_equipment_top_mttr(enriched: DataFrame, k: int = 10,
                       "tag_ativo", "nome_equipamento", "setor", "mttr")
 
 
+def mtbf_per_equipment(orders_latest: DataFrame, start: DateLike = None,
+                       end: DateLike = None) -> DataFrame:
+    """Mean time between failures: mean days between consecutive corrective orders.
+
+    The mean of the gaps between consecutive opening dates telescopes to
+    ``(last - first) / (n - 1)``, so one aggregation per equipment gives it, without ordering
+    the orders of a heavily maintained machine in one task. Equipment with fewer than two
+    dated corrective orders has no MTBF.
+    """
+    failures = in_period(orders_latest, start, end).filter(
+        _is("tipo_manutencao", CORRECTIVE) & F.col("data_abertura").isNotNull())
+    return (failures.groupBy("equipamento_id")
+            .agg(F.count(F.lit(1)).alias("failures"),
+                 F.min("data_abertura").alias("first_failure"),
+                 F.max("data_abertura").alias("last_failure"))
+            .filter(F.col("failures") >= 2)
+            .select("equipamento_id", "failures", "first_failure", "last_failure",
+                    (F.datediff("last_failure", "first_failure") / (F.col("failures") - 1))
+                    .alias("mtbf_days")))
+
+
 def finished_orders_per_technician(orders_latest: DataFrame, start: DateLike = None,
                                    end: DateLike = None) -> DataFrame:
     return (in_period(orders_latest, start, end)
@@ -161,6 +182,7 @@ CORRECTIVE_INPUTS = Inputs(("equipamento_id", "tipo_manutencao"))
 TOP_MTTR_INPUTS = Inputs(("equipamento_id", "horas_parada", "status"),
                          ("tag_ativo", "nome_equipamento", "setor", "criticidade"))
 FINISHED_INPUTS = Inputs(("tecnico_id", "status"))
+MTBF_INPUTS = Inputs(("equipamento_id", "tipo_manutencao"))
 LABOUR_INPUTS = Inputs(("tecnico_id", "custo_mao_obra"), (), ("especialidade",))
 LEVEL_INPUTS = Inputs(("tecnico_id", "horas_parada"), (), ("nivel_experiencia",))
 
@@ -235,3 +257,12 @@ FROM e GROUP BY 1"""
 DOWNTIME_BY_EXPERIENCE_LEVEL_SQL = _e(LEVEL_INPUTS) + """
 SELECT nivel_experiencia, count(*) AS total_os, avg(horas_parada) AS tempo_medio_atendimento
 FROM e GROUP BY 1"""
+
+MTBF_PER_EQUIPMENT_SQL = _o(MTBF_INPUTS) + """
+SELECT equipamento_id, count(*) AS failures, min(data_abertura) AS first_failure,
+       max(data_abertura) AS last_failure,
+       CAST(date_diff('day', min(data_abertura), max(data_abertura)) AS DOUBLE) / (count(*) - 1)
+         AS mtbf_days
+FROM os
+WHERE tipo_manutencao = 'Corretiva' AND data_abertura IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2"""

@@ -87,3 +87,11 @@ def test_period_applies_after_deduplication(spark):
 def test_top_mttr_of_critical_equipment(spark):
     out = kpis.critical_equipment_top_mttr(_enriched(spark), k=10).collect()
     assert [(r["rank"], r["equipamento_id"], r["mttr"]) for r in out] == [(1, 1, 6.0)]
+
+
+def test_mtbf_is_the_mean_gap_between_corrective_orders(spark):
+    e = _enriched(spark)
+    out = {r["equipamento_id"]: r for r in kpis.mtbf_per_equipment(e).collect()}
+    # Equipment 1: corrective orders opened on January 5 and January 20.
+    assert list(out) == [1]
+    assert (out[1]["failures"], out[1]["mtbf_days"]) == (2, 15.0)
