@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from oficina import schemas
 from oficina.functions.paths import archive_destination, utc
 from oficina.operators.dedup import dedup_work_orders
+from oficina.operators.upsert import anti_join_null_safe, semi_join_null_safe
 from oficina.session import materialize
 from oficina.sources.landing import (file_status, landing_manifest, parse_records,
                                      typed_records, typed_union_records)
@@ -53,16 +54,23 @@ class LoadResult:
 
 
 def validated_files(objects: DataFrame, date_patterns: Sequence[str] = (),
-                    domain: str = schemas.DOMAIN, relax: bool = True
-                    ) -> tuple[DataFrame, DataFrame]:
+                    domain: str = schemas.DOMAIN, relax: bool = True,
+                    keep_records: bool = False) -> tuple[DataFrame, DataFrame]:
     """(file status per attempted object, parsed records of admitted files).
 
     With ``relax`` (the default) a NULL or absent REQUIRED column loads as NULL and is left to
     the not-null checks; without it such a record fails its file.
+
+    With ``keep_records`` the parsed records are written once (typed, columnar, without their
+    JSON text) to the checkpoint folder, and both the verdicts and the rows to append are read
+    from there: the JSON is parsed and shuffled once instead of once per use.
     """
     manifest = landing_manifest(objects, domain=domain, keep_content=True)
     records = parse_records(manifest, schemas.STAGING, date_patterns,
                             required=None if relax else schemas.REQUIRED)
+    if keep_records:
+        records = materialize(records.select("path", "table_name", "pos", "error", "typed"),
+                              "parsed-records")
     return file_status(manifest, records), records
 
 
@@ -70,7 +78,7 @@ def staged_rows(objects: DataFrame, table: str, date_patterns: Sequence[str] = (
                 status: DataFrame | None = None) -> DataFrame:
     """Typed records of the SUCCESS files of one table, as the loader appends them."""
     if status is None:
-        status, records = validated_files(objects, date_patterns)
+        status, records = validated_files(objects, date_patterns, keep_records=True)
     else:
         records = parse_records(landing_manifest(objects, keep_content=True), schemas.STAGING,
                                 date_patterns)
@@ -97,14 +105,20 @@ def archive_rows(status: DataFrame, run_ts: dt.datetime) -> DataFrame:
                     F.lit(utc(run_ts)).cast("timestamp").alias("archived_at")))
 
 
+OBJECT_KEY = ["path", "size", "modified_at"]
+
+
 def pending_objects(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Objects not yet archived: the same (path, size, modified_at) is not in the ledger.
 
     A file uploaded again under an archived name has a new modification time, so it loads
-    again.
+    again. The ledger is compared with the objects' keys only; the objects themselves, with
+    their content, are then kept by a semi-join against the pending keys, which are small and
+    broadcast once measured.
     """
-    done = ledger.select("path", "size", "modified_at")
-    return objects.join(done, ["path", "size", "modified_at"], "left_anti")
+    keys = anti_join_null_safe(objects.select(*OBJECT_KEY), ledger.select(*OBJECT_KEY),
+                               OBJECT_KEY)
+    return semi_join_null_safe(objects, keys, OBJECT_KEY)
 
 
 def current_landing(objects: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -125,7 +139,7 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
     warehouse.ensure("audit", "archive_ledger", ARCHIVE_LEDGER)
     ledger = warehouse.read("audit", "archive_ledger", ARCHIVE_LEDGER)
     pending = pending_objects(objects, ledger)
-    status, records = validated_files(pending, date_patterns, domain, relax)
+    status, records = validated_files(pending, date_patterns, domain, relax, keep_records=True)
     # The per-file status is small (one row per file); keeping it avoids validating twice.
     status = materialize(status, "file-status")
     append_good_records(warehouse, status, records, date_patterns, tables)

@@ -117,7 +117,7 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     warehouse.ensure("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
 
-    status, records = ingest.validated_files(objects, date_patterns, domain)
+    status, records = ingest.validated_files(objects, date_patterns, domain, keep_records=True)
     timed = materialize(first_trigger_at_or_after(status, triggers).filter(
         F.col("first_trigger").isNotNull()), "file-triggers")
 
