@@ -187,8 +187,7 @@ def _marts(enriched: DataFrame, names: tuple[str, ...] = ("fct_facilities_custos
 
 
 def check_unique(spark: SparkSession, d: str) -> DataFrame:
-    enriched = _enriched_with(spark, d, models.EQUIPMENT_MART_INPUTS.union(
-        models.TECHNICIAN_MART_INPUTS))
+    enriched = _enriched_with(spark, d, build.UNIQUE_INPUTS)
     checks = [c for c in build.MART_CHECKS if c.kind == "unique"]
     marts = _marts(enriched, ("fct_equipamentos_parada", "fct_tecnicos_performance"))
     return (quality.run_checks(marts, checks)
@@ -196,8 +195,7 @@ def check_unique(spark: SparkSession, d: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, d: str) -> DataFrame:
-    inputs = models.EQUIPMENT_MART_INPUTS.union(models.COST_MART_INPUTS)
-    marts = _marts(_enriched_with(spark, d, inputs),
+    marts = _marts(_enriched_with(spark, d, build.ACCEPTED_INPUTS),
                    ("fct_facilities_custos", "fct_equipamentos_parada"))
     parts = []
     for c in build.MART_CHECKS:
@@ -213,7 +211,8 @@ def check_suite(spark: SparkSession, d: str) -> DataFrame:
     staging = _staging(spark, d)
     # Marts are small (aggregates); materializing each once serves all of its checks.
     marts = {name: materialize(mart, name)
-             for name, mart in _marts(_materialized_enriched(spark, d)).items()}
+             for name, mart in _marts(_materialized_enriched(spark, d,
+                                                              build.SUITE_INPUTS)).items()}
     return quality.run_checks({**staging, **marts}, build.SOURCE_CHECKS + build.MART_CHECKS)
 
 

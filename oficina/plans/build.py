@@ -123,3 +123,70 @@ def build_marts(warehouse: Warehouse, gate: bool = True) -> BuildResult:
         mart_tables = {m: warehouse.read("marts", m) for m in marts}
         mart_report = run_checks(mart_tables, MART_CHECKS)
     return BuildResult(spark.createDataFrame(report, BUILD_REPORT), source_report, mart_report)
+
+
+# --- Inputs of the check jobs, and reference SQL (DuckDB) ------------------------------------
+
+SUITE_INPUTS = models.MART_INPUTS
+UNIQUE_INPUTS = models.EQUIPMENT_MART_INPUTS.union(models.TECHNICIAN_MART_INPUTS)
+ACCEPTED_INPUTS = models.EQUIPMENT_MART_INPUTS.union(models.COST_MART_INPUTS)
+
+
+def _mart_ctes(inputs: models.Inputs) -> str:
+    """CTEs with the rows (keys and attributes) of the marts the checks read."""
+    ctes = [f"e AS ({models.enriched_sql(inputs)})"]
+    if "setor" in inputs.equipment:
+        ctes.append("fct_facilities_custos AS (SELECT setor, CAST(date_trunc('month', "
+                    "data_abertura) AS DATE) AS ano_mes, tipo_manutencao FROM e "
+                    "GROUP BY 1, 2, 3)")
+        ctes.append("fct_equipamentos_parada AS (SELECT equipamento_id, tag_ativo, "
+                    "nome_equipamento, setor, criticidade FROM e GROUP BY 1, 2, 3, 4, 5)")
+    if inputs.technicians:
+        ctes.append("fct_tecnicos_performance AS (SELECT tecnico_id, nome_completo, "
+                    "especialidade, nivel_experiencia FROM e GROUP BY 1, 2, 3, 4)")
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+def _failures_sql(chk: Check) -> str:
+    t, c = chk.table, chk.column
+    if chk.kind == "not_null":
+        return f"(SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+    if chk.kind == "unique":
+        return (f"(SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+                f"GROUP BY {c} HAVING count(*) > 1))")
+    if chk.kind == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in chk.accepted)
+        return (f"(SELECT count(DISTINCT {c}) FROM {t} WHERE {c} IS NOT NULL "
+                f"AND {c} NOT IN ({values}))")
+    return (f"(SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN "
+            f"(SELECT {chk.parent_column} FROM {chk.parent} WHERE {chk.parent_column} "
+            f"IS NOT NULL))")
+
+
+def checks_sql(checks, columns=("table_name", "column_name", "check_name", "failures",
+                                "status"), inputs: models.Inputs | None = None) -> str:
+    parts = []
+    for chk in checks:
+        failures = _failures_sql(chk)
+        values = {"table_name": f"'{chk.table}'", "column_name": f"'{chk.column}'",
+                  "check_name": f"'{chk.kind}'", "failures": f"{failures}",
+                  "parent": f"'{chk.parent}.{chk.parent_column}'",
+                  "status": f"CASE WHEN {failures} = 0 THEN 'pass' ELSE 'fail' END"}
+        parts.append("SELECT " + ", ".join(f"{values[c]} AS {c}" for c in columns))
+    prefix = _mart_ctes(inputs) if inputs is not None else ""
+    return prefix + "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = checks_sql([c for c in SOURCE_CHECKS if c.kind == "not_null"],
+                                ("table_name", "column_name", "failures", "status"))
+CHECK_RELATIONSHIPS_SQL = checks_sql(
+    [c for c in SOURCE_CHECKS if c.kind == "relationships"],
+    ("table_name", "column_name", "parent", "failures", "status"))
+CHECK_UNIQUE_SQL = checks_sql([c for c in MART_CHECKS if c.kind == "unique"],
+                              ("table_name", "column_name", "failures", "status"), UNIQUE_INPUTS)
+CHECK_SUITE_SQL = checks_sql(list(SOURCE_CHECKS) + list(MART_CHECKS), inputs=SUITE_INPUTS)
+CHECK_ACCEPTED_VALUES_SQL = _mart_ctes(ACCEPTED_INPUTS) + "\nUNION ALL\n".join(
+    f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, {c.column} AS value, "
+    f"count(*) AS rows FROM {c.table} WHERE {c.column} IS NOT NULL AND {c.column} NOT IN "
+    f"({', '.join(repr(v) for v in c.accepted)}) GROUP BY {c.column}"
+    for c in MART_CHECKS if c.kind == "accepted_values")
