@@ -105,3 +105,90 @@ def test_archive_destination_round_trips(spark, data_dir):
         assert m, r
         assert m.group(2) == "20250701T000000"
         assert "raw/" + m.group(1) + "." + m.group(3) == r["path"]
+
+
+def _latest_python(rows):
+    """Latest version per id: latest open date, then close date, NULL lowest, then the other
+    columns in schema order, descending with NULL lowest."""
+    def rank(row):
+        order = (row[5], row[6]) + row[1:5] + row[7:]
+        return tuple((v is not None, v if v is not None else 0) for v in order)
+    best = {}
+    for row in rows:
+        if row[0] not in best or rank(row) > rank(best[row[0]]):
+            best[row[0]] = row
+    return sorted(best.values(), key=lambda r: (r[0] is None, r[0] or 0))
+
+
+def test_upsert_work_orders_matches_python_merge(spark, data_dir):
+    from tests.test_landing_bruteforce import python_load
+    d = os.path.join(data_dir, "sf0.01")
+    base = [tuple(r.values()) for r in pq.read_table(
+        os.path.join(d, "ordens_servico.parquet")).to_pylist()]
+    batch = []
+    for obj in pq.read_table(os.path.join(d, "landing_files.parquet"),
+                             columns=["path", "content"]).to_pylist():
+        got = python_load(obj["path"], obj["content"])
+        if got and got[0] == "ordens_servico" and got[1] == "SUCCESS":
+            batch += got[2]
+    want = _latest_python(base + batch)
+    got = sorted((tuple(r) for r in jobs.upsert_work_orders_from_files(spark, d).collect()),
+                 key=lambda r: (r[0] is None, r[0] or 0))
+    assert got == want
+
+
+def test_incremental_cost_mart_equals_full_rebuild(spark, data_dir):
+    from oficina.operators.dedup import dedup_equipment, dedup_work_orders
+    from oficina.plans import ingest, models
+    from oficina.sources import tables
+    d = os.path.join(data_dir, "sf0.01")
+    batch = ingest.staged_rows(tables.read_landing_objects(spark, d), "ordens_servico")
+    orders = tables.read_orders(spark, d).unionByName(batch.drop("source_file"))
+    full = models.fct_facilities_custos(models.enrich_orders(
+        dedup_work_orders(orders), dedup_equipment(tables.read_equipment(spark, d)),
+        equipment_attributes=["setor"]))
+    got = jobs.upsert_facilities_costs(spark, d)
+
+    def key(r):
+        return tuple((v is None, str(v)) for v in r[:3])
+    a, b = sorted(got.collect(), key=key), sorted(full.collect(), key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert tuple(x[:4]) == tuple(y[:4])
+        for u, v in zip(x[4:], y[4:]):
+            assert (u is None and v is None) or abs(u - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_schema_drift_matches_python_key_count(spark, data_dir):
+    import json
+
+    from oficina import schemas
+    from tests.test_landing_bruteforce import Bad, WS, _loads
+    d = os.path.join(data_dir, "sf0.01")
+    expected = {}
+    for obj in pq.read_table(os.path.join(d, "landing_files.parquet"),
+                             columns=["path", "content"]).to_pylist():
+        got = python_load(obj["path"], obj["content"])
+        if got is None or not obj["path"].lower().endswith((".json", ".ndjson")):
+            continue
+        try:
+            text = obj["content"].decode("utf-8")
+            if not text.strip(WS):
+                continue
+            if text.lstrip(WS)[0] == "{":
+                items = [_loads(line) for line in text.split("\n") if line.strip(WS)]
+            else:
+                items = _loads(text)
+                if not isinstance(items, list):
+                    continue
+            if not all(isinstance(i, dict) for i in items):
+                continue
+        except (UnicodeDecodeError, Bad, json.JSONDecodeError):
+            continue
+        declared = set(schemas.STAGING[got[0]].fieldNames())
+        for item in items:
+            for k in set(item) - declared:
+                expected[(obj["path"], k)] = expected.get((obj["path"], k), 0) + 1
+    got = {(r["path"], r["column_name"]): r["records"]
+           for r in jobs.schema_drift_report(spark, d).collect()}
+    assert got == expected
