@@ -35,16 +35,18 @@ NON_BLANK = r"\S"
 FIRST_CHARACTER = r"^\s*(\S)"
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Objects of a landing folder as ``(path, size, modified_at, content)``.
 
-    ``path`` is relative to ``root``. Spark's file listing skips names starting with ``_`` or
+    Only objects under ``root/prefix`` are listed and read (pass ``raw/<domain>/`` to leave the
+    archive alone); ``path`` is relative to ``root``. Spark's file listing skips names starting with ``_`` or
     ``.``, unlike a landing table, which lists every object. The ``binaryFile`` scan leaves out
     zero-byte files, so they are added back from the file listing Spark already holds for
     planning (with a NULL modification time), and a load reports them as empty.
     """
     base = root.rstrip("/") + "/"
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    scan = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(base + prefix.lstrip("/")))
     pattern = r"^.*?" + re.escape(base.split("://")[-1])
     files = scan.select(F.regexp_replace(F.col("path"), pattern, "").alias("path"),
                         F.col("length").alias("size"),
@@ -63,7 +65,10 @@ def landing_manifest(objects: DataFrame, domain: str = schemas.DOMAIN,
                      raw_prefix: str = "raw/", keep_content: bool = False) -> DataFrame:
     """Attempted objects with ``table_name``, ``extension_ok``, ``admitted`` and ``layout``."""
     table = table_of_path(F.col("path"), domain, tables, raw_prefix)
-    df = (objects.withColumn("table_name", table)
+    # The plain prefix test reaches the Parquet scan (row groups outside the prefix are
+    # skipped); the table test is the exact rule.
+    df = (objects.filter(F.col("path").startswith(f"{raw_prefix}{domain}/"))
+          .withColumn("table_name", table)
           .filter((F.col("table_name") != "") & ~F.col("path").endswith("/")))
     utf8 = F.is_valid_utf8(F.col("content"))
     text = F.when(utf8, F.col("content").cast("string"))

@@ -164,7 +164,7 @@ def test_landing_folder_keeps_zero_byte_files(spark, workdir):
     with open(os.path.join(base, "sub", "b.ndjson"), "w") as f:
         f.write('{"id": 2}\n{"id": 3}\n')
     open(os.path.join(base, "empty.json"), "w").close()
-    objs = read_landing_folder(spark, os.path.join(workdir, "landing"))
+    objs = read_landing_folder(spark, os.path.join(workdir, "landing"), "raw/manutencao/")
     status, _ = ingest.validated_files(objs)
     got = {r["path"]: (r["status"], r["rows_ingested"]) for r in status.collect()}
     assert got == {TC + "a.json": ("SUCCESS", 1), TC + "sub/b.ndjson": ("SUCCESS", 2),
