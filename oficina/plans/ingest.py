@@ -2,9 +2,9 @@
 
 One load visits every attempted landing object once:
 
-1. validate every file in one pass (:func:`oficina.sources.landing.file_status`);
-2. append the typed records of the good files to their staging table (the records are parsed
-   again per table, rather than persisted, so no full copy of the records is kept);
+1. parse and validate every record once, keep the typed records in the checkpoint folder, and
+   derive one verdict per file from them (:func:`oficina.sources.landing.file_status`);
+2. append the typed records of the good files of all four tables to staging in one write;
 3. record the archive destination of every good file in the archive ledger;
 4. append one audit row per attempt to ``ingestion_logs``;
 5. report failure to the caller if any file failed, after the audit is written.
