@@ -10,8 +10,10 @@ The table is stored as Parquet partitioned by a hash bucket of the key,
    being replaced, and overwrite just those buckets (dynamic partition overwrite), clustered by
    bucket so each bucket is rewritten as one file.
 
-Size ``buckets`` so that one bucket is a comfortable task (about a gigabyte): a batch rewrites
-every bucket it touches.
+A batch rewrites every bucket it touches. Hash buckets spread any key evenly; size ``buckets``
+so that one bucket is a comfortable task (about a gigabyte). For keys that grow over time, such
+as work-order ids, range buckets (``range_width``) keep a batch of mostly new or recent keys
+inside a few buckets, so a batch costs about its own size instead of a rewrite of the table.
 
 Merging the same batch twice gives the same table, so a streaming ``foreachBatch`` that is
 retried after a failure does no harm. The list of touched buckets is at most ``buckets`` long,
@@ -32,8 +34,12 @@ from oficina.session import checkpoint_root, materialize
 BUCKET = "bucket"
 
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def bucket_of(keys: Sequence[str], buckets: int, range_width: int | None = None):
+    """Hash bucket of the keys, or with ``range_width`` the range ``key // range_width`` of a
+    single numeric key (NULL keys in bucket -1)."""
+    if range_width:
+        return F.coalesce(F.floor(F.col(keys[0]) / F.lit(range_width)), F.lit(-1)).cast("long")
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("long")
 
 
 def semi_join_null_safe(df: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,14 +71,15 @@ class LatestTable:
     keys: tuple[str, ...]
     dedup: Callable[[DataFrame], DataFrame]
     buckets: int = 64
+    range_width: int | None = None
 
     def ensure(self) -> None:
         empty = self.spark.createDataFrame([], self.schema).withColumn(
-            BUCKET, F.lit(None).cast("int"))
+            BUCKET, F.lit(None).cast("long"))
         empty.write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        return T.StructType(self.schema.fields + [T.StructField(BUCKET, T.LongType())])
 
     def read(self) -> DataFrame:
         return self.read_with_bucket().select(*[f.name for f in self.schema.fields])
@@ -87,8 +94,8 @@ class LatestTable:
         checkpoint_root(self.spark)
         self.ensure()
         cols = [f.name for f in self.schema.fields]
-        incoming = self.dedup(batch.select(*cols)).withColumn(BUCKET, bucket_of(self.keys,
-                                                                                self.buckets))
+        incoming = self.dedup(batch.select(*cols)).withColumn(
+            BUCKET, bucket_of(self.keys, self.buckets, self.range_width))
         incoming = materialize(incoming, "incoming")
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
@@ -103,7 +110,8 @@ class LatestTable:
         merged = self.dedup(current.select(*cols).unionByName(incoming.select(*cols)))
         # Clustering by bucket makes each task write whole buckets: one file per bucket.
         tasks = min(len(touched), self.spark.sparkContext.defaultParallelism)
-        merged = materialize(merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        merged = materialize(merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets,
+                                                                 self.range_width))
                              .repartition(tasks, BUCKET), "merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

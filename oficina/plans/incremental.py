@@ -33,8 +33,14 @@ MART_COLUMNS = GROUP + ["total_os", "custo_pecas_total", "custo_mao_obra_total",
                         "custo_medio_por_os"]
 
 
-def latest_orders_table(spark: SparkSession, path: str, buckets: int = 64) -> LatestTable:
-    return LatestTable(spark, path, schemas.ORDENS_SERVICO, ("id",), dedup_work_orders, buckets)
+# Work-order ids grow with time, and new versions mostly concern recent orders.
+ORDER_ID_RANGE = 1_000_000
+
+
+def latest_orders_table(spark: SparkSession, path: str, buckets: int = 64,
+                        range_width: int | None = ORDER_ID_RANGE) -> LatestTable:
+    return LatestTable(spark, path, schemas.ORDENS_SERVICO, ("id",), dedup_work_orders, buckets,
+                       range_width)
 
 
 # Money is summed as exact decimals in the mart state, so adding a version's contribution and

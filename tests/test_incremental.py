@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from oficina import schemas
@@ -15,8 +16,9 @@ def _sorted(df):
     return sorted(df.collect(), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-def test_batches_in_any_order_give_the_deduplicated_table(spark, workdir):
-    table = latest_orders_table(spark, f"{workdir}/latest", buckets=4)
+@pytest.mark.parametrize("range_width", [None, 2])
+def test_batches_in_any_order_give_the_deduplicated_table(spark, workdir, range_width):
+    table = latest_orders_table(spark, f"{workdir}/latest", buckets=4, range_width=range_width)
     rows = ORDENS + [(None, 1, 10, "Preventiva", "Baixa", None, None, 1.0, 1.0, 1.0, None, "x"),
                      (None, 2, 10, "Preventiva", "Baixa", D(2025, 1, 1), None, 1.0, 1.0, 1.0,
                       None, "y")]
