@@ -243,16 +243,20 @@ def orphan_work_orders(spark: SparkSession, d: str) -> DataFrame:
 
 def quarantine_work_orders(spark: SparkSession, d: str) -> DataFrame:
     """Write clean and quarantined orders to their own tables; return the quarantined rows."""
-    checked = reports.split_quarantine(tables.read_orders(spark, d),
-                                       tables.read_equipment(spark, d),
-                                       tables.read_technicians(spark, d))
+    return quarantine(spark, tables.read_orders(spark, d), tables.read_equipment(spark, d),
+                      tables.read_technicians(spark, d))
+
+
+def quarantine(spark: SparkSession, orders: DataFrame, equipment: DataFrame,
+               technicians: DataFrame) -> DataFrame:
+    checked = reports.split_quarantine(orders, equipment, technicians)
     wh = Warehouse(spark, fresh_work_dir(spark, "quarantine"))
+    path = wh.path("staging", "ordens_servico_checked")
     # One pass writes both tables: the quarantine flag partitions a single write.
     flagged = checked.withColumn("quarantined", F.size("reasons") > 0)
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(
-        wh.path("staging", "ordens_servico_checked"))
-    base = wh.path("staging", "ordens_servico_checked")
-    return spark.read.parquet(f"{base}/quarantined=true").select(
+    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    stored = spark.read.schema(flagged.schema).parquet(path)
+    return stored.filter(F.col("quarantined")).select(
         *schemas.column_names(schemas.ORDENS_SERVICO), "reasons")
 
 

@@ -74,3 +74,10 @@ def test_written_models_are_registered_with_descriptions(spark, workdir):
             spark.catalog.listColumns("maintenance_test_marts.fct_equipamentos_parada")}
     assert cols["mttr"] and "repair" in cols["mttr"].lower()
     assert spark.table("maintenance_test_marts.fct_equipamentos_parada").count() == 3
+
+
+def test_build_over_an_empty_warehouse(spark, workdir):
+    result = build.build_marts(Warehouse(spark, workdir), gate=True)
+    rows = {r["model"]: (r["status"], r["rows"]) for r in result.models.collect()}
+    assert rows["fct_facilities_custos"] == ("built", 0)
+    assert rows["int_tipo_manutencao"] == ("built", 0)

@@ -65,3 +65,11 @@ def test_quantiles_stay_within_the_rank_bound(spark):
         below = sum(1 for x in values if x < v)
         at_or_below = sum(1 for x in values if x <= v)
         assert below <= q * n + 0.01 * n and at_or_below >= q * n - 0.01 * n
+
+
+def test_quarantine_of_clean_orders_is_empty(spark):
+    from oficina.jobs import quarantine
+    f = frames(spark)
+    clean = f["ordens_servico"].filter("id <> 104")
+    assert quarantine(spark, clean, f["equipamentos"], f["tecnicos"]).count() == 0
+    assert quarantine(spark, f["ordens_servico"], f["equipamentos"], f["tecnicos"]).count() == 1
