@@ -169,3 +169,13 @@ def test_landing_folder_keeps_zero_byte_files(spark, workdir):
     got = {r["path"]: (r["status"], r["rows_ingested"]) for r in status.collect()}
     assert got == {TC + "a.json": ("SUCCESS", 1), TC + "sub/b.ndjson": ("SUCCESS", 2),
                    TC + "empty.json": ("ERROR", None)}
+
+
+def test_load_without_files_creates_tables_and_succeeds(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    empty = spark.createDataFrame([], schemas.LANDING_OBJECTS)
+    result = ingest.ingest_landing_files(empty, wh, RUN)
+    assert result.ok and result.audit.count() == 0
+    for table in schemas.STAGING:
+        assert wh.staging(table).count() == 0
+    assert wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS).count() == 0
