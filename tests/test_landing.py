@@ -179,3 +179,17 @@ def test_load_without_files_creates_tables_and_succeeds(spark, workdir):
     for table in schemas.STAGING:
         assert wh.staging(table).count() == 0
     assert wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS).count() == 0
+
+
+def test_reupload_under_an_archived_name_loads_again(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    first = {OS + "same.json": (order(40), "SUCCESS", 1)}
+    ingest.ingest_landing_files(objects(spark, first, invalid_utf8=False), wh, RUN)
+    again = spark.createDataFrame(
+        [(OS + "same.json", len(order(41)), T0 + dt.timedelta(days=1),
+          bytearray(order(41).encode()))], schemas.LANDING_OBJECTS)
+    both = objects(spark, first, invalid_utf8=False).unionByName(again)
+    second = ingest.ingest_landing_files(both, wh, RUN + dt.timedelta(days=2))
+    assert [(r["source_file"], r["status"]) for r in second.audit.collect()] == [
+        (OS + "same.json", "SUCCESS")]
+    assert sorted(r["id"] for r in wh.staging("ordens_servico").collect()) == [40, 41]
