@@ -56,14 +56,16 @@ def share_by_maintenance_type(orders_latest: DataFrame, start: DateLike = None,
                               end: DateLike = None) -> DataFrame:
     """Percentage of orders per maintenance type.
 
-    The total is a scalar subquery over the aggregated rows (one value), so no step gathers
-    the rows into one partition.
+    The total is a window over the aggregated rows, one row per stored type value: only those
+    few rows meet in one partition, and the orders are read and deduplicated once (a scalar
+    subquery for the total would run the deduplication a second time).
     """
     counts = (in_period(orders_latest, start, end)
               .groupBy("tipo_manutencao").agg(F.count(F.lit(1)).alias("total_os")))
-    total = counts.agg(F.sum("total_os")).scalar()
+    everything = Window.partitionBy()
     return counts.select("tipo_manutencao", "total_os",
-                         (F.col("total_os") * 100.0 / total).alias("pct"))
+                         (F.col("total_os") * 100.0 / F.sum("total_os").over(everything))
+                         .alias("pct"))
 
 
 def orders_by_status(orders_latest: DataFrame, start: DateLike = None,
