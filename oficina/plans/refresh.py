@@ -113,6 +113,8 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     the last error-free trigger, appends all audit rows, and returns them.
     """
     checkpoint_root(warehouse.spark)
+    # The triggers (one row per 30-second window) are read five times below: computed once.
+    triggers = materialize(triggers.select("scheduled_at"), "triggers")
     warehouse.ensure_staging()
     warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     warehouse.ensure("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
