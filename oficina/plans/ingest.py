@@ -30,8 +30,8 @@ from oficina.functions.paths import archive_destination, utc
 from oficina.operators.dedup import dedup_work_orders
 from oficina.operators.upsert import anti_join_null_safe, semi_join_null_safe
 from oficina.session import materialize
-from oficina.sources.landing import (file_status, landing_manifest, parse_records,
-                                     typed_records, typed_union_records)
+from oficina.sources.landing import (FILE_FLAGS, file_status, landing_manifest,
+                                     parse_records, typed_records, typed_union_records)
 from oficina.warehouse import Warehouse
 
 ARCHIVE_LEDGER = T.StructType([
@@ -69,9 +69,9 @@ def validated_files(objects: DataFrame, date_patterns: Sequence[str] = (),
     records = parse_records(manifest, schemas.STAGING, date_patterns,
                             required=None if relax else schemas.REQUIRED)
     if keep_records:
-        records = materialize(records.select("path", "table_name", "pos", "error", "typed"),
-                              "parsed-records")
-    return file_status(manifest, records), records
+        records = materialize(records.select("path", "table_name", "pos", "error", "typed",
+                                             *FILE_FLAGS), "parsed-records")
+    return file_status(records), records
 
 
 def staged_rows(objects: DataFrame, table: str, date_patterns: Sequence[str] = (),
@@ -84,7 +84,8 @@ def staged_rows(objects: DataFrame, table: str, date_patterns: Sequence[str] = (
                                 date_patterns)
     good = status.filter((F.col("status") == "SUCCESS") & (F.col("table_name") == table)
                          ).select("path")
-    rows = records.filter(F.col("table_name") == table).join(good, "path", "left_semi")
+    rows = (records.filter((F.col("table_name") == table) & F.col("is_record"))
+            .join(good, "path", "left_semi"))
     return typed_records(rows, schemas.STAGING[table], date_patterns)
 
 
@@ -159,7 +160,7 @@ def append_good_records(warehouse: Warehouse, status: DataFrame, records: DataFr
     good = status.filter(F.col("status") == "SUCCESS")
     if tables is not None:
         good = good.filter(F.col("table_name").isin(list(tables)))
-    rows = records.join(good.select("path"), "path", "left_semi")
+    rows = records.filter(F.col("is_record")).join(good.select("path"), "path", "left_semi")
     warehouse.append_staging(typed_union_records(rows, date_patterns))
 
 

@@ -32,6 +32,7 @@ from oficina.functions.json_values import parse_typed, present, typed_value
 from oficina.functions.paths import has_loadable_extension, table_of_path
 
 NON_BLANK = r"\S"
+FILE_FLAGS = ["size", "modified_at", "extension_ok", "valid_utf8", "admitted", "is_record"]
 FIRST_CHARACTER = r"^\s*(\S)"
 
 
@@ -112,23 +113,28 @@ def parse_records(manifest: DataFrame,
     is_doc = F.col("layout") == "document"
     # Per-file work happens in projections below the explode, once per file: parsing a whole
     # document per exploded record would make the cost quadratic in the document size.
-    files = manifest.filter(F.col("admitted")).select(
-        "path", "table_name", "layout", "text",
-        F.when(is_doc, F.from_json(text, T.ArrayType(T.StringType()),
-                                   {"allowSingleQuotes": "false"})).alias("elements"),
-        F.when(is_doc, F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    admitted = F.col("admitted")
+    files = manifest.select(
+        "path", "table_name", "layout", "text", *FILE_FLAGS[:-1],
+        F.when(admitted & is_doc, F.from_json(text, T.ArrayType(T.StringType()),
+                                              {"allowSingleQuotes": "false"})).alias("elements"),
+        F.when(admitted & is_doc,
+               F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
         .alias("one_value"))
+    parsed_doc = F.col("one_value") & F.col("elements").isNotNull()
+    no_item = F.array(F.lit(None).cast("string"))
+    # A file that is not admitted keeps one row with its flags and no item, so the verdicts of
+    # all files come from this one pass over the content.
     files = files.select(
-        "path", "table_name", "layout",
-        F.coalesce(F.col("one_value") & F.col("elements").isNotNull(), F.lit(False))
-        .alias("doc_ok"),
-        F.when(~is_doc, F.split(text, "\n")).when(
-            F.col("one_value") & F.col("elements").isNotNull(), F.col("elements"))
-        .otherwise(F.array(F.lit(None).cast("string"))).alias("items"))
-    df = files.select("path", "table_name", "layout", "doc_ok",
-                      F.posexplode("items").alias("pos", "item"))
-    blank_line = (F.col("layout") == "ndjson") & ~F.coalesce(F.col("item").rlike(NON_BLANK),
-                                                           F.lit(False))
+        "path", "table_name", "layout", *FILE_FLAGS[:-1],
+        F.coalesce(parsed_doc, F.lit(False)).alias("doc_ok"),
+        F.when(~admitted, no_item).when(F.col("layout") == "ndjson", F.split(text, "\n"))
+        .when(parsed_doc, F.col("elements")).otherwise(no_item).alias("items"))
+    df = (files.select("path", "table_name", "layout", *FILE_FLAGS[:-1], "doc_ok",
+                       F.posexplode_outer("items").alias("pos", "item"))
+          .withColumn("is_record", admitted & F.col("pos").isNotNull()))
+    blank_line = (admitted & (F.col("layout") == "ndjson")
+                  & ~F.coalesce(F.col("item").rlike(NON_BLANK), F.lit(False)))
     n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
     df = df.filter(~blank_line).repartition(n, "path", "pos")
     item = F.col("item")
@@ -163,35 +169,39 @@ def parse_records(manifest: DataFrame,
     undeclared_error = F.when(F.size("undeclared") > 0,
                               F.concat(F.lit("undeclared column(s): "),
                                        F.array_join("undeclared", ", ")))
-    error = (F.when(~F.col("doc_ok") & (F.col("layout") == "document"),
+    error = (F.when(~F.col("is_record"), F.lit(None).cast("string"))
+             .when(~F.col("doc_ok") & (F.col("layout") == "document"),
                     F.lit("content is not exactly one JSON array"))
              .when(~F.col("structure_ok"), F.concat(where, F.lit("not exactly one JSON object")))
              .otherwise(F.concat(where, F.coalesce(undeclared_error, table_errors))))
     return df.withColumn("error", error)
 
 
-def file_status(manifest: DataFrame, records: DataFrame) -> DataFrame:
+def file_status(records: DataFrame) -> DataFrame:
     """One row per attempted object: ``status``, ``rows_ingested`` and ``error_message``.
 
-    Records are aggregated per file (map-side first, so a large file costs one partial row per
-    task), then joined back to the manifest, which has one row per file.
+    Every attempted object has at least one row in ``records`` (with its file flags), so one
+    grouping per file gives the verdicts; it aggregates map-side first, so a large file costs
+    one partial row per task.
     """
-    stats = (records.groupBy("path")
-             .agg(F.count(F.lit(1)).alias("__records"),
-                  F.min_by("error", F.when(F.col("error").isNotNull(), F.col("pos"))
-                           .otherwise(F.lit(1 << 40))).alias("__first_error"),
-                  F.count_if(F.col("error").isNotNull()).alias("__errors")))
-    df = manifest.join(stats, "path", "left")
+    df = (records.groupBy("path")
+          .agg(F.first("table_name").alias("table_name"), F.first("size").alias("size"),
+               F.first("modified_at").alias("modified_at"),
+               F.first("extension_ok").alias("extension_ok"),
+               F.first("valid_utf8").alias("valid_utf8"), F.first("admitted").alias("admitted"),
+               F.count_if(F.col("is_record")).alias("__records"),
+               F.min_by("error", F.when(F.col("error").isNotNull(), F.col("pos"))
+                        .otherwise(F.lit(1 << 40))).alias("__first_error"),
+               F.count_if(F.col("error").isNotNull()).alias("__errors")))
     message = (F.when(~F.col("extension_ok"),
                       F.concat(F.lit("unsupported format: "), F.col("path"),
                                F.lit("; expected .json or .ndjson")))
                .when(~F.col("valid_utf8"), F.lit("content is not valid UTF-8"))
                .when(~F.col("admitted"), F.lit("empty file"))
-               .when(F.coalesce(F.col("__errors"), F.lit(0)) > 0, F.col("__first_error")))
+               .when(F.col("__errors") > 0, F.col("__first_error")))
     return df.select(
         "path", "table_name", "size", "modified_at",
-        F.when(message.isNull(), F.coalesce(F.col("__records"), F.lit(0)))
-        .cast("long").alias("rows_ingested"),
+        F.when(message.isNull(), F.col("__records")).cast("long").alias("rows_ingested"),
         F.when(message.isNull(), F.lit("SUCCESS")).otherwise(F.lit("ERROR")).alias("status"),
         message.alias("error_message"))
 
