@@ -24,5 +24,7 @@ def test_model_plans(spark):
 def test_dedup_limits_rows_before_the_shuffle(spark):
     f = frames(spark)
     e = models.int_ordens_servico_enriched(f["ordens_servico"], f["equipamentos"], f["tecnicos"])
-    text = e._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text or "AdaptiveSparkPlan" in text
+    text = e._jdf.queryExecution().sparkPlan().toString()
+    # Three deduplications, each with a partial limit before its shuffle and a final one after.
+    assert text.count("WindowGroupLimit") == 6
+    assert "Partial" in text and "Final" in text
