@@ -16,14 +16,14 @@ linked items are known to belong together, all pairs that could still join two g
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from oficina.llm.components import components
 from oficina.llm.shingles import shingle_set, signature, similar
@@ -90,6 +90,13 @@ def _sketch() -> F.Column:
     return F.unhex(F.regexp_replace(F.hex("tokens"), "(..)......", "$1"))
 
 
+@F.pandas_udf(DoubleType())
+def _alike(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Share of equal tokens of two sketches."""
+    a, b = (np.frombuffer(b"".join(v), np.uint8).reshape(-1, TOKENS) for v in (x, y))
+    return pd.Series((a == b).mean(axis=1))
+
+
 def _estimates(sketches: list[bytes]) -> np.ndarray:
     s = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
     same = np.stack([(s == row).sum(axis=1) for row in s]) / s.shape[1]
@@ -97,6 +104,14 @@ def _estimates(sketches: list[bytes]) -> np.ndarray:
     return same
 
 
+def _members(nodes: DataFrame, *columns: str) -> DataFrame:
+    """One row per node with its members; comparing them is work that little data stands for, so
+    the nodes are dealt out to all tasks."""
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return nodes.repartition(tasks, "node").groupBy("node").agg(
+        F.collect_list(F.struct(*columns)).alias("members"))
+
+
 def _best_partners(nodes: DataFrame, least: float) -> DataFrame:
     """Pairs (``a``, ``b``, ``same``): each member's most similar one and the node's most central."""
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,18 +159,12 @@ def _central_pairs(large: DataFrame, sketches: DataFrame, least: float) -> DataF
     common = places.groupBy("node").agg(F.unhex(F.array_join(F.transform(
         F.sort_array(F.collect_list(F.struct("pos", "col"))), lambda x: x["col"]), "")).alias("common"))
 
-    def same(x: str, y: str) -> F.Column:
-        """Equal bytes of two sketches, as a share."""
-        a, b = F.hex(x), F.hex(y)
-        return F.aggregate(F.sequence(F.lit(0), F.lit(TOKENS - 1)), F.lit(0), lambda n, i: n + (
-            F.substring(a, i * 2 + 1, F.lit(2)) == F.substring(b, i * 2 + 1, F.lit(2))).cast("int")) / TOKENS
-
-    close = members.join(common, "node").withColumn("close", same("sketch", "common"))
+    close = members.join(common, "node").withColumn("close", _alike("sketch", "common"))
     # Spark keeps CENTRES rows per node and task before it brings them together
     centres = (close.withColumn("r", F.row_number().over(
         Window.partitionBy("node").orderBy(F.desc("close"), "id"))).where(F.col("r") <= CENTRES)
         .select("node", F.col("id").alias("b"), F.col("sketch").alias("centre")))
-    return (members.join(centres, "node").where("id <> b").withColumn("same", same("sketch", "centre"))
+    return (members.join(centres, "node").where("id <> b").withColumn("same", _alike("sketch", "centre"))
             .where(F.col("same") >= least).select(F.col("id").alias("a"), "b", "same"))
 
 
@@ -191,8 +200,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     sketches = items.select("id", _sketch().alias("sketch"))
     small = materialize(small.join(sketches, "id"), "small-nodes")
 
-    best = (_best_partners(small.groupBy("node").agg(
-        F.collect_list(F.struct("id", "sketch")).alias("members")), least)
+    best = (_best_partners(_members(small, "id", "sketch"), least)
         .union(_central_pairs(large, sketches, least)))
     best = materialize(best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "same")
                        .where("a <> b").distinct(), "promising-pairs")
@@ -202,8 +210,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     grouped = small.join(components(first), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    rest = _pairs_between_groups(grouped.groupBy("node").agg(
-        F.collect_list(F.struct("id", "sketch", "component")).alias("members")), least)
+    rest = _pairs_between_groups(_members(grouped, "id", "sketch", "component"), least)
     rest = materialize(rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                        .distinct().join(best, ["a", "b"], "left_anti"), "remaining-pairs")
     links = first.union(_confirmed(rest, texts, width, percent))
