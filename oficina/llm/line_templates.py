@@ -39,9 +39,11 @@ def recurring_lines(texts: DataFrame, documents: int, depth: int = 3,
 
     ``texts`` has the columns ``digest`` (of the text) and ``text``.
     """
-    leaves = (texts.select("digest", F.explode(F.array_distinct(F.transform(
+    # written first, so that the join can split a large leaf among tasks
+    leaves = materialize(texts.select("digest", F.explode(F.array_distinct(F.transform(
         _lines(F.col("text")), lambda x: _leaf(x, depth)))).alias("leaf"))
-        .groupBy("leaf").agg(F.countDistinct("digest").alias("n")).where(F.col("n") >= documents))
+        .groupBy("leaf").agg(F.countDistinct("digest").alias("n")).where(F.col("n") >= documents),
+        "line-leaves")
     lines = texts.select("digest", F.explode(_lines(F.col("text"))).alias("line"))
     found = materialize(
         lines.withColumn("leaf", _leaf(F.col("line"), depth)).join(leaves.select("leaf"), "leaf")

@@ -34,8 +34,11 @@ TREES = 10
 SMALL = 40
 DEPTH = 5
 TOKENS = 128
-#: Members of a large node that are compared with all others in it.
-CENTRES = 8
+#: Members of a large node that are compared with all others in it. Every tree has such a node for
+#: a large group and chooses centres of its own.
+CENTRES = 2
+#: Ids are matched by this many hash values before texts are moved; the list never gets longer.
+MARKS = 1 << 20
 #: An estimate may fall this far below the wanted similarity; three standard errors of 128 tokens.
 SLACK = 0.10
 
@@ -66,7 +69,9 @@ def _meeting_places(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         "id", F.xxhash64("r.tree", "r.at", _token(F.col("r.at"))).alias("node"))
     small, large = [], None
     for depth in range(DEPTH):
-        sizes = paths.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        # written first, so that the join can split a large node among tasks
+        sizes = materialize(paths.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+                            "node-sizes")
         paths = materialize(paths.join(sizes, "node"), "paths")
         small.append(paths.where(F.col("n") <= SMALL).select("node", "id"))
         large = paths.where(F.col("n") > SMALL).select("node", "id")
@@ -162,7 +167,7 @@ def _central_pairs(large: DataFrame, sketches: DataFrame, least: float) -> DataF
     close = members.join(common, "node").withColumn("close", _alike("sketch", "common"))
     # Spark keeps CENTRES rows per node and task before it brings them together
     centres = (close.withColumn("r", F.row_number().over(
-        Window.partitionBy("node").orderBy(F.desc("close"), "id"))).where(F.col("r") <= CENTRES)
+        Window.partitionBy("node").orderBy(F.desc("close"), F.xxhash64("node", "id")))).where(F.col("r") <= CENTRES)
         .select("node", F.col("id").alias("b"), F.col("sketch").alias("centre")))
     return (members.join(centres, "node").where("id <> b").withColumn("same", _alike("sketch", "centre"))
             .where(F.col("same") >= least).select(F.col("id").alias("a"), "b", "same"))
@@ -205,7 +210,11 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     best = materialize(best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "same")
                        .where("a <> b").distinct(), "promising-pairs")
     needed = best.select("a").union(best.select("b")).distinct().withColumnRenamed("a", "id")
-    texts = materialize(source.join(needed, "id").dropDuplicates(["id"]), "promising-texts")
+    needed = materialize(needed, "promising-ids")
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).cast("int")
+    marked = source.withColumn("mark", mark).join(
+        F.broadcast(needed.select(mark.alias("mark")).distinct()), "mark", "left_semi").drop("mark")
+    texts = materialize(marked.join(needed, "id").dropDuplicates(["id"]), "promising-texts")
     first = materialize(_confirmed(best.select("a", "b"), texts, width, percent), "links")
 
     grouped = small.join(components(first), "id", "left").withColumn(
