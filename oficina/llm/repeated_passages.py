@@ -126,28 +126,32 @@ def _repeated_starts(group: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, in
     Each suffix comes with (text, anchor, first, last); its string is followed by the bytes from
     ``first`` to the anchor, so every passage it stands for can be cut from it.
     """
-    around = []
+    # places with the same bytes around them are looked at once
+    around: dict[tuple[bytes, int, int], list[tuple[int, int]]] = {}
     for string, (text, anchor, first, last) in group:
-        before = anchor - first
-        cut = len(string) - before
-        around.append((string[cut:] + string[:cut], text, anchor, first, last))
-    furthest = max(anchor - first for _, _, anchor, first, _ in around)
-    nearest = min(anchor - last for _, _, anchor, _, last in around)
-    found: dict[int, list[int]] = {}
-    for back in range(furthest, nearest - 1, -1):
-        here = [(k, s[anchor - back - first:anchor - back - first + LENGTH])
-                for k, (s, _, anchor, first, last) in enumerate(around) if first <= anchor - back <= last]
-        counts = Counter(x for _, x in here)
-        for k, x in here:
-            if counts[x] > 1:
-                found.setdefault(k, []).append(around[k][2] - back)
-    for k, starts in found.items():
-        begin = before = starts[0]
-        for start in [*starts[1:], None]:
-            if start != before + 1:
-                yield around[k][1], begin, before + LENGTH
-                begin = start
-            before = start
+        around.setdefault((string, anchor - first, anchor - last), []).append((text, anchor))
+    shapes = [(s[len(s) - far:] + s[:len(s) - far], far, near, len(places))
+              for (s, far, near), places in around.items()]
+    found: list[list[int]] = [[] for _ in shapes]
+    for back in range(max(x[1] for x in shapes), min(x[2] for x in shapes) - 1, -1):
+        here = [(k, s[far - back:far - back + LENGTH], n)
+                for k, (s, far, near, n) in enumerate(shapes) if near <= back <= far]
+        counts: Counter[bytes] = Counter()
+        for _, passage, n in here:
+            counts[passage] += n
+        for k, passage, _ in here:
+            if counts[passage] > 1:
+                found[k].append(back)
+    for places, backs in zip(around.values(), found):
+        runs = []
+        for back in backs:
+            if runs and runs[-1][1] == back + 1:
+                runs[-1][1] = back
+            else:
+                runs.append([back, back])
+        for text, anchor in places:
+            for far, near in runs:
+                yield text, anchor - far, anchor - near + LENGTH
 
 
 def _runs(batches: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
@@ -194,10 +198,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for digest, data in zip(batch["digest"], batch["text"]):
-                if len(data) >= LENGTH:
-                    yield pd.DataFrame(anchors(data), columns=["hash", "anchor", "first", "last"]
-                                       ).assign(digest=digest)
+            found = [anchors(data) for data in batch["text"]]
+            out = pd.DataFrame(np.concatenate(found), columns=["hash", "anchor", "first", "last"])
+            yield out.assign(digest=np.repeat(batch["digest"].to_numpy(), [len(x) for x in found]))
 
     places = materialize(texts.mapInPandas(
         find, "hash long, anchor long, first long, last long, digest long"), "anchors")
