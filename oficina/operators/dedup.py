@@ -18,23 +18,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Only jobs that return the long description read it, so it must not decide between versions
+#: that other columns tell apart.
+LONG_TEXT = "descricao_servico"
+
 
 def _as_order(c: str | Column) -> Column:
     return F.col(c).desc_nulls_last() if isinstance(c, str) else c
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (),
-                   tie_break: bool = True) -> DataFrame:
+                   tie_break: bool = True, last: Sequence[str] = ()) -> DataFrame:
     """One row per distinct key (NULL keys form one group).
 
     ``order`` lists the columns that pick the survivor; a plain name means "latest first"
     (descending, NULLs last). With ``tie_break`` the remaining columns, in schema order, break
-    ties the same way, which makes the result deterministic.
+    ties the same way, which makes the result deterministic; those in ``last`` come after all
+    others, so jobs that do not read them keep the same rows unless only they differ.
     """
     ordering = [_as_order(c) for c in order]
     if tie_break:
         named = {c for c in order if isinstance(c, str)} | set(keys)
-        ordering += [F.col(c).desc_nulls_last() for c in df.columns if c not in named]
+        ordering += [F.col(c).desc_nulls_last() 
+                     for c in sorted(df.columns, key=lambda c: c in last) if c not in named]
     if not ordering:
         ordering = [F.lit(1)]
     w = Window.partitionBy(*keys).orderBy(*ordering)
@@ -44,7 +50,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 def dedup_work_orders(orders: DataFrame) -> DataFrame:
     """Latest version of each work order: latest opening date, then latest closing date."""
-    return latest_per_key(orders, ["id"], ["data_abertura", "data_conclusao"])
+    return latest_per_key(orders, ["id"], ["data_abertura", "data_conclusao"],
+                          last=[LONG_TEXT])
 
 
 def dedup_equipment(equipment: DataFrame) -> DataFrame:

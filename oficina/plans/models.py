@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oficina.operators.dedup import dedup_equipment, dedup_technicians, dedup_work_orders
+from oficina.operators.dedup import (LONG_TEXT, dedup_equipment, dedup_technicians,
+                                     dedup_work_orders)
 from oficina.schemas import (CORRECTIVE, EQUIPAMENTOS, FINISHED, ORDENS_SERVICO, TECNICOS,
                              column_names)
 
@@ -31,11 +32,11 @@ TECHNICIAN_COLUMNS = column_names(TECNICOS)
 
 @dataclass(frozen=True)
 class Inputs:
-    """The staging columns a job reads, besides keys and the columns that order versions.
+    """The columns a job uses from the staging tables.
 
-    Deduplication breaks ties on exactly these columns, so a job reads only what it uses (the
-    scan prunes the rest, such as long descriptions) and its result is still deterministic:
-    rows tied on every column the job reads give it the same values whichever survives.
+    Every job breaks ties between versions on the same columns, so that all marts and KPIs are
+    about the same version of a record. Deduplication therefore reads all columns but the long
+    description, which decides last and is read only where it is returned.
     """
 
     orders: tuple[str, ...] = tuple(ORDER_COLUMNS)
@@ -43,16 +44,7 @@ class Inputs:
     technicians: tuple[str, ...] = ()
 
     def order_columns(self) -> list[str]:
-        wanted = set(self.orders) | {"id", "data_abertura", "data_conclusao"}
-        return [c for c in ORDER_COLUMNS if c in wanted]
-
-    def equipment_columns(self) -> list[str]:
-        wanted = set(self.equipment) | {"id", "data_instalacao"}
-        return [c for c in EQUIPMENT_COLUMNS if c in wanted]
-
-    def technician_columns(self) -> list[str]:
-        wanted = set(self.technicians) | {"id"}
-        return [c for c in TECHNICIAN_COLUMNS if c in wanted]
+        return [c for c in ORDER_COLUMNS if c != LONG_TEXT or c in self.orders]
 
     def union(self, *others: "Inputs") -> "Inputs":
         def merged(attr: str) -> tuple[str, ...]:
@@ -72,18 +64,18 @@ def latest_orders(orders: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
 
 
 def latest_equipment(equipment: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
-    return dedup_equipment(equipment.select(*inputs.equipment_columns()))
+    return dedup_equipment(equipment.select(*EQUIPMENT_COLUMNS))
 
 
 def latest_technicians(technicians: DataFrame, inputs: Inputs = ALL_INPUTS) -> DataFrame:
-    return dedup_technicians(technicians.select(*inputs.technician_columns()))
+    return dedup_technicians(technicians.select(*TECHNICIAN_COLUMNS))
 
 
 def enriched_from(orders: DataFrame, equipment: DataFrame | None, technicians: DataFrame | None,
                   inputs: Inputs) -> DataFrame:
     """Deduplicated orders with the dimension attributes ``inputs`` asks for."""
-    eq_attrs = [c for c in inputs.equipment_columns() if c not in ("id", "data_instalacao")]
-    tc_attrs = [c for c in inputs.technician_columns() if c != "id"]
+    eq_attrs = [c for c in EQUIPMENT_COLUMNS if c in inputs.equipment]
+    tc_attrs = [c for c in TECHNICIAN_COLUMNS if c in inputs.technicians]
     return enrich_orders(
         latest_orders(orders, inputs),
         latest_equipment(equipment, inputs) if eq_attrs and equipment is not None else None,
@@ -195,7 +187,7 @@ def fct_tecnicos_performance(enriched: DataFrame) -> DataFrame:
 # --- Reference SQL (DuckDB) ----------------------------------------------------------------
 
 def _latest_sql(table: str, columns: list[str], key: str, order: list[str]) -> str:
-    rest = [c for c in columns if c != key and c not in order]
+    rest = sorted((c for c in columns if c != key and c not in order), key=lambda c: c == LONG_TEXT)
     ordering = ", ".join(f"{c} DESC NULLS LAST" for c in order + rest)
     return (f"SELECT {', '.join(columns)} FROM {table} QUALIFY row_number() OVER "
             f"(PARTITION BY {key} ORDER BY {ordering}) = 1")
@@ -207,11 +199,11 @@ def latest_orders_sql(inputs: Inputs = ALL_INPUTS) -> str:
 
 
 def latest_equipment_sql(inputs: Inputs = ALL_INPUTS) -> str:
-    return _latest_sql("equipamentos", inputs.equipment_columns(), "id", ["data_instalacao"])
+    return _latest_sql("equipamentos", EQUIPMENT_COLUMNS, "id", ["data_instalacao"])
 
 
 def latest_technicians_sql(inputs: Inputs = ALL_INPUTS) -> str:
-    return _latest_sql("tecnicos", inputs.technician_columns(), "id", [])
+    return _latest_sql("tecnicos", TECHNICIAN_COLUMNS, "id", [])
 
 
 def enriched_sql(inputs: Inputs = ALL_INPUTS) -> str:
