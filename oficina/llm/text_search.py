@@ -107,7 +107,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 1
     """The ``k`` best documents for each query text, as ``query_id``, ``rank``, ``doc_id``, ``score``.
 
     ``queries`` has the same columns as ``docs``. A query stands for its ``most_terms`` terms with the
-    highest weight (count times inverse document frequency) that at least two documents have. Equal
+    highest weight (by rarity, and by count up to saturation) that at least two documents have. Equal
     scores rank by id. A query without such terms gets no rows; documents without an id are left out.
     """
     def named(rows: DataFrame) -> DataFrame:
@@ -120,7 +120,9 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 1
              .where("df > 1"))
     total, mean = source.agg(F.count(F.lit(1)), F.avg(F.size(words(F.col("text").cast("string"))))).first()
     idf = F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    heaviest = Window.partitionBy("doc").orderBy(F.desc(F.col("n") * F.col("idf")), "term")
+    # what BM25 would give a document of mean length for the term
+    worth = F.col("idf") * F.col("n") / (F.col("n") + K1)
+    heaviest = Window.partitionBy("doc").orderBy(F.desc(worth), "term")
     terms = materialize(
         asked.join(known, "term").withColumn("idf", idf).withColumn("r", F.row_number().over(heaviest))
         .where(F.col("r") <= most_terms).select(F.col("doc").alias("query"), "term", "idf"), "search-terms")

@@ -37,11 +37,11 @@ def test_results_equal_brute_force(spark, tables, odd_rows):
         by_query.setdefault(r.query_id, []).append(r)
     assert set(by_query) == {q for q in texts if q % 100 == 0 and any(df[w] > 1 for w in texts[q])}
     for q, found in by_query.items():
-        weights = sorted((n * idf[w] for w, n in Counter(texts[q]).items() if df[w] > 1), reverse=True)
+        weights = sorted((n / (n + 1.2) * idf[w] for w, n in Counter(texts[q]).items() if df[w] > 1), reverse=True)
         cut = weights[min(len(weights), 12) - 1]
         if len(weights) > 12 and math.isclose(weights[12], cut):
             continue  # which of the equally heavy terms count is open
-        terms = [w for w, n in Counter(texts[q]).items() if df[w] > 1 and n * idf[w] >= cut - 1e-9]
+        terms = [w for w, n in Counter(texts[q]).items() if df[w] > 1 and n / (n + 1.2) * idf[w] >= cut - 1e-9]
         scores = {}
         for d, t in texts.items():
             c = Counter(t)
