@@ -30,7 +30,7 @@ from oficina.llm.shingles import shingle_set, signature, similar
 from oficina.session import materialize
 from oficina.sources.tables import read_table
 
-TREES = 10
+TREES = 12
 SMALL = 40
 DEPTH = 5
 TOKENS = 128
@@ -44,29 +44,27 @@ SLACK = 0.10
 
 
 def _items(docs: DataFrame, width: int) -> DataFrame:
-    """``id``, ``n`` (size of the set), ``digest`` of the set and ``tokens``, 128 of 4 bytes."""
+    """``id``, ``n`` (size of the set), ``digest`` of the set, ``roots``, a minwise token of 4 bytes
+    for each tree, and ``sketch``, the lowest byte of all 128 tokens. A byte is enough to tell sets
+    apart below the root and to estimate their similarity, and moves a quarter of the data."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(x, width) for x in batch["text"]]
+            tokens = [signature(s, TOKENS) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "id": batch["id"], "n": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "tokens": [signature(s, TOKENS).tobytes() if len(s) else None for s in sets]})
+                "roots": [None if t is None else t[:TREES].tobytes() for t in tokens],
+                "sketch": [None if t is None else t.astype(np.uint8).tobytes() for t in tokens]})
 
-    return materialize(docs.mapInPandas(measure, "id long, n long, digest binary, tokens binary"),
-                       "shingle-sets")
-
-
-def _token(position) -> F.Column:
-    return F.substring("tokens", position * 4 + 1, F.lit(4))
+    return materialize(docs.mapInPandas(
+        measure, "id long, n long, digest binary, roots binary, sketch binary"), "shingle-sets")
 
 
 def _meeting_places(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Small and large final nodes as rows (``node``, ``id``)."""
-    root = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.lit(c).alias("at"))
-                               for t in range(TREES) for c in {t * 12, t * 12 + 6 * (t % 5 == 0)}]))
-    paths = items.select("id", "tokens", root.alias("r")).select(
-        "id", F.xxhash64("r.tree", "r.at", _token(F.col("r.at"))).alias("node"))
+    paths = items.select("id", F.explode(F.array(*[
+        F.xxhash64(F.lit(t), F.substring("roots", t * 4 + 1, 4)) for t in range(TREES)])).alias("node"))
     small, large = [], None
     for depth in range(DEPTH):
         # written first, so that the join can split a large node among tasks
@@ -80,21 +78,17 @@ def _meeting_places(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         # the node's hash picks the next token, and a second one for every fifth node
         picks = F.filter(F.array(F.lit(0), F.lit(1)),
                          lambda k: (k == 0) | (F.pmod("node", F.lit(5)) == 0))
-        paths = (large.join(items, "id")
-                 .select("id", "tokens", "node", F.explode(picks).alias("k"))
+        paths = (large.join(items.select("id", "sketch"), "id")
+                 .select("id", "sketch", "node", F.explode(picks).alias("k"))
                  .withColumn("at", F.pmod(F.xxhash64("node", "k"), F.lit(TOKENS)).cast("int"))
-                 .select("id", F.xxhash64("node", "at", _token(F.col("at"))).alias("node")))
+                 .select("id", F.xxhash64("node", "at", F.substring(
+                     "sketch", F.col("at") + 1, F.lit(1))).alias("node")))
     together = small[0]
     for more in small[1:]:
         together = together.union(more)
     return together, large
 
 
-def _sketch() -> F.Column:
-    """The lowest byte of every token, enough to estimate similarity."""
-    return F.unhex(F.regexp_replace(F.hex("tokens"), "(..)......", "$1"))
-
-
 @F.pandas_udf(DoubleType())
 def _alike(x: pd.Series, y: pd.Series) -> pd.Series:
     """Share of equal tokens of two sketches."""
@@ -199,10 +193,10 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     every = _items(source, width)
     known = every.where("n > 0 AND id IS NOT NULL")
     items = materialize(known.groupBy("digest").agg(
-        F.min(F.struct("id", "tokens")).alias("i")).select("digest", "i.*"), "distinct-sets")
+        F.min(F.struct("id", "roots", "sketch")).alias("i")).select("digest", "i.*"), "distinct-sets")
     least = percent / 100 - SLACK
     small, large = _meeting_places(items)
-    sketches = items.select("id", _sketch().alias("sketch"))
+    sketches = items.select("id", "sketch")
     small = materialize(small.join(sketches, "id"), "small-nodes")
 
     best = (_best_partners(_members(small, "id", "sketch"), least)
