@@ -42,6 +42,11 @@ def _enriched_with(spark: SparkSession, d: str, inputs: models.Inputs) -> DataFr
                                 tables.read_technicians(spark, d), inputs)
 
 
+def _equipment_downtime(spark: SparkSession, d: str) -> DataFrame:
+    return models.equipment_downtime(_latest_orders(spark, d, models.DOWNTIME_INPUTS),
+                                     models.latest_equipment(tables.read_equipment(spark, d)))
+
+
 def _materialized_enriched(spark: SparkSession, d: str,
                            inputs: models.Inputs = models.MART_INPUTS) -> DataFrame:
     """Enriched orders with the columns of all three marts, written once to the checkpoint
@@ -76,8 +81,7 @@ def int_equipamentos_parada(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fct_equipamentos_parada(spark: SparkSession, d: str) -> DataFrame:
-    return models.fct_equipamentos_parada(
-        _enriched_with(spark, d, models.EQUIPMENT_MART_INPUTS))
+    return models.most_downtime_first(_equipment_downtime(spark, d))
 
 
 def fct_facilities_custos(spark: SparkSession, d: str) -> DataFrame:
@@ -85,8 +89,9 @@ def fct_facilities_custos(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fct_tecnicos_performance(spark: SparkSession, d: str) -> DataFrame:
-    return models.fct_tecnicos_performance(
-        _enriched_with(spark, d, models.TECHNICIAN_MART_INPUTS))
+    return models.technician_performance(
+        _latest_orders(spark, d, models.TECHNICIAN_MART_INPUTS),
+        models.latest_technicians(tables.read_technicians(spark, d)))
 
 
 # --- KPIs ------------------------------------------------------------------------------------
@@ -130,7 +135,7 @@ def kpi_corrective_orders_per_equipment(spark: SparkSession, d: str) -> DataFram
 
 
 def kpi_critical_equipment_top_mttr(spark: SparkSession, d: str) -> DataFrame:
-    return kpis.critical_equipment_top_mttr(_enriched_with(spark, d, kpis.TOP_MTTR_INPUTS),
+    return kpis.critical_equipment_top_mttr(_equipment_downtime(spark, d),
                                             k=10)
 
 
@@ -274,8 +279,7 @@ def sector_month_downtime(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_downtime_equipment_per_sector(spark: SparkSession, d: str) -> DataFrame:
-    return reports.top_downtime_equipment_per_sector(
-        _enriched_with(spark, d, reports.TOP_PER_SECTOR_INPUTS), k=5)
+    return reports.top_downtime_equipment_per_sector(_equipment_downtime(spark, d), k=5)
 
 
 def approx_downtime_quantiles_by_sector(spark: SparkSession, d: str) -> DataFrame:

@@ -109,17 +109,14 @@ def corrective_orders_per_equipment(orders_latest: DataFrame, start: DateLike =
                  F.count_if(_is("tipo_manutencao", CORRECTIVE)).alias("total_os_corretivas")))
 
 
-def critical_equipment_top_mttr(enriched: DataFrame, k: int = 10,
+def critical_equipment_top_mttr(equipment_mart: DataFrame, k: int = 10,
                                 criticality: str = "A") -> DataFrame:
     """The ``k`` equipment of the given criticality with the highest MTTR, ranked from 1.
 
     ``orderBy(...).limit(k)`` is a distributed top-k (each task keeps its best ``k``), so only
     ``k`` rows per task reach the final merge.
     """
-    mart = (enriched.filter(_is("criticidade", criticality))
-            .groupBy("equipamento_id", "tag_ativo", "nome_equipamento", "setor")
-            .agg(F.avg(F.when(_is("status", FINISHED), F.col("horas_parada"))).alias("mttr")))
-    top = (mart.filter(F.col("mttr").isNotNull())
+    top = (equipment_mart.filter(_is("criticidade", criticality) & F.col("mttr").isNotNull())
            .orderBy(F.col("mttr").desc(), F.col("equipamento_id").asc_nulls_last())
            .limit(k))
     ranking = Window.orderBy(F.col("mttr").desc(), F.col("equipamento_id").asc_nulls_last())
@@ -134,10 +131,11 @@ def mtbf_per_equipment(orders_latest: DataFrame, start: DateLike = None,
     The mean of the gaps between consecutive opening dates telescopes to
     ``(last - first) / (n - 1)``, so one aggregation per equipment gives it, without ordering
     the orders of a heavily maintained machine in one task. Equipment with fewer than two
-    dated corrective orders has no MTBF.
+    dated corrective orders has no MTBF, and neither have orders that name no equipment.
     """
     failures = in_period(orders_latest, start, end).filter(
-        _is("tipo_manutencao", CORRECTIVE) & F.col("data_abertura").isNotNull())
+        _is("tipo_manutencao", CORRECTIVE) & F.col("data_abertura").isNotNull()
+        & F.col("equipamento_id").isNotNull())
     return (failures.groupBy("equipamento_id")
             .agg(F.count(F.lit(1)).alias("failures"),
                  F.min("data_abertura").alias("first_failure"),
@@ -266,5 +264,5 @@ SELECT equipamento_id, count(*) AS failures, min(data_abertura) AS first_failure
        CAST(date_diff('day', min(data_abertura), max(data_abertura)) AS DOUBLE) / (count(*) - 1)
          AS mtbf_days
 FROM os
-WHERE tipo_manutencao = 'Corretiva' AND data_abertura IS NOT NULL
+WHERE tipo_manutencao = 'Corretiva' AND data_abertura IS NOT NULL AND equipamento_id IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2"""

@@ -136,6 +136,23 @@ def int_equipamentos_parada(orders_latest: DataFrame) -> DataFrame:
     return orders_latest.groupBy("equipamento_id").agg(*downtime_measures())
 
 
+def equipment_downtime(orders_latest: DataFrame, equipment_latest: DataFrame) -> DataFrame:
+    """The rows of ``fct_equipamentos_parada``, in any order, from orders without attributes.
+
+    Orders are aggregated before the join: one row per equipment meets the dimension, so a machine
+    with a large share of all orders never fills one join task.
+    """
+    attributes = ["tag_ativo", "nome_equipamento", "setor", "criticidade"]
+    measured = int_equipamentos_parada(orders_latest)
+    return _attach(measured, equipment_latest, "equipamento_id", attributes).select(
+        "equipamento_id", *attributes, *measured.columns[1:])
+
+
+def most_downtime_first(mart: DataFrame) -> DataFrame:
+    return mart.orderBy(F.col("horas_parada_total").desc_nulls_last(),
+                        F.col("equipamento_id").asc_nulls_last())
+
+
 def fct_equipamentos_parada(enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Equipment downtime mart, highest total downtime first.
 
@@ -145,10 +162,7 @@ def fct_equipamentos_parada(enriched: DataFrame, ordered: bool = True) -> DataFr
     df = (enriched.groupBy("equipamento_id", "tag_ativo", "nome_equipamento", "setor",
                            "criticidade")
           .agg(*downtime_measures()))
-    if ordered:
-        df = df.orderBy(F.col("horas_parada_total").desc_nulls_last(),
-                        F.col("equipamento_id").asc_nulls_last())
-    return df
+    return most_downtime_first(df) if ordered else df
 
 
 def order_total() -> "F.Column":
@@ -174,14 +188,28 @@ def fct_facilities_custos(enriched: DataFrame) -> DataFrame:
             .agg(*cost_measures()))
 
 
+def technician_measures() -> list:
+    return [
+        F.count_if(_is("status", FINISHED)).alias("total_os_concluidas"),
+        F.sum("custo_mao_obra").alias("custo_mao_obra_total"),
+        F.avg("custo_mao_obra").alias("custo_mao_obra_medio"),
+        F.avg("horas_parada").alias("tempo_medio_atendimento"),
+    ]
+
+
+def technician_performance(orders_latest: DataFrame, technicians_latest: DataFrame) -> DataFrame:
+    """The rows of ``fct_tecnicos_performance``, with orders aggregated before the join."""
+    attributes = ["nome_completo", "especialidade", "nivel_experiencia"]
+    measured = orders_latest.groupBy("tecnico_id").agg(*technician_measures())
+    return _attach(measured, technicians_latest, "tecnico_id", attributes).select(
+        "tecnico_id", *attributes, *measured.columns[1:])
+
+
 def fct_tecnicos_performance(enriched: DataFrame) -> DataFrame:
     """Finished orders, labour cost and mean downtime per technician."""
     return (enriched
             .groupBy("tecnico_id", "nome_completo", "especialidade", "nivel_experiencia")
-            .agg(F.count_if(_is("status", FINISHED)).alias("total_os_concluidas"),
-                 F.sum("custo_mao_obra").alias("custo_mao_obra_total"),
-                 F.avg("custo_mao_obra").alias("custo_mao_obra_medio"),
-                 F.avg("horas_parada").alias("tempo_medio_atendimento")))
+            .agg(*technician_measures()))
 
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------------------

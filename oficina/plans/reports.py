@@ -223,15 +223,13 @@ def sector_month_downtime(enriched: DataFrame) -> DataFrame:
                  F.count_if(_is("tipo_manutencao", CORRECTIVE)).alias("total_os_corretivas")))
 
 
-def top_downtime_equipment_per_sector(enriched: DataFrame, k: int = 5) -> DataFrame:
+def top_downtime_equipment_per_sector(equipment_mart: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` equipment with most downtime per sector (``rank`` 1 = most).
 
-    Per-equipment totals come first (partial aggregation), then ``row_number() <= k`` per
+    The totals per equipment are those of the mart; of them ``row_number() <= k`` stay per
     sector, which Spark limits to ``k`` rows per sector on the map side before shuffling.
     """
-    per_eq = (enriched.groupBy("equipamento_id", "tag_ativo", "nome_equipamento", "setor")
-              .agg(F.sum("horas_parada").alias("horas_parada_total"))
-              .filter(F.col("horas_parada_total").isNotNull()))
+    per_eq = equipment_mart.filter(F.col("horas_parada_total").isNotNull())
     w = Window.partitionBy("setor").orderBy(F.col("horas_parada_total").desc(),
                                             F.col("equipamento_id").asc_nulls_last())
     return (per_eq.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -85,7 +85,7 @@ def test_period_applies_after_deduplication(spark):
 
 
 def test_top_mttr_of_critical_equipment(spark):
-    out = kpis.critical_equipment_top_mttr(_enriched(spark), k=10).collect()
+    out = kpis.critical_equipment_top_mttr(models.fct_equipamentos_parada(_enriched(spark)), k=10).collect()
     assert [(r["rank"], r["equipamento_id"], r["mttr"]) for r in out] == [(1, 1, 6.0)]
 
 
