@@ -106,6 +106,19 @@ class CostMart:
     orders: LatestTable
     equipment_latest: DataFrame
 
+    @property
+    def _log(self) -> str:
+        return f"{self.path.rstrip('/')}_batches"
+
+    def _note(self, started: int) -> None:
+        """Log that a batch started (1) or that the mart holds all that the orders hold (-1)."""
+        self.spark.createDataFrame([(started,)], "started int").write.mode("append").parquet(self._log)
+
+    def _behind(self) -> int:
+        """How many batches started without reaching the mart."""
+        return self.spark.read.schema("started int").parquet(self._log).agg(
+            F.coalesce(F.sum("started"), F.lit(0))).first()[0]
+
     def rebuild(self) -> None:
         state = combine([contributions(self.orders.read(), self.equipment_latest, 1)])
         state.write.mode("overwrite").parquet(self.path)
@@ -117,7 +130,18 @@ class CostMart:
         return mart_from_state(self.state()).select(*MART_COLUMNS)
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge a batch of order versions and move their contributions in the mart."""
+        """Merge a batch of order versions and move their contributions in the mart.
+
+        The orders are written before the mart. If an earlier batch stopped in between, its
+        contributions can no longer be told from the orders, so the mart is rebuilt once.
+        """
+        self._note(1)
+        behind = self._behind()
+        if behind > 1:
+            self.orders.merge(batch, changes=False)
+            self.rebuild()
+            self._note(-behind)
+            return
         previous, now = self.orders.merge(batch)
         # The state is small (one row per group); the new version is materialized before it
         # replaces the old one it was computed from.
@@ -126,3 +150,4 @@ class CostMart:
                                    contributions(previous, self.equipment_latest, -1)]),
                           "cost-mart-state")
         new.write.mode("overwrite").parquet(self.path)
+        self._note(-1)

@@ -46,3 +46,24 @@ def test_cost_mart_corrections_equal_a_rebuild(spark, workdir):
     gone = mart.read().filter((F.col("setor") == "Produção")
                               & (F.col("tipo_manutencao") == "Preventiva"))
     assert gone.count() == 0
+
+
+def test_cost_mart_catches_up_after_a_stop_between_orders_and_mart(spark, workdir, monkeypatch):
+    f = frames(spark)
+    eq = dedup_equipment(f["equipamentos"])
+    mart = CostMart(spark, f"{workdir}/mart", latest_orders_table(spark, f"{workdir}/l", 4), eq)
+    mart.orders.merge(spark.createDataFrame(ORDENS[:2], schemas.ORDENS_SERVICO))
+    mart.rebuild()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    batch = spark.createDataFrame(ORDENS[2:], schemas.ORDENS_SERVICO)
+    with monkeypatch.context() as patched:
+        patched.setattr("oficina.plans.incremental.combine", stop)
+        with pytest.raises(RuntimeError):
+            mart.apply(batch)
+    mart.apply(batch)
+    full = models.fct_facilities_custos(models.enrich_orders(
+        dedup_work_orders(f["ordens_servico"]), eq, equipment_attributes=["setor"]))
+    assert _sorted(mart.read()) == _sorted(full)
+    assert mart._behind() == 0
