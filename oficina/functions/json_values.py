@@ -58,6 +58,18 @@ def present(variant: Column, key: str) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def misfit(variant: Column, key: str, data_type: T.DataType) -> Column:
+    """True when the JSON value of ``key`` has a shape that ``from_json`` reads too kindly: an object
+    or array as text, or text with thousands separators as a whole number."""
+    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
+    path = f"$['{escaped}']"
+    if isinstance(data_type, T.StringType):
+        return F.schema_of_variant(F.variant_get(variant, path, "variant")).rlike("^(OBJECT|ARRAY)")
+    if isinstance(data_type, INTEGER_TYPES):
+        return F.contains(F.try_variant_get(variant, path, "string"), F.lit(","))
+    return F.lit(False)
+
+
 def typed_value(raw: Column, data_type: T.DataType,
                 date_patterns: Sequence[str] = ()) -> tuple[Column, Column]:
     """(typed value, parsed) from the ``from_json`` field ``raw``; ``parsed`` is false when the
@@ -70,4 +82,6 @@ def typed_value(raw: Column, data_type: T.DataType,
         return parse_date(raw, date_patterns), F.lit(True)
     if isinstance(data_type, T.TimestampType):
         return F.try_to_timestamp(raw), F.lit(True)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return raw, raw.isNotNull() & (F.abs(raw) < F.lit(float("inf")))
     return raw, raw.isNotNull()

@@ -5,8 +5,9 @@ One load visits every attempted landing object once:
 1. parse and validate every record once, keep the typed records in the checkpoint folder, and
    derive one verdict per file from them (:func:`oficina.sources.landing.file_status`);
 2. append the typed records of the good files of all four tables to staging in one write;
-3. record the archive destination of every good file in the archive ledger;
-4. append one audit row per attempt to ``ingestion_logs``;
+3. append one audit row per attempt to ``ingestion_logs``;
+4. record the archive destination of every good file in the archive ledger, last, so that a load
+   stopped before attempts the file again and no archived file lacks its audit row;
 5. report failure to the caller if any file failed, after the audit is written.
 
 A bad file adds no rows and does not stop the others. Every step is a DataFrame write, and steps
@@ -144,9 +145,9 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
     # The per-file status is small (one row per file); keeping it avoids validating twice.
     status = materialize(status, "file-status")
     append_good_records(warehouse, status, records, date_patterns, tables)
-    warehouse.append(archive_rows(status, run_ts), "audit", "archive_ledger")
     audit = audit_rows(status, run_ts, domain, source_prefix)
     warehouse.append(audit, "audit", "ingestion_logs")
+    warehouse.append(archive_rows(status, run_ts), "audit", "archive_ledger")
     failed = status.filter(F.col("status") == "ERROR").count()
     written = (warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
                .filter(F.col("run_ts") == F.lit(utc(run_ts)).cast("timestamp")))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oficina import schemas
-from oficina.functions.json_values import parse_typed, present, typed_value
+from oficina.functions.json_values import misfit, parse_typed, present, typed_value
 from oficina.functions.paths import has_loadable_extension, table_of_path
 
 NON_BLANK = r"\S"
@@ -102,7 +102,7 @@ def parse_records(manifest: DataFrame,
     ``error`` is NULL for a good record. A document that is not exactly one JSON array yields a
     single row with an error; ``[]`` yields no row at all.
 
-    Records are spread over ``partitions`` tasks (default: the cluster's parallelism) by a hash
+    Records are spread over tasks (``partitions``, or as many as their size asks for) by a hash
     of (path, position) before they are validated, so the records of one large file are checked
     by many tasks; only the record text moves.
 
@@ -120,8 +120,14 @@ def parse_records(manifest: DataFrame,
                                               {"allowSingleQuotes": "false"})).alias("elements"),
         F.when(admitted & is_doc,
                F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-        .alias("one_value"))
-    parsed_doc = F.col("one_value") & F.col("elements").isNotNull()
+        .alias("one_value"),
+        # as an array of text, an element that is text itself would lose its quotes and could then
+        # pass for an object
+        F.when(admitted & is_doc, F.exists(
+            F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"),
+            lambda e: F.schema_of_variant(e) == "STRING")).alias("has_text"))
+    parsed_doc = (F.col("one_value") & F.col("elements").isNotNull()
+                  & ~F.coalesce("has_text", F.lit(False)))
     no_item = F.array(F.lit(None).cast("string"))
     # A file that is not admitted keeps one row with its flags and no item, so the verdicts of
     # all files come from this one pass over the content.
@@ -135,8 +141,8 @@ def parse_records(manifest: DataFrame,
           .withColumn("is_record", admitted & F.col("pos").isNotNull()))
     blank_line = (admitted & (F.col("layout") == "ndjson")
                   & ~F.coalesce(F.col("item").rlike(NON_BLANK), F.lit(False)))
-    n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
-    df = df.filter(~blank_line).repartition(n, "path", "pos")
+    spread = ([partitions] if partitions else []) + ["path", "pos"]
+    df = df.filter(~blank_line).repartition(*spread)
     item = F.col("item")
     df = (df.withColumn("v", F.try_parse_json(item))
           .withColumn("typed", parse_typed(item, table_schemas)))
@@ -155,7 +161,8 @@ def parse_records(manifest: DataFrame,
         checks = []
         for f in schema.fields:
             _, parsed = typed_value(F.col("typed")[f.name], f.dataType, date_patterns)
-            checks.append(F.when(present(v, f.name) & ~parsed,
+            fits = parsed & ~F.coalesce(misfit(v, f.name, f.dataType), F.lit(False))
+            checks.append(F.when(present(v, f.name) & ~fits,
                                  F.lit(f"value of {f.name} does not fit "
                                        f"{f.dataType.simpleString()}")))
         for name in (required or {}).get(table, ()):

@@ -7,7 +7,7 @@ A spec describes each table as a list of columns with a ``dtype`` and optional `
         {"name": "id", "dtype": "int_seq", "primary_key": True},
         {"name": "telefone", "dtype": "phone"}]}}}
 
-Generator types map onto Spark types; anything unknown is text. A column is nullable when its
+``columns`` may also be a mapping from each column's name to its definition. Generator types map onto Spark types; anything unknown is text. A column is nullable when its
 ``nullable`` entry is truthy (it may hold a probability such as 0.05), unless it is a key.
 """
 
@@ -39,7 +39,9 @@ def spark_type(dtype: str | None) -> T.DataType:
     return DTYPES.get((dtype or "").strip().lower(), T.StringType())
 
 
-def table_schema(columns: list[Mapping]) -> T.StructType:
+def table_schema(columns: Mapping[str, Mapping] | list[Mapping]) -> T.StructType:
+    if isinstance(columns, Mapping):
+        columns = [{**(body or {}), "name": name} for name, body in columns.items()]
     fields = []
     for col in columns:
         is_key = bool(col.get("primary_key")) or bool(col.get("foreign_key"))

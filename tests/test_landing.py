@@ -50,6 +50,11 @@ CASES = {
     OS + "s.json": ("{'id': 20}", "ERROR", None),
     OS + "t.json": ('{"id": 21, "data_abertura": "2025-01-05T10:30:00Z"}', "SUCCESS", 1),
     OS + "u.json": ('{"id": 7.5}', "ERROR", None),
+    OS + "array-of-text.json": ('["{\\"id\\": 1}"]', "ERROR", None),
+    OS + "separators.json": ('{"id": "1,234"}', "ERROR", None),
+    OS + "nested.json": ('{"id": 1, "status": {"a": 1}}', "ERROR", None),
+    OS + "nested-array.json": ('{"id": 1, "status": ["a"]}', "ERROR", None),
+    OS + "infinite.json": ('{"id": 1, "custo_pecas": 1e400}', "ERROR", None),
     TC + "v.json": ('{"id": 1, "telefone": "0012345", "nome_completo": " Ana "}', "SUCCESS", 1),
     "raw/manutencao/equipamentos/": ("", None, None),
     "raw/outro/ordens_servico/w.json": (order(22), None, None),
@@ -153,6 +158,17 @@ def test_schemas_from_a_generator_spec():
         ("extra", T.StringType(), False)]
 
 
+def test_spec_columns_as_a_mapping():
+    from pyspark.sql import types as T
+
+    from oficina.spec import schemas_from_spec
+
+    spec = {"tables": {"tecnicos": {"columns": {"id": {"dtype": "int_seq", "primary_key": True},
+                                                "telefone": {"dtype": "phone", "nullable": True}}}}}
+    assert [(f.name, f.dataType, f.nullable) for f in schemas_from_spec(spec)["tecnicos"]] == [
+        ("id", T.LongType(), False), ("telefone", T.StringType(), True)]
+
+
 def test_landing_folder_keeps_zero_byte_files(spark, workdir):
     import os
 
