@@ -89,16 +89,18 @@ def first_trigger_at_or_after(files: DataFrame, triggers: DataFrame) -> DataFram
     t = triggers.select(F.lit(None).cast("string").alias("path"),
                         F.col("scheduled_at").alias("__t"), F.lit(1).alias("__kind"))
     both = f.unionByName(t).withColumn("__hour", _hour(F.col("__t")))
-    following = (Window.partitionBy("__hour").orderBy("__t", "__kind")
-                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    same_hour = (both.withColumn("__next", F.first(F.when(F.col("__kind") == 1, F.col("__t")),
+    # Latest first, so that the next trigger is the last one seen so far: such a frame grows row by
+    # row, while one that runs to the end of its partition is computed anew for every row.
+    following = (Window.partitionBy("__hour").orderBy(F.desc("__t"), F.desc("__kind"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same_hour = (both.withColumn("__next", F.last(F.when(F.col("__kind") == 1, F.col("__t")),
                                                    ignorenulls=True).over(following))
                  .filter(F.col("__kind") == 0).select("path", "__hour", "__next"))
     # One row per hour that has files or triggers: small, bounded by the time span covered.
     hours = (both.groupBy("__hour")
              .agg(F.min(F.when(F.col("__kind") == 1, F.col("__t"))).alias("__hour_first")))
-    later = Window.orderBy("__hour").rowsBetween(1, Window.unboundedFollowing)
-    hours = hours.select("__hour", F.first("__hour_first", ignorenulls=True).over(later)
+    later = Window.orderBy(F.desc("__hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("__hour", F.last("__hour_first", ignorenulls=True).over(later)
                          .alias("__later_first"))
     found = same_hour.join(hours, "__hour", "left").select(
         "path", F.coalesce("__next", "__later_first").alias("first_trigger"))

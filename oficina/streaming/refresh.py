@@ -41,9 +41,10 @@ def refresh_on_arrival_stream(arrivals: DataFrame, objects: DataFrame, warehouse
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         # The windows touched by one micro-batch: a few rows, one per 30-second window.
-        due = sorted(r["scheduled_at"] for r in batch.select("scheduled_at").collect())
-        for scheduled_at in due:
-            run_ts = scheduled_at.replace(tzinfo=dt.timezone.utc)
+        # Collected as numbers: timestamps would arrive in the time zone of this machine.
+        due = sorted(r["at"] for r in batch.select(F.unix_micros("scheduled_at").alias("at")).collect())
+        for at in due:
+            run_ts = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=at)
             if _already_run(warehouse, run_ts):
                 continue
             if wait_until_due:
