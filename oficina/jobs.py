@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oficina import schemas
 from oficina.operators import dedup, quality
-from oficina.plans import audit, build, ingest, kpis, models, reports
+from oficina.plans import audit, build, ingest, kpis, models, reliability, reports
 from oficina.session import fresh_work_dir, materialize
 from oficina.sources import landing, tables
 from oficina.warehouse import Warehouse
@@ -291,6 +291,21 @@ def approx_distinct_orders_by_month(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_distinct_orders_by_month(tables.read_orders(spark, d))
 
 
+def availability_by_sector_month(spark: SparkSession, d: str) -> DataFrame:
+    return reliability.availability_by_sector_month(
+        _latest_orders(spark, d, reliability.STOP_INPUTS),
+        models.latest_equipment(tables.read_equipment(spark, d)))
+
+
+def backlog_by_month_end(spark: SparkSession, d: str) -> DataFrame:
+    return reliability.backlog_by_month_end(_enriched_with(spark, d, reliability.BACKLOG_INPUTS))
+
+
+def repeat_failures_by_technician(spark: SparkSession, d: str) -> DataFrame:
+    return reliability.repeat_failures_by_technician(
+        _latest_orders(spark, d, reliability.REPEAT_INPUTS))
+
+
 def ingestion_health_report(spark: SparkSession, d: str) -> DataFrame:
     return audit.ingestion_health(tables.read_ingestion_logs(spark, d))
 
