@@ -5,8 +5,9 @@ own documents and answers the queries whose terms it has with block-max WAND: li
 cut into blocks that know their best score, and blocks that cannot lift a document into the top k
 are skipped. As all shards score with the same statistics, the best of their answers are exact.
 
-Only postings of terms that some query has leave a task. A bitmap of fixed size, sent to all tasks,
-sorts out most others; a join settles the rest.
+Only postings of terms that some query has leave a task, packed into one list for each term and
+batch of documents. A bitmap of fixed size, sent to all tasks, sorts out most other terms; the few
+that pass it by chance are never asked for.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,28 +46,58 @@ def _wanted(terms: DataFrame):
     return spark.sparkContext.broadcast(bits.tobytes())
 
 
+def _count_terms(batch: pd.DataFrame, bits: np.ndarray | None) -> pd.DataFrame:
+    """Postings (``term``, ``doc``, ``n`` times, ``length`` of the document) of the marked terms."""
+    terms, counts, sizes, lengths = [], [], [], []
+    for data in batch["text"]:
+        found = word_hashes(data or b"").view(np.int64)
+        length = len(found)
+        if bits is not None:
+            found = found[bits[found % MARKS] == 1]
+        term, n = np.unique(found, return_counts=True)
+        terms.append(term)
+        counts.append(n)
+        sizes.append(len(term))
+        lengths.append(length)
+    return pd.DataFrame({"term": np.concatenate(terms), "doc": np.repeat(batch["doc"].to_numpy(), sizes),
+                         "n": np.concatenate(counts), "length": np.repeat(lengths, sizes)})
+
+
+def _bits(wanted) -> np.ndarray | None:
+    return np.unpackbits(np.frombuffer(wanted.value, np.uint8)) if wanted else None
+
+
 def _terms(docs: DataFrame, wanted=None) -> DataFrame:
-    """Postings (``term``, ``doc``, ``n`` times, ``length`` of the document) of wanted terms."""
+    """The postings of wanted terms, one a row."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(np.frombuffer(wanted.value, np.uint8)) if wanted else None
+        bits = _bits(wanted)
         for batch in batches:
-            terms, counts, sizes, lengths = [], [], [], []
-            for data in batch["text"]:
-                found = word_hashes(data or b"").view(np.int64)
-                length = len(found)
-                if bits is not None:
-                    found = found[bits[found % MARKS] == 1]
-                term, n = np.unique(found, return_counts=True)
-                terms.append(term)
-                counts.append(n)
-                sizes.append(len(term))
-                lengths.append(length)
-            yield pd.DataFrame({"term": np.concatenate(terms), "doc": np.repeat(batch["doc"], sizes),
-                                "n": np.concatenate(counts), "length": np.repeat(lengths, sizes)})
+            yield _count_terms(batch, bits)
 
     return docs.mapInPandas(read, "term long, doc long, n long, length long")
 
 
+def _index(docs: DataFrame, wanted, shards: int, mean: float) -> DataFrame:
+    """Postings lists of wanted terms: a row for each term of a batch of documents.
+
+    ``docs`` and ``weights`` hold the ids and BM25 weights (without the rarity of the term) as packed
+    numbers. A batch goes to one shard whole, so that its lists stay long however many shards there are.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, first = _bits(wanted), TaskContext.get().partitionId()
+        for i, batch in enumerate(batches):
+            found = _count_terms(batch, bits).sort_values("term", kind="stable")
+            n = found["n"].to_numpy()
+            weight = n * (K1 + 1) / (n + K1 * (1 - B + B * found["length"].to_numpy() / mean))
+            term, starts = np.unique(found["term"].to_numpy(), return_index=True)
+            ids, spans = found["doc"].to_numpy(np.int64), list(zip(starts, [*starts[1:], len(found)]))
+            yield pd.DataFrame({"shard": (first + i) % shards, "term": term,
+                                "docs": [ids[a:b].tobytes() for a, b in spans],
+                                "weights": [weight[a:b].tobytes() for a, b in spans]})
+
+    return docs.mapInPandas(read, "shard long, term long, docs binary, weights binary")
+
+
 def best_of_shard(lists: list[tuple[list[int], list[float], list[float]]], k: int) -> list[tuple]:
     """The ``k`` best (score, doc) of postings lists: documents in order, scores, best by block."""
     at = [0] * len(lists)
@@ -128,18 +160,16 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 1
         .where(F.col("r") <= most_terms).select(F.col("doc").alias("query"), "term", "idf"), "search-terms")
 
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weight = F.col("n") * (K1 + 1) / (F.col("n") + K1 * (1 - B + B * F.col("length") / F.lit(mean or 1.0)))
-    postings = materialize(
-        _terms(source, _wanted(terms)).join(terms.select("term").distinct(), "term", "left_semi")
-        .select(F.pmod(F.xxhash64("doc"), F.lit(shards)).alias("shard"), "term", "doc", weight.alias("w")),
-        "postings")
+    postings = materialize(_index(source, _wanted(terms), shards, mean or 1.0), "postings")
     asking = materialize(postings.select("shard", "term").distinct().join(terms, "term"), "shard-queries")
 
     def answer(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         lists = {}
-        for term, rows in index.sort_values(["term", "doc"]).groupby("term"):
-            w = rows["w"].to_numpy()
-            lists[term] = (rows["doc"].tolist(), w, np.maximum.reduceat(w, np.arange(0, len(w), BLOCK)))
+        for term, rows in index[index["term"].isin(asked["term"])].groupby("term"):
+            ids, w = np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["weights"]))
+            order = np.argsort(ids, kind="stable")
+            ids, w = ids[order], w[order]
+            lists[term] = (ids.tolist(), w, np.maximum.reduceat(w, np.arange(0, len(w), BLOCK)))
         out = []
         for query, rows in asked.groupby("query"):
             found = best_of_shard([(lists[t][0], (lists[t][1] * idf).tolist(), (lists[t][2] * idf).tolist())
@@ -149,6 +179,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 1
 
     found = postings.groupBy("shard").cogroup(asking.groupBy("shard")).applyInPandas(
         answer, "query_id long, doc_id long, score double")
+    # rows with one id may lie in several shards; the best of them counts
+    found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

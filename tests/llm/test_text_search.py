@@ -56,3 +56,11 @@ def test_results_equal_brute_force(spark, tables, odd_rows):
 
 def test_empty_table(spark, tables):
     assert ts.similar_documents(spark, tables([])).count() == 0
+
+
+def test_an_id_in_several_shards_is_found_once(spark):
+    rows = [(i % 5, f"red fox {i % 5}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    got = ts.search(docs, docs.where("doc_id = 0").limit(1), k=10).collect()
+    assert sorted(r.doc_id for r in got) == [0, 1, 2, 3, 4]
+    assert [r.doc_id for r in sorted(got, key=lambda r: r.rank)][0] == 0
