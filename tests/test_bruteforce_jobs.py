@@ -109,9 +109,9 @@ def test_archive_destination_round_trips(spark, data_dir):
 
 def _latest_python(rows):
     """Latest version per id: latest open date, then close date, NULL lowest, then the other
-    columns in schema order, descending with NULL lowest."""
+    columns in schema order and the long description last, descending with NULL lowest."""
     def rank(row):
-        order = (row[5], row[6]) + row[1:5] + row[7:]
+        order = (row[5], row[6]) + row[1:5] + row[7:10] + row[11:] + row[10:11]
         return tuple((v is not None, v if v is not None else 0) for v in order)
     best = {}
     for row in rows:
