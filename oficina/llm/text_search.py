@@ -1,25 +1,22 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
+"""Exact top-k search by BM25 with all words of the query.
 
-Document frequencies and the mean length are counted over all documents. Every shard indexes its
-own documents and answers the queries whose terms it has with block-max WAND: lists of postings are
-cut into blocks that know their best score, and blocks that cannot lift a document into the top k
-are skipped. As all shards score with the same statistics, the best of their answers are exact.
+Document frequencies and the mean length are counted over all documents. Queries are sent to the
+tasks in portions of bounded size. Every task inverts its own documents, a batch at a time, and keeps
+the best ones for each query. As all tasks score with the same statistics, the best of their answers
+are exact, and no index is moved or written.
 
-Only postings of terms that some query has leave a task, packed into one list for each term and
-batch of documents. A bitmap of fixed size, sent to all tasks, sorts out most other terms; the few
-that pass it by chance are never asked for.
+A query adds up its postings lists from the one that can add most to the one that can add least. Once
+the lists that are left cannot lift a new document into the top k, only documents that are still in
+reach are looked up in them. These are the long lists of common words.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +26,11 @@ from oficina.session import materialize
 from oficina.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-BLOCK = 64
+#: Scores of a word are multiples of 1 / UNIT, so that their sums are exact in any order and equal
+#: documents get equal scores.
+UNIT = 1 << 32
+#: Pairs of a query and a word that are sent to the tasks at once: about 50 MB.
+PAIRS = 1 << 21
 #: Bits that mark wanted terms: 2 MB however many terms there are.
 MARKS = 1 << 24
 
@@ -63,130 +64,148 @@ def _count_terms(batch: pd.DataFrame, bits: np.ndarray | None) -> pd.DataFrame:
                          "n": np.concatenate(counts), "length": np.repeat(lengths, sizes)})
 
 
-def _bits(wanted) -> np.ndarray | None:
-    return np.unpackbits(np.frombuffer(wanted.value, np.uint8)) if wanted else None
-
-
-def _terms(docs: DataFrame, wanted=None) -> DataFrame:
-    """The postings of wanted terms, one a row."""
+def _terms(docs: DataFrame) -> DataFrame:
+    """The different terms of each document, one a row."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = _bits(wanted)
         for batch in batches:
-            yield _count_terms(batch, bits)
+            yield _count_terms(batch, None)[["doc", "term"]]
 
-    return docs.mapInPandas(read, "term long, doc long, n long, length long")
+    return docs.mapInPandas(read, "doc long, term long")
 
 
-def _index(docs: DataFrame, wanted, shards: int, mean: float) -> DataFrame:
-    """Postings lists of wanted terms: a row for each term of a batch of documents.
-
-    ``docs`` and ``weights`` hold the ids and BM25 weights (without the rarity of the term) as packed
-    numbers. A batch goes to one shard whole, so that its lists stay long however many shards there are.
-    """
+def _document_counts(docs: DataFrame, wanted) -> DataFrame:
+    """``df``, the documents that have a term, for all wanted terms."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, first = _bits(wanted), TaskContext.get().partitionId()
-        for i, batch in enumerate(batches):
-            found = _count_terms(batch, bits).sort_values("term", kind="stable")
-            n = found["n"].to_numpy()
-            weight = n * (K1 + 1) / (n + K1 * (1 - B + B * found["length"].to_numpy() / mean))
-            term, starts = np.unique(found["term"].to_numpy(), return_index=True)
-            ids, spans = found["doc"].to_numpy(np.int64), list(zip(starts, [*starts[1:], len(found)]))
-            yield pd.DataFrame({"shard": (first + i) % shards, "term": term,
-                                "docs": [ids[a:b].tobytes() for a, b in spans],
-                                "weights": [weight[a:b].tobytes() for a, b in spans]})
-
-    return docs.mapInPandas(read, "shard long, term long, docs binary, weights binary")
-
-
-def best_of_shard(lists: list[tuple[list[int], list[float], list[float]]], k: int) -> list[tuple]:
-    """The ``k`` best (score, doc) of postings lists: documents in order, scores, best by block."""
-    at = [0] * len(lists)
-    most = [max(blocks) for _, _, blocks in lists]
-    best: list[tuple[float, int]] = []  # the worst on top; of equal scores, the largest id
-    floor = 0.0
-    while True:
-        live = sorted((lists[t][0][at[t]], t) for t in range(len(lists)) if at[t] < len(lists[t][0]))
-        bound, pivot = 0.0, None
-        for k_live, (doc, t) in enumerate(live):
-            bound += most[t]
-            if bound > floor - 1e-9:
-                pivot = doc
-                break
-        if pivot is None:
-            return sorted(((s, -d) for s, d in best), key=lambda x: (-x[0], x[1]))
-        ahead = [t for doc, t in live if doc <= pivot]
-        spots = {t: bisect_left(lists[t][0], pivot, at[t]) for t in ahead}
-        here = {t: p for t, p in spots.items() if p < len(lists[t][0])}
-        if sum(lists[t][2][p // BLOCK] for t, p in here.items()) > floor - 1e-9:
-            score = math.fsum(lists[t][1][p] for t, p in here.items() if lists[t][0][p] == pivot)
-            if len(best) < k:
-                heapq.heappush(best, (score, -pivot))
-            elif (score, -pivot) > best[0]:
-                heapq.heapreplace(best, (score, -pivot))
-            floor = best[0][0] if len(best) == k else 0.0
-            target = pivot + 1
-        else:
-            # nothing up to the end of the nearest block, or the next list's document, can enter
-            ends = [lists[t][0][min((p // BLOCK + 1) * BLOCK, len(lists[t][0])) - 1] for t, p in here.items()]
-            others = [doc for doc, _ in live if doc > pivot]
-            target = max(pivot + 1, min([*(e + 1 for e in ends), *others]))
-        for t in ahead:
-            at[t] = bisect_left(lists[t][0], target, spots[t])
-
-
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 12,
-           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        bits = np.unpackbits(np.frombuffer(wanted.value, np.uint8))
+        for batch in batches:
+            term, n = np.unique(_count_terms(batch, bits)["term"].to_numpy(), return_counts=True)
+            yield pd.DataFrame({"term": term, "n": n})
+
+    return docs.mapInPandas(read, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
+
+
+def _postings(batch: pd.DataFrame, terms: np.ndarray, idf: np.ndarray, mean: float) -> dict[int, tuple]:
+    """Postings lists (rows of the batch, scores, best score) by the term's place in ``terms``."""
+    if not len(terms):
+        return {}
+    found = _count_terms(batch.assign(doc=np.arange(len(batch))), None)
+    place = np.minimum(np.searchsorted(terms, found["term"].to_numpy()), len(terms) - 1)
+    known = terms[place] == found["term"].to_numpy()
+    found, place = found[known], place[known]
+    order = np.argsort(place, kind="stable")
+    place, row = place[order], found["doc"].to_numpy()[order]
+    n, length = found["n"].to_numpy()[order], found["length"].to_numpy()[order]
+    score = np.rint(UNIT * idf[place] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean))) / UNIT
+    if not len(place):
+        return {}
+    starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+    best, ends = np.maximum.reduceat(score, starts).tolist(), [*starts[1:].tolist(), len(place)]
+    return {t: (row[a:b], score[a:b], most)
+            for t, a, b, most in zip(place[starts].tolist(), starts.tolist(), ends, best)}
+
+
+def best_of_shard(lists: list[tuple[np.ndarray, np.ndarray, float]], k: int, ids: np.ndarray,
+                  floor: float = 0.0) -> list[tuple[float, int]]:
+    """The ``k`` best (score, id) of postings lists: rows in order, their scores, the best score.
+
+    ``ids`` has the id of every row, in order; of rows with one id the best counts. Documents that
+    score less than ``floor`` may be left out.
+    """
+    lists = sorted(lists, key=lambda x: -x[2])
+    # the most that the lists from each one on can add
+    left = np.cumsum([0.0, *(x[2] for x in reversed(lists))])[::-1]
+    starts = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+
+    def added(some: list[tuple]) -> np.ndarray:
+        return np.bincount(np.concatenate([x[0] for x in some]), np.concatenate([x[1] for x in some]),
+                           len(ids)) if some else np.zeros(len(ids))
+
+    def reached(sums: np.ndarray) -> float:
+        """What the k-th best document has at least."""
+        each = sums if len(starts) == len(ids) else np.maximum.reduceat(sums, starts)
+        return max(floor, float(np.partition(each, -k)[-k])) if len(each) >= k else floor
+
+    half = len(lists) // 2
+    sums = added(lists[:half])
+    floor = reached(sums)
+    cut = max(half, int((left[:-1] > floor / 2).sum()))
+    sums += added(lists[half:cut])
+    floor = reached(sums)
+    rows = np.flatnonzero((sums > 0) & (sums + left[cut] >= floor))
+    sums = sums[rows]
+    for docs, scores, _ in lists[cut:]:
+        at = np.minimum(np.searchsorted(docs, rows), len(docs) - 1)
+        sums += np.where(docs[at] == rows, scores[at], 0.0)
+    rows, sums = rows[sums >= floor], sums[sums >= floor]
+    order = np.lexsort((rows, -sums))
+    names = ids[rows[order]]
+    first = np.sort(np.unique(names, return_index=True)[1])[:k]
+    return list(zip(sums[order][first].tolist(), names[first].tolist()))
+
+
+def _answers(docs: DataFrame, asked: DataFrame, k: int, mean: float) -> DataFrame:
+    """The best documents of each task for the queries ``asked`` (``query``, ``term``, ``idf``)."""
+    table = asked.toArrow()
+    query, term, idf = (table[c].to_numpy() for c in ("query", "term", "idf"))
+    terms, first, place = np.unique(term, return_index=True, return_inverse=True)
+    order = np.lexsort((place, query))
+    names, starts = np.unique(query[order], return_index=True)
+    sent = docs.sparkSession.sparkContext.broadcast((terms, idf[first], names, starts, place[order]))
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms, idf, names, starts, place = sent.value
+        wanted = [p.tolist() for p in np.split(place, starts[1:])]
+        best: list[list[tuple[float, int]]] = [[] for _ in wanted]
+        for batch in batches:
+            batch = batch.sort_values("doc", kind="stable")
+            ids, index = batch["doc"].to_numpy(), _postings(batch, terms, idf, mean)
+            for q, places in enumerate(wanted):
+                lists = [index[t] for t in places if t in index]
+                if lists:
+                    floor = best[q][-1][0] if len(best[q]) == k else 0.0
+                    scores: dict[int, float] = {}
+                    for score, doc in best[q] + best_of_shard(lists, k, ids, floor):
+                        scores[doc] = max(score, scores.get(doc, 0.0))
+                    best[q] = sorted(((s, d) for d, s in scores.items()), key=lambda x: (-x[0], x[1]))[:k]
+        yield pd.DataFrame([(q, d, s) for q, found in zip(names.tolist(), best) for s, d in found],
+                           columns=["query_id", "doc_id", "score"])
+
+    return docs.mapInPandas(answer, "query_id long, doc_id long, score double")
+
+
+def search(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str = "doc_id",
+           text: str = "text") -> DataFrame:
     """The ``k`` best documents for each query text, as ``query_id``, ``rank``, ``doc_id``, ``score``.
 
-    ``queries`` has the same columns as ``docs``. A query stands for its ``most_terms`` terms with the
-    highest weight (by rarity, and by count up to saturation) that at least two documents have. Equal
-    scores rank by id. A query without such terms gets no rows; documents without an id are left out.
+    ``queries`` has the same columns as ``docs``. Every different word of a query counts once. Equal
+    scores rank by id. A query that shares no word with any document gets no rows; documents without
+    an id are left out.
     """
     def named(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(f"`{doc_id}`").alias("doc"), F.col(f"`{text}`").cast("binary").alias("text")
                            ).where("doc IS NOT NULL")
 
     source = named(docs)
-    asked = materialize(_terms(named(queries)), "query-terms")
-    known = (_terms(source, _wanted(asked)).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-             .where("df > 1"))
+    asked = materialize(_terms(named(queries)).distinct(), "query-terms")
     total, mean = source.agg(F.count(F.lit(1)), F.avg(F.size(words(F.col("text").cast("string"))))).first()
     idf = F.log(1 + (F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    # what BM25 would give a document of mean length for the term
-    worth = F.col("idf") * F.col("n") / (F.col("n") + K1)
-    heaviest = Window.partitionBy("doc").orderBy(F.desc(worth), "term")
-    terms = materialize(
-        asked.join(known, "term").withColumn("idf", idf).withColumn("r", F.row_number().over(heaviest))
-        .where(F.col("r") <= most_terms).select(F.col("doc").alias("query"), "term", "idf"), "search-terms")
-
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    postings = materialize(_index(source, _wanted(terms), shards, mean or 1.0), "postings")
-    asking = materialize(postings.select("shard", "term").distinct().join(terms, "term"), "shard-queries")
-
-    def answer(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        lists = {}
-        for term, rows in index[index["term"].isin(asked["term"])].groupby("term"):
-            ids, w = np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["weights"]))
-            order = np.argsort(ids, kind="stable")
-            ids, w = ids[order], w[order]
-            lists[term] = (ids.tolist(), w, np.maximum.reduceat(w, np.arange(0, len(w), BLOCK)))
-        out = []
-        for query, rows in asked.groupby("query"):
-            found = best_of_shard([(lists[t][0], (lists[t][1] * idf).tolist(), (lists[t][2] * idf).tolist())
-                                   for t, idf in zip(rows["term"], rows["idf"])], k)
-            out += [(query, doc, score) for score, doc in found]
-        return pd.DataFrame(out, columns=["query_id", "doc_id", "score"])
-
-    found = postings.groupBy("shard").cogroup(asking.groupBy("shard")).applyInPandas(
-        answer, "query_id long, doc_id long, score double")
-    # rows with one id may lie in several shards; the best of them counts
-    found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+    terms = materialize(asked.join(_document_counts(source, _wanted(asked)), "term").select(
+        F.col("doc").alias("query"), "term", idf.alias("idf")), "search-terms")
+
+    portions = -(-terms.count() // PAIRS) or 1
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "query_id", "rank", "doc_id", "score")
+    answers = []
+    for portion in range(portions):
+        some = terms.where(F.pmod(F.xxhash64("query"), F.lit(portions)) == portion)
+        # rows with one id may lie in several tasks; the best of them counts
+        found = _answers(source, some, k, mean or 1.0).groupBy("query_id", "doc_id").agg(
+            F.max("score").alias("score"))
+        answers.append(materialize(found.withColumn("rank", rank).where(F.col("rank") <= k).select(
+            "query_id", "rank", "doc_id", "score"), "answers"))
+    return reduce(DataFrame.union, answers)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every hundredth document, the ten that a search for its weightiest terms finds."""
+    """For every hundredth document, the ten that a search for its whole text finds."""
     docs = read_table(spark, tables_dir, "documents")
     return search(docs, docs.where("doc_id % 100 = 0"))

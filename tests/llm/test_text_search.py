@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from oficina.llm import text_search as ts
@@ -11,21 +12,25 @@ def test_pruned_search_equals_scoring_everything():
     rng = random.Random(12)
     for _ in range(60):
         lists, scores = [], Counter()
-        for _ in range(rng.randint(1, 5)):
+        for scale in rng.choices((1, 1, 8, 64), k=rng.randint(1, 12)):
             docs = sorted(rng.sample(range(2000), rng.choice((1, 30, 500))))
-            w = [rng.choice((0.5, 1.0, rng.random())) for _ in docs]
-            lists.append((docs, w, [max(w[i:i + ts.BLOCK]) for i in range(0, len(w), ts.BLOCK)]))
-        for d in {d for docs, _, _ in lists for d in docs}:
-            scores[d] = math.fsum(w[docs.index(d)] for docs, w, _ in lists if d in docs)
+            w = [rng.choice((0.5, 1.0, rng.randint(1, ts.UNIT) / ts.UNIT)) * scale for _ in docs]
+            lists.append((docs, w))
+        for d in {d for docs, _ in lists for d in docs}:
+            scores[d] = math.fsum(w[docs.index(d)] for docs, w in lists if d in docs)
         want = sorted(((s, d) for d, s in scores.items()), key=lambda x: (-x[0], x[1]))[:7]
-        assert ts.best_of_shard(lists, 7) == want
+        arrays = [(np.array(docs), np.array(w), max(w)) for docs, w in lists]
+        assert ts.best_of_shard(arrays, 7, np.arange(2000)) == want
+        assert ts.best_of_shard(arrays, 7, np.arange(2000), floor=want[-1][0])[:len(want)] == want
 
 
-def test_results_equal_brute_force(spark, tables, odd_rows):
+def test_results_equal_brute_force_with_all_words(spark, tables, odd_rows, monkeypatch):
+    monkeypatch.setattr(ts, "PAIRS", 40)  # several portions of queries
     rng = random.Random(13)
     vocabulary = [f"w{int(rng.paretovariate(0.6)) % 500}" for _ in range(3000)]
-    rows = odd_rows + [(100 + i, " ".join(rng.choices(vocabulary, k=rng.randint(1, 60))), "en", "s", 1)
-                       for i in range(400)]
+    lengths = [rng.randint(1, 60) if i % 100 else 200 for i in range(400)]
+    rows = odd_rows + [(100 + i, " ".join(rng.choices(vocabulary, k=n)), "en", "s", 1)
+                       for i, n in enumerate(lengths)]
     rows += [(1000 + i, rows[6][1], "en", "s", 1) for i in range(15)]
     got = ts.similar_documents(spark, tables(rows)).collect()
     texts = {r[0]: (r[1] or "").split() for r in rows}
@@ -35,13 +40,10 @@ def test_results_equal_brute_force(spark, tables, odd_rows):
     by_query = {}
     for r in got:
         by_query.setdefault(r.query_id, []).append(r)
-    assert set(by_query) == {q for q in texts if q % 100 == 0 and any(df[w] > 1 for w in texts[q])}
+    assert set(by_query) == {q for q in texts if q % 100 == 0 and texts[q]}
+    assert max(len(set(texts[q])) for q in by_query) > 30
     for q, found in by_query.items():
-        weights = sorted((n / (n + 1.2) * idf[w] for w, n in Counter(texts[q]).items() if df[w] > 1), reverse=True)
-        cut = weights[min(len(weights), 12) - 1]
-        if len(weights) > 12 and math.isclose(weights[12], cut):
-            continue  # which of the equally heavy terms count is open
-        terms = [w for w, n in Counter(texts[q]).items() if df[w] > 1 and n / (n + 1.2) * idf[w] >= cut - 1e-9]
+        terms = set(texts[q])
         scores = {}
         for d, t in texts.items():
             c = Counter(t)
@@ -64,3 +66,17 @@ def test_an_id_in_several_shards_is_found_once(spark):
     got = ts.search(docs, docs.where("doc_id = 0").limit(1), k=10).collect()
     assert sorted(r.doc_id for r in got) == [0, 1, 2, 3, 4]
     assert [r.doc_id for r in sorted(got, key=lambda r: r.rank)][0] == 0
+
+
+def test_a_word_of_one_document_finds_it(spark):
+    rows = [(i, "red fox") for i in range(20)] + [(20, "red lynx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "lynx fox")], "doc_id long, text string")
+    assert ts.search(docs, asked, k=3).orderBy("rank").first().doc_id == 20
+
+
+def test_many_rows_with_one_id_leave_room_for_others(spark):
+    rows = [(1, "red fox")] * 30 + [(2, "red hen in a barn"), (3, "a red barn door")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = ts.search(docs, docs.where("doc_id = 1").limit(1), k=3).collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 3]
