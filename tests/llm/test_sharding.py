@@ -40,6 +40,17 @@ def test_equal_texts_stay_together_and_the_largest_shard_is_minimal(spark, table
     assert max(loads.values()) == smallest_capacity(ordered, 4)
 
 
+def test_a_large_group_leaves_the_other_shards_even(spark, tables):
+    rows = [(i, "x" * 99, None, None, 1) for i in range(200)]
+    rows += [(1000 + i, f"{i:099}", None, None, 1) for i in range(400)]
+    loads = {}
+    for r in sharding.document_shards(spark, tables(rows)).collect():
+        loads[r.shard] = loads.get(r.shard, 0) + r.size
+    *others, hot = sorted(loads.values())
+    assert len(others) == 7 and hot == 20_000
+    assert max(others) < 2 * min(others)
+
+
 def test_empty_table_and_one_text(spark, tables):
     assert sharding.document_shards(spark, tables([])).count() == 0
     got = sharding.document_shards(spark, tables([(i, "x", None, None, 1) for i in range(9)])).collect()
