@@ -18,14 +18,8 @@ from oficina.sources.tables import read_table
 #: Names of licenses, and the label each stands for.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
            "mit license": "mit"}
-#: Notices and license texts.
-NOTICES = {
-    "gnu [[lesser]] general public license [[as published by the free software foundation]] "
-    "[[either]] version 3": "gpl-3.0",
-    "gnu general public license [[as published by the free software foundation]] [[either]] "
-    "version 2": "gpl-2.0",
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "[[creative commons]] cc by nc [[sa]] {{1}} 0": "cc-by-nc",
+#: First sentences of license texts. Alone they do not say which terms follow.
+OPENINGS = {
     "permission is hereby granted free of charge to any person obtaining a copy of {{12}} to deal in":
         "mit",
     "redistribution and use in source and binary forms with or without modification are permitted "
@@ -33,6 +27,59 @@ NOTICES = {
     "permission to use copy modify and or distribute {{6}} for any purpose with or without fee is "
     "hereby granted": "isc",
 }
+_BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted "
+    "provided that the following conditions are met {{1}} redistributions of source code must retain "
+    "the above copyright notice this list of conditions and the following disclaimer {{1}} "
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions "
+    "and the following disclaimer in the documentation and or other materials provided with the "
+    "distribution ")
+_BSD_ADVERTISING = (
+    "{{1}} all advertising materials mentioning features or use of this software must display the "
+    "following [[acknowledgement]] [[acknowledgment]] this product includes software developed by {{20}} ")
+_BSD_NAMES = (
+    "{{1}} neither the [[name]] [[names]] of {{20}} nor the names of {{8}} contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission ")
+_BSD_END = (
+    "this software is provided by {{20}} as is and any express or implied warranties including but not "
+    "limited to the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed in no event shall {{20}} be liable for any direct indirect incidental special exemplary "
+    "or consequential damages including but not limited to procurement of substitute goods or services "
+    "loss of use data or profits or business interruption however caused and on any theory of liability "
+    "whether in contract strict liability or tort including negligence or otherwise arising in any way "
+    "out of the use of this software even if advised of the possibility of such damage")
+#: Notices and whole license texts.
+NOTICES = {
+    "gnu general public license [[as published by the free software foundation]] [[either]] "
+    "version 3": "gpl-3.0",
+    "gnu lesser general public license [[as published by the free software foundation]] [[either]] "
+    "version 3": "lgpl-3.0",
+    "gnu general public license [[as published by the free software foundation]] [[either]] "
+    "version 2": "gpl-2.0",
+    "licensed under the apache license version 2 0": "apache-2.0",
+    "[[creative commons]] cc by nc [[sa]] {{1}} 0": "cc-by-nc",
+    "permission is hereby granted free of charge to any person obtaining a copy of {{12}} to deal in "
+    "the {{2}} without restriction including without limitation the rights to use copy modify merge "
+    "publish distribute sublicense and or sell copies of the {{2}} and to permit persons to whom the "
+    "{{2}} is furnished to do so subject to the following conditions the above copyright notice and this "
+    "permission notice [[including the next paragraph]] shall be included in all copies or substantial "
+    "portions of the {{2}} the {{2}} is provided as is without warranty of any kind express or implied "
+    "including but not limited to the warranties of merchantability fitness for a particular purpose and "
+    "[[noninfringement]] [[non infringement]] in no event shall {{20}} be liable for any claim damages or "
+    "other liability whether in an action of contract tort or otherwise arising from out of or in "
+    "connection with the {{2}} or the use or other dealings in the": "mit",
+    _BSD_START + _BSD_END: "bsd-2-clause",
+    _BSD_START + _BSD_NAMES + _BSD_END: "bsd-3-clause",
+    _BSD_START + _BSD_ADVERTISING + _BSD_NAMES + _BSD_END: "bsd-4-clause",
+    "permission to use copy modify and or distribute {{6}} for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all "
+    "copies the software is provided as is and {{12}} [[disclaims]] [[disclaim]] all warranties with "
+    "regard to this software including all implied warranties of merchantability and fitness in no event "
+    "shall {{12}} be liable for any special direct indirect or consequential damages or any damages "
+    "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or "
+    "other tortious action arising out of or in connection with the use or performance of this software":
+        "isc",
+}
 _SEPARATED = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32
                    for c in range(256))
 
@@ -97,15 +144,18 @@ class Automaton:
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                  openings: dict[str, str] = OPENINGS, doc_id: str = "doc_id",
+                  text: str = "text") -> DataFrame:
     """The licenses each document names or carries: one row per document.
 
     ``n_base`` counts all places of ``phrases``; ``first_word`` and ``last_word`` are the first and
-    last of them, counted in words. ``labels`` also has those of ``notices``. ``score`` is 1 for a
-    notice, 0.5 for a mere name, 0 for neither. NULL counts as empty. Words are runs of letters and
-    digits, A-Z lower-cased; all characters beyond ASCII belong to words.
+    last of them, counted in words. ``labels`` also has those of ``notices`` and ``openings``. ``score``
+    is 1 for a notice or a whole license text, 0.75 for a text that only begins like one, 0.5 for a mere
+    name, 0 for none of them. NULL counts as empty. Words are runs of letters and digits, A-Z
+    lower-cased; all characters beyond ASCII belong to words.
     """
-    templates = [*phrases.items(), *notices.items()]
+    templates = [*phrases.items(), *notices.items(), *openings.items()]
+    scores = [0.5] * len(phrases) + [1.0] * len(notices) + [0.75] * len(openings)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = Automaton([t for t, _ in templates])
@@ -123,11 +173,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                             places += [at for h in hits if h < len(phrases)]
                             found |= hits
                 base = {templates[h][1] for h in found if h < len(phrases)}
-                full = any(h >= len(phrases) for h in found)
                 rows.append((len(words), len(places), min(places, default=None),
                              max(places, default=None), ",".join(sorted(base)),
                              ",".join(sorted({templates[h][1] for h in found})),
-                             1.0 if full else 0.5 if found else 0.0))
+                             max((scores[h] for h in found), default=0.0)))
             out = pd.DataFrame(rows, columns=["n_words", "n_base", "first_word", "last_word",
                                               "base_labels", "labels", "score"])
             yield out.astype({"first_word": "Int64", "last_word": "Int64"}).assign(
