@@ -70,21 +70,37 @@ def fill_exactly(budget: int, counts: dict[int, int]) -> dict[int, int]:
 
 def choose_counts(budget: int, counts: dict[int, int]) -> dict[int, int]:
     """Documents to take of each length for any ``budget`` up to the sum of all lengths."""
+    def add_long(taken: dict[int, int], left: int, spare: int) -> tuple[dict[int, int], int]:
+        """Long documents first, as long as ``spare`` words stay free."""
+        taken = dict(taken)
+        for length in sorted(taken, reverse=True):
+            more = min(counts[length] - taken[length], max(0, left - spare) // length)
+            taken[length] += more
+            left -= more * length
+        return taken, left
+
+    def fill_last(taken: dict[int, int], left: int) -> tuple[dict[int, int], int]:
+        """The last stretch filled exactly, and the words that are still missing."""
+        taken = dict(taken)
+        for length in sorted(taken):  # short documents back, for the program to choose from
+            back = min(taken[length], max(0, STRETCH - left) // length)
+            taken[length] -= back
+            left += back * length
+        for length, n in fill_exactly(min(left, STRETCH), {
+                x: counts[x] - taken[x] for x in taken if counts[x] > taken[x]}).items():
+            taken[length] += n
+            left -= n * length
+        return taken, left
+
     whole = sum(length * n for length, n in counts.items())
     taken = {length: n * budget // whole for length, n in counts.items()} if whole else {}
     left = budget - sum(length * n for length, n in taken.items())
-    for length in sorted(taken, reverse=True):
-        more = min(counts[length] - taken[length], max(0, left - STRETCH) // length)
-        taken[length] += more
-        left -= more * length
-    for length in sorted(taken):  # short documents back, for the program to choose from
-        back = min(taken[length], max(0, STRETCH - left) // length)
-        taken[length] -= back
-        left += back * length
-    for length, n in fill_exactly(min(left, STRETCH), {
-            x: counts[x] - taken[x] for x in taken if counts[x] > taken[x]}).items():
-        taken[length] += n
-    return taken
+    start = add_long(taken, left, STRETCH)
+    best, missing = fill_last(*start)
+    if missing:  # a document longer than the stretch may still fit into all that is left
+        other, still = fill_last(*add_long(*start, 0))
+        best = other if still < missing else best
+    return best
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,

@@ -18,6 +18,12 @@ def test_counts_reach_the_best_sum(counts, budget):
     assert sum(x * n for x, n in taken.items()) == max(s for s in sums if s <= budget)
 
 
+def test_a_very_long_document_is_taken_when_it_fits():
+    assert mixing.choose_counts(119_000, {100_000: 1, 100_001: 1}) == {100_000: 0, 100_001: 1}
+    assert mixing.choose_counts(119_000, {50: 300, 100_000: 1, 100_001: 1}) == {
+        50: 300, 100_000: 0, 100_001: 1}
+
+
 def test_budgets_share_what_bounds_leave():
     # 150 % of 100 words; the first source would get 93.75 and is capped at 20
     assert mixing.budgets([10, 45, 45], [5, 2, 1], 1.5) == pytest.approx([20, 260 / 3, 130 / 3])
