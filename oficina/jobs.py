@@ -9,6 +9,7 @@ what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from oficina.session import fresh_work_dir, materialize
 from oficina.sources import landing, tables
 from oficina.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
 DEFAULT_BUCKET = audit.DEFAULT_BUCKET
+SOURCE_PREFIX = f"{audit.URI_SCHEME}{DEFAULT_BUCKET}/"
 # Run time used by jobs that load landing files when no time is given.
 DEFAULT_RUN_TS = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -361,7 +364,10 @@ def ingest_landing_files(spark: SparkSession, d: str, run_ts: dt.datetime = DEFA
                          ) -> DataFrame:
     """Load all landing files into an empty warehouse; return this run's audit rows."""
     wh = Warehouse(spark, fresh_work_dir(spark, "ingest"))
-    result = ingest.ingest_landing_files(tables.read_landing_objects(spark, d), wh, run_ts)
+    result = ingest.ingest_landing_files(tables.read_landing_objects(spark, d), wh, run_ts,
+                                         source_prefix=SOURCE_PREFIX)
+    if not result.ok:
+        LOG.error("%d landing files failed to load", result.files_failed)
     return result.audit
 
 
@@ -385,7 +391,7 @@ def ingest_and_build(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_
     from oficina.plans.refresh import ingest_and_build as run
     wh = Warehouse(spark, fresh_work_dir(spark, "refresh"))
     wh.seed_staging(_staging(spark, d))
-    return run(tables.read_landing_objects(spark, d), wh, run_ts).steps
+    return run(tables.read_landing_objects(spark, d), wh, run_ts, source_prefix=SOURCE_PREFIX).steps
 
 
 # --- Arrivals and streams --------------------------------------------------------------------
@@ -431,7 +437,7 @@ def stream_ingest_landing_files(spark: SparkSession, d: str) -> DataFrame:
     from oficina.streaming.runner import read_table_stream
     wh = Warehouse(spark, fresh_work_dir(spark, "stream-ingest"))
     stream = read_table_stream(spark, d, "landing_files", schemas.LANDING_OBJECTS)
-    ingest_stream(stream, wh, f"{wh.root}/checkpoint")
+    ingest_stream(stream, wh, f"{wh.root}/checkpoint", source_prefix=SOURCE_PREFIX)
     return wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
 
 
@@ -480,4 +486,5 @@ def refresh_on_arrival(spark: SparkSession, d: str) -> DataFrame:
     wh = Warehouse(spark, fresh_work_dir(spark, "refresh-on-arrival"))
     wh.seed_staging(_staging(spark, d))
     triggers = arrivals.arrival_windows(tables.read_arrivals(spark, d))
-    return replay_refreshes(tables.read_landing_objects(spark, d), triggers, wh)
+    return replay_refreshes(tables.read_landing_objects(spark, d), triggers, wh,
+                            source_prefix=SOURCE_PREFIX)

@@ -84,7 +84,6 @@ def failed_sources(summary_rows: list) -> set[str]:
 
 def build_marts(warehouse: Warehouse, gate: bool = True) -> BuildResult:
     spark: SparkSession = warehouse.spark
-    warehouse.ensure_staging()
     staging = {name: warehouse.staging(name) for name in schemas.STAGING}
     source_report = run_checks(staging, SOURCE_CHECKS)
     # Nine summary rows: small and bounded by the number of declared checks.

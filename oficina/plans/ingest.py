@@ -4,16 +4,14 @@ One load visits every attempted landing object once:
 
 1. parse and validate every record once, keep the typed records in the checkpoint folder, and
    derive one verdict per file from them (:func:`oficina.sources.landing.file_status`);
-2. append the typed records of the good files of all four tables to staging in one write;
-3. append one audit row per attempt to ``ingestion_logs``;
-4. record the archive destination of every good file in the archive ledger, last, so that a load
-   stopped before attempts the file again and no archived file lacks its audit row;
-5. report failure to the caller if any file failed, after the audit is written.
-
-A bad file adds no rows and does not stop the others. Every step is a DataFrame write, and steps
-2 to 4 are idempotent per file with respect to the ledger: a load stopped at any point and run
-again appends the interrupted file's rows at most once more (which deduplication absorbs),
-never loses a file and never archives one twice.
+2. write the typed records of the good files of all four tables, one audit row per attempt and the
+   archive destination of every good file;
+3. publish the three together;
+4. report failure to the caller if any file failed.
+
+A bad file adds no rows and does not stop the others. A load that stops before it publishes leaves
+nothing behind, and one that stops later is complete: every record reaches staging exactly once,
+however often a load is stopped and run again.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ from oficina.operators.upsert import anti_join_null_safe, semi_join_null_safe
 from oficina.session import materialize
 from oficina.sources.landing import (FILE_FLAGS, file_status, landing_manifest,
                                      parse_records, typed_records, typed_union_records)
-from oficina.warehouse import Warehouse
+from oficina.warehouse import STAGED, Warehouse
 
 ARCHIVE_LEDGER = T.StructType([
     T.StructField("path", T.StringType()),
@@ -55,8 +53,8 @@ class LoadResult:
 
 
 def validated_files(objects: DataFrame, date_patterns: Sequence[str] = (),
-                    domain: str = schemas.DOMAIN, relax: bool = True,
-                    keep_records: bool = False) -> tuple[DataFrame, DataFrame]:
+                    domain: str = schemas.DOMAIN, relax: bool = True, keep_records: bool = False,
+                    tables: Sequence[str] = tuple(schemas.STAGING)) -> tuple[DataFrame, DataFrame]:
     """(file status per attempted object, parsed records of admitted files).
 
     With ``relax`` (the default) a NULL or absent REQUIRED column loads as NULL and is left to
@@ -66,8 +64,8 @@ def validated_files(objects: DataFrame, date_patterns: Sequence[str] = (),
     JSON text) to the checkpoint folder, and both the verdicts and the rows to append are read
     from there: the JSON is parsed and shuffled once instead of once per use.
     """
-    manifest = landing_manifest(objects, domain=domain, keep_content=True)
-    records = parse_records(manifest, schemas.STAGING, date_patterns,
+    manifest = landing_manifest(objects, domain=domain, tables=tables, keep_content=True)
+    records = parse_records(manifest, {t: schemas.STAGING[t] for t in tables}, date_patterns,
                             required=None if relax else schemas.REQUIRED)
     if keep_records:
         records = materialize(records.select("path", "table_name", "pos", "error", "typed",
@@ -75,18 +73,11 @@ def validated_files(objects: DataFrame, date_patterns: Sequence[str] = (),
     return file_status(records), records
 
 
-def staged_rows(objects: DataFrame, table: str, date_patterns: Sequence[str] = (),
-                status: DataFrame | None = None) -> DataFrame:
+def staged_rows(objects: DataFrame, table: str, date_patterns: Sequence[str] = ()) -> DataFrame:
     """Typed records of the SUCCESS files of one table, as the loader appends them."""
-    if status is None:
-        status, records = validated_files(objects, date_patterns, keep_records=True)
-    else:
-        records = parse_records(landing_manifest(objects, keep_content=True), schemas.STAGING,
-                                date_patterns)
-    good = status.filter((F.col("status") == "SUCCESS") & (F.col("table_name") == table)
-                         ).select("path")
-    rows = (records.filter((F.col("table_name") == table) & F.col("is_record"))
-            .join(good, "path", "left_semi"))
+    status, records = validated_files(objects, date_patterns, keep_records=True, tables=[table])
+    good = status.filter(F.col("status") == "SUCCESS").select("path")
+    rows = records.filter("is_record").join(good, "path", "left_semi")
     return typed_records(rows, schemas.STAGING[table], date_patterns)
 
 
@@ -136,36 +127,46 @@ def ingest_landing_files(objects: DataFrame, warehouse: Warehouse, run_ts: dt.da
                          source_prefix: str = "", tables: Sequence[str] | None = None,
                          relax: bool = True) -> LoadResult:
     """Load the pending landing objects into staging; see the module documentation."""
-    warehouse.ensure_staging()
-    warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
-    warehouse.ensure("audit", "archive_ledger", ARCHIVE_LEDGER)
     ledger = warehouse.read("audit", "archive_ledger", ARCHIVE_LEDGER)
     pending = pending_objects(objects, ledger)
     status, records = validated_files(pending, date_patterns, domain, relax, keep_records=True)
     # The per-file status is small (one row per file); keeping it avoids validating twice.
     status = materialize(status, "file-status")
-    append_good_records(warehouse, status, records, date_patterns, tables)
-    audit = audit_rows(status, run_ts, domain, source_prefix)
-    warehouse.append(audit, "audit", "ingestion_logs")
-    warehouse.append(archive_rows(status, run_ts), "audit", "archive_ledger")
+    warehouse.publish(appends={
+        STAGED: good_records(status, records, date_patterns, tables),
+        ("audit", "ingestion_logs"): audit_rows(status, run_ts, domain, source_prefix),
+        ("audit", "archive_ledger"): archive_rows(status, run_ts)})
     failed = status.filter(F.col("status") == "ERROR").count()
     written = (warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
                .filter(F.col("run_ts") == F.lit(utc(run_ts)).cast("timestamp")))
     return LoadResult(written, failed)
 
 
-def append_good_records(warehouse: Warehouse, status: DataFrame, records: DataFrame,
-                        date_patterns: Sequence[str] = (),
-                        tables: Sequence[str] | None = None) -> None:
-    """Append the typed records of the SUCCESS files in ``status`` to staging, in one write."""
+def good_records(status: DataFrame, records: DataFrame, date_patterns: Sequence[str] = (),
+                 tables: Sequence[str] | None = None) -> DataFrame:
+    """The typed records of the SUCCESS files in ``status``, as staging takes them."""
     good = status.filter(F.col("status") == "SUCCESS")
     if tables is not None:
         good = good.filter(F.col("table_name").isin(list(tables)))
     rows = records.filter(F.col("is_record")).join(good.select("path"), "path", "left_semi")
-    warehouse.append_staging(typed_union_records(rows, date_patterns))
+    return typed_union_records(rows, date_patterns)
 
 
 def merge_latest_work_orders(base: DataFrame, batch: DataFrame) -> DataFrame:
     """Latest version per work order over base and batch together (origin plays no part)."""
     cols = schemas.column_names(schemas.ORDENS_SERVICO)
     return dedup_work_orders(base.select(*cols).unionByName(batch.select(*cols)))
+
+
+def rows_by_key(warehouse: Warehouse) -> DataFrame:
+    """Per staging table and key (``chave``, as text): ``linhas_antes``, the rows that staging was
+    seeded with, and ``linhas_carregadas``, those that loads have appended since."""
+    counted = None
+    for table, schema in schemas.STAGING.items():
+        key = F.col(schema.fieldNames()[0]).cast("string").alias("chave")
+        for rows, loaded in ((warehouse.seeded(table), 0), (warehouse.loaded(table), 1)):
+            some = rows.select(F.lit(table).alias("table_name"), key, F.lit(loaded).alias("loaded"))
+            counted = some if counted is None else counted.unionByName(some)
+    return counted.groupBy("table_name", "chave").agg(
+        F.count_if(F.col("loaded") == 0).alias("linhas_antes"),
+        F.count_if(F.col("loaded") == 1).alias("linhas_carregadas"))

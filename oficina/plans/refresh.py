@@ -41,8 +41,8 @@ class RefreshResult:
 
 
 def ingest_and_build(objects: DataFrame, warehouse: Warehouse, run_ts: dt.datetime,
-                     raise_on_failure: bool = False) -> RefreshResult:
-    load = ingest.ingest_landing_files(objects, warehouse, run_ts)
+                     raise_on_failure: bool = False, source_prefix: str = "") -> RefreshResult:
+    load = ingest.ingest_landing_files(objects, warehouse, run_ts, source_prefix=source_prefix)
     rows = [("ingest", "ok" if load.ok else "failed", load.files_failed, None)]
     built = None
     if not load.ok:
@@ -108,7 +108,7 @@ def first_trigger_at_or_after(files: DataFrame, triggers: DataFrame) -> DataFram
 
 
 def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehouse,
-                     date_patterns=(), domain: str = "manutencao") -> DataFrame:
+                     date_patterns=(), domain: str = "manutencao", source_prefix: str = "") -> DataFrame:
     """Apply every trigger in ``triggers`` (``scheduled_at``) to the landing ``objects``.
 
     Appends staging rows and archive-ledger rows of the loaded files, builds the marts as of
@@ -117,9 +117,6 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     checkpoint_root(warehouse.spark)
     # The triggers (one row per 30-second window) are read five times below: computed once.
     triggers = materialize(triggers.select("scheduled_at"), "triggers")
-    warehouse.ensure_staging()
-    warehouse.ensure("audit", "ingestion_logs", schemas.INGESTION_LOGS)
-    warehouse.ensure("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
 
     status, records = ingest.validated_files(objects, date_patterns, domain, keep_records=True)
     timed = materialize(first_trigger_at_or_after(status, triggers).filter(
@@ -135,7 +132,7 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
     last_clean = clean.agg(F.max("scheduled_at").alias("t")).collect()[0]["t"]
 
     def append_rows(files: DataFrame) -> None:
-        ingest.append_good_records(warehouse, files, records, date_patterns)
+        warehouse.append_staging(ingest.good_records(files, records, date_patterns))
 
     if last_clean is not None:
         append_rows(ok.filter(F.col("first_trigger") <= F.lit(last_clean)))
@@ -162,7 +159,7 @@ def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehou
                 .withColumn("run_ts", F.col("scheduled_at")))
     successes = ok.withColumn("run_ts", F.col("first_trigger"))
     cols = [F.col("run_ts"), F.lit(domain).alias("domain"), "table_name",
-            F.col("path").alias("source_file"), "rows_ingested", "status", "error_message"]
+            F.concat(F.lit(source_prefix), "path").alias("source_file"), "rows_ingested", "status", "error_message"]
     audit_rows = successes.select(*cols).unionByName(attempts.select(*cols))
     warehouse.append(audit_rows, "audit", "ingestion_logs")
     return warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)

@@ -142,8 +142,19 @@ def parse_records(manifest: DataFrame,
     blank_line = (admitted & (F.col("layout") == "ndjson")
                   & ~F.coalesce(F.col("item").rlike(NON_BLANK), F.lit(False)))
     spread = ([partitions] if partitions else []) + ["path", "pos"]
-    df = df.filter(~blank_line).repartition(*spread)
-    item = F.col("item")
+    return check_records(df.filter(~blank_line).repartition(*spread), table_schemas, date_patterns,
+                         required)
+
+
+def check_records(items: DataFrame, table_schemas: Mapping[str, T.StructType] = schemas.STAGING,
+                  date_patterns: Sequence[str] = (),
+                  required: Mapping[str, Sequence[str]] | None = None,
+                  unit: str = "record") -> DataFrame:
+    """Judge and type the texts of records (``item``) found in files.
+
+    ``pos`` counts ``unit`` from the start of the file; messages name the place by it.
+    """
+    df, item = items, F.col("item")
     df = (df.withColumn("v", F.try_parse_json(item))
           .withColumn("typed", parse_typed(item, table_schemas)))
     v = F.col("v")
@@ -172,7 +183,7 @@ def parse_records(manifest: DataFrame,
     df = (df.withColumn("structure_ok", F.col("doc_ok") | (F.col("layout") == "ndjson"))
           .withColumn("structure_ok", F.col("structure_ok") & F.coalesce(one_object, F.lit(False)))
           .withColumn("undeclared", F.when(F.col("structure_ok"), undeclared_by_table)))
-    where = F.concat(F.lit("record "), (F.col("pos") + 1).cast("string"), F.lit(": "))
+    where = F.concat(F.lit(f"{unit} "), (F.col("pos") + 1).cast("string"), F.lit(": "))
     undeclared_error = F.when(F.size("undeclared") > 0,
                               F.concat(F.lit("undeclared column(s): "),
                                        F.array_join("undeclared", ", ")))

@@ -18,9 +18,10 @@ from oficina.warehouse import Warehouse
 
 
 def ingest_stream(objects: DataFrame, warehouse: Warehouse, checkpoint: str,
-                  date_patterns=()) -> None:
+                  date_patterns=(), source_prefix: str = "") -> None:
     def load(batch: DataFrame, _batch_id: int) -> None:
         run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        ingest.ingest_landing_files(batch, warehouse, run_ts, date_patterns)
+        ingest.ingest_landing_files(batch, warehouse, run_ts, date_patterns,
+                                    source_prefix=source_prefix)
 
     run_available(objects, checkpoint, "append", for_each_batch=load)

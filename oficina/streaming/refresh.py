@@ -25,9 +25,6 @@ from oficina.warehouse import Warehouse
 
 
 def _already_run(warehouse: Warehouse, run_ts: dt.datetime) -> bool:
-    path = warehouse.path("audit", "ingestion_logs")
-    if not warehouse.exists(path):
-        return False
     logs = warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     return logs.filter(F.col("run_ts") == F.lit(run_ts)).limit(1).count() > 0
 

@@ -1,27 +1,42 @@
 """Tables of the maintenance warehouse, stored as Parquet folders under one root.
 
-Layout: ``<root>/<layer>/<table>`` with layers ``audit`` (``ingestion_logs`` and the archive
-ledger), ``intermediate`` and ``marts`` (replaced on every build). The staging layer is one
-append-only dataset partitioned by table, ``<root>/staging/table_name=<table>``, whose files carry
-the union of the staging columns; a load appends the rows of all four tables in one write, and
-reading a table prunes both the other partitions and the other tables' columns.
+Layout: ``<root>/<layer>/<table>/part=<id>`` with layers ``staging`` (all staged records, partitioned
+by table), ``audit`` (``ingestion_logs`` and the archive ledger), ``intermediate`` and ``marts``.
+
+A part is written first and published last: one row per part in ``<root>/publications``, all rows of
+a publication in one file. Readers take a table from that list, so several tables change together,
+and a job that stops while it writes leaves every table as it was. What it wrote is never read. The
+parts of earlier publications stay, so a table can be read as of any of them. One job writes at a time.
 
 Column descriptions travel in the Parquet schema (field metadata ``comment``); when a catalog
-database is given, each written table is also registered there as an external table with its
+database is given, each replaced table is also registered there as an external table with its
 description, so ``DESCRIBE TABLE`` shows both.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oficina import schemas
+from oficina.sources.landing import staging_columns
 from oficina.sources.tables import conform
 
+PUBLICATIONS = T.StructType([
+    T.StructField("publication", T.LongType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("replaces", T.BooleanType()),
+])
+STAGED = ("staging", "records")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -39,28 +54,63 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def ensure(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Create the table if absent."""
-        path = self.path(layer, name)
-        if not self.exists(path):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    # --- Publications ---
 
-    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        if schema is not None:
-            return self.spark.read.schema(schema).parquet(self.path(layer, name))
-        return self.spark.read.parquet(self.path(layer, name))
+    def publications(self) -> list[T.Row]:
+        """Every published part, in order: a row per table and load or build."""
+        path = f"{self.root.rstrip('/')}/publications"
+        if not self.exists(path):
+            return []
+        return sorted(self.spark.read.schema(PUBLICATIONS).parquet(path).collect(),
+                      key=lambda r: r["publication"])
+
+    def publish(self, appends: Mapping[tuple[str, str], DataFrame] | None = None,
+                replaces: Mapping[tuple[str, str], DataFrame] | None = None) -> int:
+        """Write rows to several tables, named by layer and name, and show them all at once.
+
+        Returns the number of the publication.
+        """
+        part, rows = uuid.uuid4().hex, []
+        for changes, whole in ((appends or {}, False), (replaces or {}, True)):
+            for (layer, name), df in changes.items():
+                writer = df.write.partitionBy("table_name") if (layer, name) == STAGED else df.write
+                writer.parquet(f"{self.path(layer, name)}/part={part}")
+                rows.append((layer, name, part, whole))
+        return self._show(rows)
+
+    def _show(self, parts: list[tuple[str, str, str, bool]]) -> int:
+        number = max((r["publication"] for r in self.publications()), default=0) + 1
+        (self.spark.createDataFrame([(number, *p) for p in parts], PUBLICATIONS).coalesce(1)
+         .write.mode("append").parquet(f"{self.root.rstrip('/')}/publications"))
+        return number
+
+    def parts(self, layer: str, name: str, publication: int | None = None) -> list[str]:
+        """Folders that make up a table now, or as of an earlier publication."""
+        found: list[str] = []
+        for r in self.publications():
+            if (r["layer"], r["name"]) == (layer, name) and r["publication"] <= (publication or 1 << 62):
+                found = ([] if r["replaces"] else found) + [f"{self.path(layer, name)}/part={r['part']}"]
+        return found
+
+    def read(self, layer: str, name: str, schema: T.StructType | None = None,
+             publication: int | None = None) -> DataFrame:
+        """A table now or as of a publication. With a schema, one without parts is empty."""
+        folders = self.parts(layer, name, publication)
+        if schema is None:
+            return self.spark.read.parquet(*folders)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, name))
+        self.publish(appends={(layer, name): df})
+
+    # --- Models ---
 
     def replace(self, df: DataFrame, layer: str, name: str, description: str | None = None,
                 column_descriptions: dict[str, str] | None = None) -> None:
         """Write ``df`` in place of the table's previous version, with its descriptions."""
-        comments = column_descriptions or {}
-        for col in df.columns:
-            if col in comments:
-                df = df.withMetadata(col, {"comment": comments[col]})
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        self.publish(replaces={(layer, name): described(df, column_descriptions or {})})
         if self.database_prefix:
             self._register(layer, name, description)
 
@@ -69,31 +119,53 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         qualified = f"`{database}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(f"{database}.{name}", path=self.path(layer, name),
+        self.spark.catalog.createTable(f"{database}.{name}", path=self.parts(layer, name)[-1],
                                        source="parquet", description=description or "")
 
-    def staging_path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/staging/table_name={name}"
+    def model_description(self, name: str) -> tuple[str | None, dict[str, str]]:
+        return schemas.TABLE_DESCRIPTIONS.get(name), schemas.COLUMN_DESCRIPTIONS
+
+    # --- Staging ---
+
+    def staging(self, name: str, publication: int | None = None) -> DataFrame:
+        """The staged rows of one table, in its declared columns."""
+        return self._staged(self.parts(*STAGED, publication), name)
+
+    def seeded(self, name: str) -> DataFrame:
+        """The rows that a staging table was started with."""
+        return self._staged(self._parts_of_staging(replaces=True)[-1:], name)
+
+    def loaded(self, name: str) -> DataFrame:
+        """The rows that loads have appended to a staging table."""
+        return self._staged(self._parts_of_staging(replaces=False), name)
 
-    def ensure_staging(self) -> None:
-        for name, schema in schemas.STAGING.items():
-            path = self.staging_path(name)
-            if not self.exists(path):
-                self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    def _parts_of_staging(self, replaces: bool) -> list[str]:
+        return [f"{self.path(*STAGED)}/part={r['part']}" for r in self.publications()
+                if (r["layer"], r["name"]) == STAGED and r["replaces"] == replaces]
 
-    def staging(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.STAGING[name]).parquet(self.staging_path(name))
+    def _staged(self, folders: list[str], name: str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schemas.STAGING[name])
+        every = T.StructType([*staging_columns(), T.StructField("table_name", T.StringType())])
+        return (self.spark.read.schema(every).option("basePath", self.path(*STAGED)).parquet(*folders)
+                .where(F.col("table_name") == name).select(*schemas.column_names(schemas.STAGING[name])))
 
     def append_staging(self, rows: DataFrame) -> None:
         """Append rows of any staging tables: the union columns plus ``table_name``."""
-        rows.write.mode("append").partitionBy("table_name").parquet(
-            f"{self.root.rstrip('/')}/staging")
+        self.publish(appends={STAGED: rows})
 
     def seed_staging(self, tables: dict[str, DataFrame]) -> None:
         """Start the staging layer from existing staging data (for example a migrated copy)."""
+        part = uuid.uuid4().hex
         for name, df in tables.items():
-            conform(df, schemas.STAGING[name]).write.mode("overwrite").parquet(
-                self.staging_path(name))
+            conform(df, schemas.STAGING[name]).write.parquet(
+                f"{self.path(*STAGED)}/part={part}/table_name={name}")
+        self._show([(*STAGED, part, True)])
 
-    def model_description(self, name: str) -> tuple[str | None, dict[str, str]]:
-        return schemas.TABLE_DESCRIPTIONS.get(name), schemas.COLUMN_DESCRIPTIONS
+
+def described(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
+    """``df`` with the descriptions of those of its columns that have one."""
+    for col in df.columns:
+        if col in comments:
+            df = df.withMetadata(col, {"comment": comments[col]})
+    return df

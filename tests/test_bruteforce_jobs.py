@@ -56,7 +56,7 @@ def test_refresh_on_arrival_matches_trigger_by_trigger_replay(spark, data_dir, f
         for path, (status, rows, modified) in verdicts.items():
             if path in archived or modified > t:
                 continue
-            expected.append((path, _naive(t), status, rows))
+            expected.append((f"objstore://manut-landing-01/{path}", _naive(t), status, rows))
             if status == "SUCCESS":
                 archived.add(path)
     got = [(r["source_file"], _naive(r["run_ts"]), r["status"], r["rows_ingested"])

@@ -5,6 +5,7 @@ The file contents below are made up for the tests, including the deliberately br
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from oficina import schemas
@@ -209,3 +210,34 @@ def test_reupload_under_an_archived_name_loads_again(spark, workdir):
     assert [(r["source_file"], r["status"]) for r in second.audit.collect()] == [
         (OS + "same.json", "SUCCESS")]
     assert sorted(r["id"] for r in wh.staging("ordens_servico").collect()) == [40, 41]
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("written", [0, 1, 2, 3])
+def test_a_load_stopped_at_any_write_leaves_every_record_once(spark, workdir, monkeypatch, written):
+    wh, objs = Warehouse(spark, workdir), objects(spark)
+    wh.seed_staging({t: spark.createDataFrame([], s) for t, s in schemas.STAGING.items()}
+                    | {"ordens_servico": spark.createDataFrame([(1,), (1,), (None,)], "id long")})
+    publish = Warehouse.publish
+
+    def stopping(self, appends=None, replaces=None):
+        with monkeypatch.context() as m:
+            m.setattr(Warehouse, "_show", lambda *_: (_ for _ in ()).throw(Stopped))
+            publish(self, dict(list(appends.items())[:written]), replaces)
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "publish", stopping)
+        with pytest.raises(Stopped):
+            ingest.ingest_landing_files(objs, wh, RUN)
+    assert wh.loaded("ordens_servico").count() == 0
+    for _ in range(2):
+        ingest.ingest_landing_files(objs, wh, RUN)
+    got = {r["chave"]: (r["linhas_antes"], r["linhas_carregadas"]) for r in ingest.rows_by_key(wh)
+           .where("table_name = 'ordens_servico'").collect()}
+    loaded = [1, 2, 3, 4, 5, 6, 7, 8, 13, 14, 15, 7, 21]
+    assert got == {str(i): (2 * (i == 1), loaded.count(i)) for i in loaded} | {None: (1, 0)}
+    logs = wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS).where("status = 'SUCCESS'")
+    assert logs.count() == logs.select("source_file").distinct().count()
