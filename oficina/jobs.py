@@ -371,6 +371,15 @@ def ingest_landing_files(spark: SparkSession, d: str, run_ts: dt.datetime = DEFA
     return result.audit
 
 
+def ingest_declared_domains(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_RUN_TS
+                            ) -> DataFrame:
+    """Load the files of every domain that a spec declares; return what each column got."""
+    from oficina.plans.declared import ingest_declared_domains as run
+    wh = Warehouse(spark, fresh_work_dir(spark, "declared-domains"))
+    objects = tables.read_table(spark, d, "domain_files", schemas.LANDING_OBJECTS)
+    return run(objects, wh, run_ts, source_prefix=SOURCE_PREFIX)
+
+
 def upsert_work_orders_from_files(spark: SparkSession, d: str) -> DataFrame:
     """Merge the good files' work orders into the latest-version table; return the new table."""
     wh = Warehouse(spark, fresh_work_dir(spark, "upsert"))

@@ -68,23 +68,24 @@ def landing_manifest(objects: DataFrame, domain: str = schemas.DOMAIN,
     table = table_of_path(F.col("path"), domain, tables, raw_prefix)
     # The plain prefix test reaches the Parquet scan (row groups outside the prefix are
     # skipped); the table test is the exact rule.
-    df = (objects.filter(F.col("path").startswith(f"{raw_prefix}{domain}/"))
-          .withColumn("table_name", table)
-          .filter((F.col("table_name") != "") & ~F.col("path").endswith("/")))
+    df = admission(objects.filter(F.col("path").startswith(f"{raw_prefix}{domain}/"))
+                   .withColumn("table_name", table)
+                   .filter((F.col("table_name") != "") & ~F.col("path").endswith("/")))
+    return df if keep_content else df.drop("text", "valid_utf8")
+
+
+def admission(objects: DataFrame) -> DataFrame:
+    """Objects with a ``table_name`` as a load sees them: their flags, layout and ``text``."""
     utf8 = F.is_valid_utf8(F.col("content"))
     text = F.when(utf8, F.col("content").cast("string"))
-    df = df.select("path", "table_name", "size", "modified_at",
-                   has_loadable_extension(F.col("path")).alias("extension_ok"),
-                   utf8.alias("valid_utf8"), text.alias("__text"))
-    df = df.withColumn("non_blank", F.coalesce(F.col("__text").rlike(NON_BLANK), F.lit(False)))
-    admitted = F.col("extension_ok") & F.col("valid_utf8") & F.col("non_blank")
-    first = F.regexp_extract(F.col("__text"), FIRST_CHARACTER, 1)
-    df = (df.withColumn("admitted", admitted)
-          .withColumn("layout", F.when(admitted, F.when(first == "{", F.lit("ndjson"))
-                                       .otherwise(F.lit("document")))))
-    if keep_content:
-        return df.withColumnRenamed("__text", "text").drop("non_blank")
-    return df.drop("__text", "valid_utf8", "non_blank")
+    df = objects.select("path", "table_name", "size", "modified_at",
+                        has_loadable_extension(F.col("path")).alias("extension_ok"),
+                        utf8.alias("valid_utf8"), text.alias("text"))
+    non_blank = F.coalesce(F.col("text").rlike(NON_BLANK), F.lit(False))
+    first = F.regexp_extract(F.col("text"), FIRST_CHARACTER, 1)
+    return (df.withColumn("admitted", F.col("extension_ok") & F.col("valid_utf8") & non_blank)
+            .withColumn("layout", F.when(F.col("admitted"), F.when(first == "{", F.lit("ndjson"))
+                                         .otherwise(F.lit("document")))))
 
 
 def manifest_report(objects: DataFrame, **kwargs) -> DataFrame:
@@ -109,6 +110,13 @@ def parse_records(manifest: DataFrame,
     ``required`` maps a table to columns that must hold a value: a record where one is absent or
     NULL fails its file. By default NULLs load and are left to the data-quality checks.
     """
+    items = split_records(manifest)
+    spread = ([partitions] if partitions else []) + ["path", "pos"]
+    return check_records(items.repartition(*spread), table_schemas, date_patterns, required)
+
+
+def split_records(manifest: DataFrame) -> DataFrame:
+    """The text of each record (``item``, at ``pos``) of the files in a manifest with their texts."""
     text = F.col("text")
     is_doc = F.col("layout") == "document"
     # Per-file work happens in projections below the explode, once per file: parsing a whole
@@ -141,9 +149,13 @@ def parse_records(manifest: DataFrame,
           .withColumn("is_record", admitted & F.col("pos").isNotNull()))
     blank_line = (admitted & (F.col("layout") == "ndjson")
                   & ~F.coalesce(F.col("item").rlike(NON_BLANK), F.lit(False)))
-    spread = ([partitions] if partitions else []) + ["path", "pos"]
-    return check_records(df.filter(~blank_line).repartition(*spread), table_schemas, date_patterns,
-                         required)
+    return df.filter(~blank_line)
+
+
+def is_one_object(item: Column) -> Column:
+    """Whether a record's text is exactly one JSON object."""
+    one = F.json_array_length(F.concat(F.lit("["), item, F.lit("]"))) == 1
+    return F.coalesce(F.try_parse_json(item).isNotNull() & F.json_object_keys(item).isNotNull() & one, F.lit(False))
 
 
 def check_records(items: DataFrame, table_schemas: Mapping[str, T.StructType] = schemas.STAGING,
@@ -159,8 +171,6 @@ def check_records(items: DataFrame, table_schemas: Mapping[str, T.StructType] =
           .withColumn("typed", parse_typed(item, table_schemas)))
     v = F.col("v")
     keys = F.json_object_keys(item)
-    one_object = (v.isNotNull() & keys.isNotNull()
-                  & (F.json_array_length(F.concat(F.lit("["), item, F.lit("]"))) == 1))
     undeclared_by_table: Column | None = None
     table_errors: Column | None = None
     for table, schema in table_schemas.items():
@@ -181,7 +191,7 @@ def check_records(items: DataFrame, table_schemas: Mapping[str, T.StructType] =
         err = F.coalesce(*checks)
         table_errors = F.when(cond, err) if table_errors is None else table_errors.when(cond, err)
     df = (df.withColumn("structure_ok", F.col("doc_ok") | (F.col("layout") == "ndjson"))
-          .withColumn("structure_ok", F.col("structure_ok") & F.coalesce(one_object, F.lit(False)))
+          .withColumn("structure_ok", F.col("structure_ok") & is_one_object(item))
           .withColumn("undeclared", F.when(F.col("structure_ok"), undeclared_by_table)))
     where = F.concat(F.lit(f"{unit} "), (F.col("pos") + 1).cast("string"), F.lit(": "))
     undeclared_error = F.when(F.size("undeclared") > 0,

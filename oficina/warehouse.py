@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -36,6 +37,8 @@ PUBLICATIONS = T.StructType([
     T.StructField("replaces", T.BooleanType()),
 ])
 STAGED = ("staging", "records")
+#: Tables of one publication that are written at a time.
+WRITERS = 4
 
 
 @dataclass(frozen=True)
@@ -70,13 +73,16 @@ class Warehouse:
 
         Returns the number of the publication.
         """
-        part, rows = uuid.uuid4().hex, []
-        for changes, whole in ((appends or {}, False), (replaces or {}, True)):
-            for (layer, name), df in changes.items():
-                writer = df.write.partitionBy("table_name") if (layer, name) == STAGED else df.write
-                writer.parquet(f"{self.path(layer, name)}/part={part}")
-                rows.append((layer, name, part, whole))
-        return self._show(rows)
+        part = uuid.uuid4().hex
+
+        def write(table: tuple[str, str], df: DataFrame) -> None:
+            writer = df.write.partitionBy("table_name") if table == STAGED else df.write
+            writer.parquet(f"{self.path(*table)}/part={part}")
+
+        changes = {**(appends or {}), **(replaces or {})}
+        with ThreadPoolExecutor(WRITERS) as pool:  # small tables side by side
+            list(pool.map(write, changes.keys(), changes.values()))
+        return self._show([(*table, part, table in (replaces or {})) for table in changes])
 
     def _show(self, parts: list[tuple[str, str, str, bool]]) -> int:
         number = max((r["publication"] for r in self.publications()), default=0) + 1

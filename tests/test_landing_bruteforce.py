@@ -68,6 +68,13 @@ def _typed(value, data_type):
         if isinstance(value, bool) or not isinstance(value, (int, decimal.Decimal)):
             return None, False
         return float(value), True
+    if type_name == "boolean":
+        return value, isinstance(value, bool)
+    if type_name == "timestamp_ntz":
+        try:
+            return dt.datetime.fromisoformat(value), True
+        except (TypeError, ValueError):
+            return None, True
     if type_name == "date":
         if isinstance(value, str):
             text = value.strip(" ")
@@ -89,16 +96,20 @@ def python_load(path, content):
     m = re.match(r"^raw/manutencao/(" + "|".join(TABLES) + r")/", path)
     if not m or path.endswith("/"):
         return None
-    table = m.group(1)
+    return m.group(1), *read_file(path, content, schemas.STAGING[m.group(1)])
+
+
+def read_file(path, content, schema):
+    """(status, records) of a landing object of a table with this schema."""
     if not path.lower().endswith((".json", ".ndjson")):
-        return table, "ERROR", None
+        return "ERROR", None
     try:
         text = content.decode("utf-8")
     except UnicodeDecodeError:
-        return table, "ERROR", None
+        return "ERROR", None
     stripped = text.lstrip(WS)
     if not stripped:
-        return table, "ERROR", None
+        return "ERROR", None
     try:
         if stripped[0] == "{":
             items = [_loads(line) for line in text.split("\n") if line.strip(WS)]
@@ -107,7 +118,6 @@ def python_load(path, content):
             if not isinstance(doc, list):
                 raise Bad("not an array")
             items = doc
-        schema = schemas.STAGING[table]
         declared = set(schema.fieldNames())
         rows = []
         for item in items:
@@ -123,8 +133,8 @@ def python_load(path, content):
                 row.append(value)
             rows.append(tuple(row))
     except Bad:
-        return table, "ERROR", None
-    return table, "SUCCESS", rows
+        return "ERROR", None
+    return "SUCCESS", rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
