@@ -395,6 +395,15 @@ def build_marts(spark: SparkSession, d: str, gate: bool = True) -> DataFrame:
     return build.build_marts(wh, gate=gate).models
 
 
+def mart_history_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """The cost mart as each daily refresh left it."""
+    from oficina.plans import history
+    wh = Warehouse(spark, fresh_work_dir(spark, "history"))
+    wh.seed_staging(_staging(spark, d))
+    history.add_daily_runs(tables.read_landing_objects(spark, d), wh, SOURCE_PREFIX)
+    return wh.read("marts", history.history_name("fct_facilities_custos"))
+
+
 def ingest_and_build(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_RUN_TS
                      ) -> DataFrame:
     from oficina.plans.refresh import ingest_and_build as run

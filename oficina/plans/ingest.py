@@ -20,7 +20,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,21 +81,25 @@ def staged_rows(objects: DataFrame, table: str, date_patterns: Sequence[str] = (
     return typed_records(rows, schemas.STAGING[table], date_patterns)
 
 
-def audit_rows(status: DataFrame, run_ts: dt.datetime, domain: str = schemas.DOMAIN,
+def _instant(run_ts: dt.datetime | Column) -> Column:
+    return F.lit(utc(run_ts)).cast("timestamp") if isinstance(run_ts, dt.datetime) else run_ts
+
+
+def audit_rows(status: DataFrame, run_ts: dt.datetime | Column, domain: str = schemas.DOMAIN,
                source_prefix: str = "") -> DataFrame:
     """Audit log rows of one load: one per attempted object."""
     return status.select(
-        F.lit(utc(run_ts)).cast("timestamp").alias("run_ts"), F.lit(domain).alias("domain"),
+        _instant(run_ts).alias("run_ts"), F.lit(domain).alias("domain"),
         "table_name", F.concat(F.lit(source_prefix), F.col("path")).alias("source_file"),
         "rows_ingested", "status", "error_message")
 
 
-def archive_rows(status: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def archive_rows(status: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
     """Archive destinations of the SUCCESS files of a load run at ``run_ts``."""
     return (status.filter(F.col("status") == "SUCCESS")
             .select("path", "size", "modified_at",
                     archive_destination(F.col("path"), run_ts).alias("destination"),
-                    F.lit(utc(run_ts)).cast("timestamp").alias("archived_at")))
+                    _instant(run_ts).alias("archived_at")))
 
 
 OBJECT_KEY = ["path", "size", "modified_at"]

@@ -253,9 +253,10 @@ def staging_columns(table_schemas: Mapping[str, T.StructType] = schemas.STAGING
 
 
 def typed_union_records(records: DataFrame, date_patterns: Sequence[str] = (),
-                        table_schemas: Mapping[str, T.StructType] = schemas.STAGING
-                        ) -> DataFrame:
-    """Typed records of every staging table in one frame: union columns plus ``table_name``.
+                        table_schemas: Mapping[str, T.StructType] = schemas.STAGING,
+                        keep: Sequence[str] = ()) -> DataFrame:
+    """Typed records of every staging table in one frame: union columns plus ``table_name`` and
+    the columns in ``keep``.
 
     A column is NULL in the rows of tables that do not declare it.
     """
@@ -264,7 +265,7 @@ def typed_union_records(records: DataFrame, date_patterns: Sequence[str] = (),
         value, _ = typed_value(F.col("typed")[f.name], f.dataType, date_patterns)
         owners = [t for t, s in table_schemas.items() if f.name in s.fieldNames()]
         cols.append(F.when(F.col("table_name").isin(owners), value).alias(f.name))
-    return records.select(*cols, "table_name")
+    return records.select(*cols, "table_name", *keep)
 
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------------------
