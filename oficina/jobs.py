@@ -395,13 +395,24 @@ def build_marts(spark: SparkSession, d: str, gate: bool = True) -> DataFrame:
     return build.build_marts(wh, gate=gate).models
 
 
-def mart_history_by_run(spark: SparkSession, d: str) -> DataFrame:
-    """The cost mart as each daily refresh left it."""
-    from oficina.plans import history
+def _daily_runs(spark: SparkSession, d: str) -> Warehouse:
+    from oficina.plans.history import add_daily_runs
     wh = Warehouse(spark, fresh_work_dir(spark, "history"))
     wh.seed_staging(_staging(spark, d))
-    history.add_daily_runs(tables.read_landing_objects(spark, d), wh, SOURCE_PREFIX)
-    return wh.read("marts", history.history_name("fct_facilities_custos"))
+    add_daily_runs(tables.read_landing_objects(spark, d), wh, SOURCE_PREFIX)
+    return wh
+
+
+def mart_history_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """The cost mart as each daily refresh left it."""
+    from oficina.plans.history import history_name
+    return _daily_runs(spark, d).read("marts", history_name("fct_facilities_custos"))
+
+
+def source_checks_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """The source checks after each daily refresh."""
+    from oficina.plans.history import SOURCE_CHECKS_HISTORY
+    return _daily_runs(spark, d).read(*SOURCE_CHECKS_HISTORY)
 
 
 def ingest_and_build(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_RUN_TS

@@ -1,4 +1,4 @@
-"""The marts as each daily refresh left them.
+"""The marts and source checks as each daily refresh left them.
 
 A refresh takes place at the midnight (UTC) that ends each day on which a landing file was modified: it
 loads the files modified before it and rebuilds the marts, whatever fails. :func:`add_daily_runs` makes up
@@ -19,11 +19,21 @@ from oficina import schemas
 from oficina.operators.dedup import LONG_TEXT
 from oficina.operators.timeline import at_times, join_over_time, latest_over_time
 from oficina.plans import ingest
+from oficina.plans.checks_over_time import key_counts, source_checks_at
 from oficina.plans.models import order_total
 from oficina.session import materialize
 from oficina.warehouse import STAGED, Warehouse
 
 MICROS_PER_DAY = 86_400_000_000
+COUNTS, SOURCE_CHECKS_HISTORY = ("audit", "key_counts"), ("audit", "source_checks_history")
+
+
+def _midnight(day: str) -> Column:
+    return F.timestamp_micros(F.col(day) * F.lit(MICROS_PER_DAY))
+
+
+def _short(table: str) -> list[str]:
+    return [c for c in schemas.STAGING[table].fieldNames() if c != LONG_TEXT]
 
 
 def _finished(column: str) -> Column:
@@ -78,7 +88,7 @@ def mart_over_time(mart: Mart, orders: DataFrame, dimension: DataFrame, runs: Se
     attached = join_over_time(summed, dimension, mart.key, "id", mart.attributes)
     held = attached.groupBy(*mart.groups, "since", "until").agg(*again)
     return (at_times(held, runs, "run").groupBy("run", *mart.groups).agg(*again)
-            .select(F.timestamp_micros(F.col("run") * F.lit(MICROS_PER_DAY)).alias("run_ts"), *mart.groups,
+            .select(_midnight("run").alias("run_ts"), *mart.groups,
                     *[x.alias(c) for c, x in mart.measures.items()]))
 
 
@@ -88,7 +98,7 @@ def history_name(mart: str) -> str:
 
 def add_daily_runs(objects: DataFrame, warehouse: Warehouse, source_prefix: str = "",
                    date_patterns: Sequence[str] = ()) -> None:
-    """Add every refresh that is due to the stored history of the three marts.
+    """Add every refresh that is due to the stored history of the three marts and the source checks.
 
     A refresh is due if it comes after the last one stored and a pending landing file was modified on
     its day. New staging, audit and history rows are published together; stored runs never change.
@@ -107,19 +117,28 @@ def add_daily_runs(objects: DataFrame, warehouse: Warehouse, source_prefix: str
     good = materialize(records.where("is_record").join(
         status.where("status = 'SUCCESS'").select("path", "since"), "path"), "loaded-records")
 
+    typed = ingest.typed_union_records(good, date_patterns, keep=["since"])
+    new = {t: typed.where(F.col("table_name") == t).select(*_short(t), "since") for t in schemas.STAGING}
+    staged = {t: warehouse.staging(t).select(*_short(t), F.lit(0).cast("long").alias("since")) for t in schemas.STAGING}
+
     def timeline(table: str, order: Sequence[str]) -> DataFrame:
-        new = ingest.typed_union_records(good, date_patterns, keep=["since"]).where(F.col("table_name") == table)
-        columns = [c for c in schemas.STAGING[table].fieldNames() if c != LONG_TEXT]
-        rows = warehouse.staging(table).select(*columns, F.lit(0).cast("long").alias("since")).unionByName(
-            new.select(*columns, "since"))
-        return materialize(latest_over_time(rows, "id", order), f"{table}-timeline")
+        return materialize(latest_over_time(staged[table].unionByName(new[table]), "id", order), f"{table}-timeline")
+
+    # key counts of what was staged before are kept, so only the first time reads those rows
+    counts = key_counts(new)
+    if not warehouse.parts(*COUNTS):
+        counts = counts.unionByName(key_counts(staged))
+    counts = materialize(counts, "key-counts")
+    checks = source_checks_at(counts.unionByName(warehouse.read(*COUNTS, counts.schema)), runs)
 
     orders = timeline("ordens_servico", ["data_abertura", "data_conclusao"])
     dimensions = {"equipamentos": timeline("equipamentos", ["data_instalacao"]), "tecnicos": timeline("tecnicos", [])}
-    run_ts = F.timestamp_micros(F.col("since") * F.lit(MICROS_PER_DAY))
+    run_ts = _midnight("since")
     warehouse.publish(appends={
         STAGED: ingest.typed_union_records(good, date_patterns),
         ("audit", "ingestion_logs"): ingest.audit_rows(status, run_ts, source_prefix=source_prefix),
         ("audit", "archive_ledger"): ingest.archive_rows(status, run_ts),
+        COUNTS: counts,
+        SOURCE_CHECKS_HISTORY: checks.select(_midnight("time").alias("run_ts"), *checks.columns[1:]),
         **{("marts", history_name(name)): mart_over_time(mart, orders, dimensions[mart.dimension], runs)
            for name, mart in marts.items()}})

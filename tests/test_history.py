@@ -3,9 +3,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from oficina import schemas
-from oficina.plans import history, ingest, models
+from oficina.plans import build, history, ingest, models
 from oficina.sources import tables
 from oficina.warehouse import Warehouse
 
@@ -75,6 +76,11 @@ def test_every_run_equals_a_rebuild(spark, workdir, seed):
         for name in MARTS:
             got = [rounded([r[c] for c in columns(name)]) for r in stored[name] if r["run_ts"] == run.replace(tzinfo=None)]
             assert sorted(got, key=repr) == want[name], (name, run)
+        full = build.run_checks({t: plain.staging(t) for t in schemas.STAGING}, build.SOURCE_CHECKS).collect()
+        kept = wh.read(*history.SOURCE_CHECKS_HISTORY).where(F.col("run_ts") == F.lit(run)).collect()
+        names = ("table_name", "column_name", "check_name", "failures", "status")
+        assert sorted([r[c] for c in names] for r in kept) == sorted([r[c] for c in names] for r in full)
+        assert run != runs[0] or sum(r["failures"] - r["new_failures"] for r in kept) > 0
     assert {r["run_ts"] for rows in stored.values() for r in rows} == {r.replace(tzinfo=None) for r in runs}
     assert rebuilt({t: wh.staging(t) for t in schemas.STAGING}) == want
 
