@@ -385,7 +385,7 @@ def upsert_work_orders_from_files(spark: SparkSession, d: str) -> DataFrame:
     wh = Warehouse(spark, fresh_work_dir(spark, "upsert"))
     batch = _stage(spark, d, "ordens_servico")
     merged = ingest.merge_latest_work_orders(tables.read_orders(spark, d), batch)
-    wh.replace(merged, "intermediate", "ordens_servico_latest")
+    wh.replace({("intermediate", "ordens_servico_latest"): merged})
     return wh.read("intermediate", "ordens_servico_latest")
 
 
@@ -510,10 +510,22 @@ def upsert_facilities_costs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_on_arrival(spark: SparkSession, d: str) -> DataFrame:
-    from oficina.plans.refresh import replay_refreshes
+    from oficina.plans.refresh import run_triggers
     from oficina.streaming import arrivals
     wh = Warehouse(spark, fresh_work_dir(spark, "refresh-on-arrival"))
     wh.seed_staging(_staging(spark, d))
     triggers = arrivals.arrival_windows(tables.read_arrivals(spark, d))
-    return replay_refreshes(tables.read_landing_objects(spark, d), triggers, wh,
-                            source_prefix=SOURCE_PREFIX)
+    run_triggers(tables.read_landing_objects(spark, d), triggers, wh, source_prefix=SOURCE_PREFIX)
+    return wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
+
+
+def refresh_on_arrival_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Run the refreshes of the arrival stream; return one row per trigger window that ran."""
+    from oficina.plans.refresh import REFRESH_RUNS, RUNS
+    from oficina.streaming.refresh import refresh_on_arrival_stream as run
+    from oficina.streaming.runner import read_table_stream
+    wh = Warehouse(spark, fresh_work_dir(spark, "refresh-stream"))
+    wh.seed_staging(_staging(spark, d))
+    run(read_table_stream(spark, d, "arrivals", schemas.ARRIVALS), lambda: tables.read_landing_objects(spark, d),
+        wh, f"{wh.root}/checkpoint", source_prefix=SOURCE_PREFIX)
+    return wh.read(*RUNS, REFRESH_RUNS)

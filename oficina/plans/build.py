@@ -9,6 +9,7 @@ they do not undo the write.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,9 @@ MODELS: tuple[tuple[str, str, frozenset[str]], ...] = (
      frozenset({"ordens_servico", "equipamentos", "tecnicos"})),
 )
 
+ENRICHED = "int_ordens_servico_enriched"
+MARTS = ("fct_facilities_custos", "fct_equipamentos_parada", "fct_tecnicos_performance")
+
 BUILD_REPORT = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -82,46 +86,35 @@ def failed_sources(summary_rows: list) -> set[str]:
     return {r["table_name"] for r in summary_rows if r["status"] == "fail"}
 
 
-def build_marts(warehouse: Warehouse, gate: bool = True) -> BuildResult:
+def build_marts(warehouse: Warehouse, gate: bool = True, staging: Mapping[str, DataFrame] | None = None,
+                only: Collection[str] | None = None) -> BuildResult:
+    """Build all models, or those in ``only``, from the staging tables or those given.
+
+    The three marts and the models beside them are published together.
+    """
     spark: SparkSession = warehouse.spark
-    staging = {name: warehouse.staging(name) for name in schemas.STAGING}
+    staging = staging or {name: warehouse.staging(name) for name in schemas.STAGING}
     source_report = run_checks(staging, SOURCE_CHECKS)
     # Nine summary rows: small and bounded by the number of declared checks.
     failing = failed_sources(source_report.collect()) if gate else set()
-
-    def build(name: str) -> DataFrame:
-        if name == "int_ordens_servico_enriched":
-            return models.int_ordens_servico_enriched(
-                staging["ordens_servico"], staging["equipamentos"], staging["tecnicos"])
-        if name == "int_tipo_manutencao":
-            return models.int_tipo_manutencao(staging["tipo_manutencao"])
-        enriched = warehouse.read("intermediate", "int_ordens_servico_enriched")
-        if name == "int_equipamentos_parada":
-            return models.int_equipamentos_parada(enriched)
-        if name == "fct_facilities_custos":
-            return models.fct_facilities_custos(enriched)
-        if name == "fct_tecnicos_performance":
-            return models.fct_tecnicos_performance(enriched)
-        if name == "fct_equipamentos_parada":
-            return models.fct_equipamentos_parada(enriched)
-        raise ValueError(name)
-
-    report = []
-    built: set[str] = set()
-    for name, layer, needs in MODELS:
-        if needs & failing:
-            report.append((name, "skipped", None))
-            continue
-        desc, cols = warehouse.model_description(name)
-        warehouse.replace(build(name), layer, name, desc, cols)
-        built.add(name)
-        report.append((name, "built", warehouse.read(layer, name).count()))
-
+    wanted = [m for m in MODELS if only is None or m[0] in only]
+    due = {name: layer for name, layer, needs in wanted if not needs & failing}
+
+    if ENRICHED in due:
+        orders = models.int_ordens_servico_enriched(
+            staging["ordens_servico"], staging["equipamentos"], staging["tecnicos"])
+        warehouse.replace({("intermediate", ENRICHED): orders})
+    enriched = warehouse.read("intermediate", ENRICHED) if set(due) - {ENRICHED, "int_tipo_manutencao"} else None
+    rest = {(layer, name): models.int_tipo_manutencao(staging["tipo_manutencao"]) if name == "int_tipo_manutencao"
+            else getattr(models, name)(enriched) for name, layer in due.items() if name != ENRICHED}
+    if rest:
+        warehouse.replace(rest)
+
+    report = [(name, "built", warehouse.read(layer, name).count()) if name in due else (name, "skipped", None)
+              for name, layer, _ in wanted]
     mart_report = None
-    marts = {"fct_facilities_custos", "fct_equipamentos_parada", "fct_tecnicos_performance"}
-    if marts <= built:
-        mart_tables = {m: warehouse.read("marts", m) for m in marts}
-        mart_report = run_checks(mart_tables, MART_CHECKS)
+    if set(MARTS) <= set(due):
+        mart_report = run_checks({m: warehouse.read("marts", m) for m in MARTS}, MART_CHECKS)
     return BuildResult(spark.createDataFrame(report, BUILD_REPORT), source_report, mart_report)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oficina import schemas
-from oficina.functions.paths import archive_destination
 from oficina.plans import build, ingest
+from oficina.plans.checks_over_time import key_counts, source_checks_at
 from oficina.session import checkpoint_root, materialize
-from oficina.warehouse import Warehouse
+from oficina.warehouse import STAGED, Warehouse
 
 STEPS = T.StructType([
     T.StructField("step", T.StringType()),
@@ -62,19 +62,28 @@ def ingest_and_build(objects: DataFrame, warehouse: Warehouse, run_ts: dt.dateti
 #
 # At each trigger time t, a load runs over the landing objects modified at or before t that no
 # earlier trigger archived; an error-free load is followed by a build. Because a file's verdict
-# depends only on its content, the whole sequence of triggers can be replayed set-wise:
+# depends only on its content, many triggers can be worked off set-wise:
 #
 # - a file is first attempted at the first trigger at or after its modification time;
 # - a SUCCESS file is loaded and archived then, and never attempted again;
 # - an ERROR file stays and is attempted again at every later trigger;
-# - a trigger's load is error-free exactly when it comes before the first attempt of any ERROR
-#   file, so the marts end up built as of the last such trigger.
+# - a trigger's load is error-free exactly when it comes before the first attempt of any ERROR file;
+# - of the builds after such triggers, each model keeps the last one whose source checks passed.
 #
 # The first trigger at or after a time is found per hour: a window over the hour's files and
 # triggers, sorted by time, then for files with no later trigger in their hour the first trigger
 # of the next hour that has one (a table with one row per hour). No pairs of files and triggers
 # are formed except the audit rows of ERROR files, which are the output itself.
 
+RUNS = ("audit", "refresh_runs")
+REFRESH_RUNS = T.StructType([
+    T.StructField("window_id", T.StringType()),
+    T.StructField("scheduled_at", T.TimestampType()),
+    T.StructField("files_loaded", T.LongType()),
+    T.StructField("files_failed", T.LongType()),
+    T.StructField("rows_ingested", T.LongType()),
+    T.StructField("build_ran", T.BooleanType()),
+])
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -107,59 +116,79 @@ def first_trigger_at_or_after(files: DataFrame, triggers: DataFrame) -> DataFram
     return files.join(found, "path", "left")
 
 
-def replay_refreshes(objects: DataFrame, triggers: DataFrame, warehouse: Warehouse,
-                     date_patterns=(), domain: str = "manutencao", source_prefix: str = "") -> DataFrame:
-    """Apply every trigger in ``triggers`` (``scheduled_at``) to the landing ``objects``.
+def _build_as_of(warehouse: Warehouse, records: DataFrame, loaded: DataFrame, triggers: DataFrame,
+                 first_error: int | None) -> None:
+    """Leave every model as the builds after the error-free ``triggers`` would, with one build each.
 
-    Appends staging rows and archive-ledger rows of the loaded files, builds the marts as of
-    the last error-free trigger, appends all audit rows, and returns them.
+    ``loaded`` has the good files with the trigger (``since``, in microseconds) that loads them.
     """
-    checkpoint_root(warehouse.spark)
-    # The triggers (one row per 30-second window) are read five times below: computed once.
-    triggers = materialize(triggers.select("scheduled_at"), "triggers")
-
-    status, records = ingest.validated_files(objects, date_patterns, domain, keep_records=True)
-    timed = materialize(first_trigger_at_or_after(status, triggers).filter(
-        F.col("first_trigger").isNotNull()), "file-triggers")
-
-    ok = timed.filter(F.col("status") == "SUCCESS")
-    failed = timed.filter(F.col("status") == "ERROR")
-    # Trigger-level facts: one aggregated row.
-    first_error = failed.agg(F.min("first_trigger").alias("t")).collect()[0]["t"]
-    clean = triggers.select("scheduled_at")
+    clean = triggers.select(F.unix_micros("scheduled_at").alias("since"))
     if first_error is not None:
-        clean = clean.filter(F.col("scheduled_at") < F.lit(first_error))
-    last_clean = clean.agg(F.max("scheduled_at").alias("t")).collect()[0]["t"]
-
-    def append_rows(files: DataFrame) -> None:
-        warehouse.append_staging(ingest.good_records(files, records, date_patterns))
-
-    if last_clean is not None:
-        append_rows(ok.filter(F.col("first_trigger") <= F.lit(last_clean)))
-        build.build_marts(warehouse, gate=True)
-        append_rows(ok.filter(F.col("first_trigger") > F.lit(last_clean)))
-    else:
-        append_rows(ok)
-
-    warehouse.append(ok.select("path", "size", "modified_at",
-                               archive_destination(F.col("path"), F.col("first_trigger"))
-                               .alias("destination"),
-                               F.col("first_trigger").alias("archived_at")),
-                     "audit", "archive_ledger")
-
-    hours = _hour(F.col("scheduled_at"))
-    trig = triggers.select("scheduled_at", hours.alias("__hour"))
-    # One aggregated value: the last hour that has a trigger.
-    max_hour = trig.agg(F.max("__hour")).collect()[0][0]
-    expanded = failed.select("*", F.explode(F.sequence(_hour(F.col("first_trigger")),
-                                                       F.lit(max_hour).cast("long")))
-                             .alias("__hour"))
-    attempts = (expanded.join(trig, "__hour")
-                .filter(F.col("scheduled_at") >= F.col("first_trigger"))
-                .withColumn("run_ts", F.col("scheduled_at")))
-    successes = ok.withColumn("run_ts", F.col("first_trigger"))
-    cols = [F.col("run_ts"), F.lit(domain).alias("domain"), "table_name",
-            F.concat(F.lit(source_prefix), "path").alias("source_file"), "rows_ingested", "status", "error_message"]
-    audit_rows = successes.select(*cols).unionByName(attempts.select(*cols))
-    warehouse.append(audit_rows, "audit", "ingestion_logs")
-    return warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
+        clean = clean.where(F.col("since") < first_error)
+        loaded = loaded.where(F.col("since") < first_error)
+    start = clean.agg(F.min("since")).first()[0]
+    if start is None:
+        return
+    # staging changes only at triggers that load something: at most one moment per file
+    times = sorted({start, *(r["since"] for r in loaded.select("since").distinct().collect())})
+    new = ingest.typed_union_records(records.where("is_record").join(loaded.select("path", "since"), "path"), keep=["since"])
+    staged = {}
+    for table, schema in schemas.STAGING.items():
+        old = warehouse.staging(table).withColumn("since", F.lit(0).cast("long"))
+        staged[table] = old.unionByName(new.where(F.col("table_name") == table).select(*schema.fieldNames(), "since"))
+    counts = materialize(key_counts(staged), "key-counts")
+    failed = {(r["time"], r["table_name"]) for r in source_checks_at(counts, times).where("status = 'fail'")
+              .select("time", "table_name").distinct().collect()}
+    models: dict[int, list[str]] = {}
+    for name, _, needs in build.MODELS:
+        passing = [t for t in times if not any((t, table) in failed for table in needs)]
+        if passing:
+            models.setdefault(passing[-1], []).append(name)
+    for time, names in models.items():
+        then = {t: rows.where(F.col("since") <= time).drop("since") for t, rows in staged.items()}
+        build.build_marts(warehouse, gate=True, staging=then, only=names)
+
+
+def run_triggers(objects: DataFrame, triggers: DataFrame, warehouse: Warehouse, date_patterns=(),
+                 domain: str = "manutencao", source_prefix: str = "") -> None:
+    """Run the refresh of every trigger (``window_id``, ``scheduled_at``) that has not run yet.
+
+    No later trigger may have run before. Staging rows, audit rows, the archive ledger and one row per
+    trigger in ``refresh_runs`` are published together, after the models; so a stopped call can simply
+    be repeated.
+    """
+    checkpoint_root(warehouse.spark)
+    ran = warehouse.read(*RUNS, REFRESH_RUNS).select("window_id")
+    # The triggers (one row per 30-second window) are read several times below: computed once.
+    triggers = materialize(triggers.select("window_id", "scheduled_at").join(ran, "window_id", "left_anti"), "triggers")
+    last = triggers.agg(F.max("scheduled_at").alias("t")).first()["t"]
+    if last is None:
+        return
+    ledger = warehouse.read("audit", "archive_ledger", ingest.ARCHIVE_LEDGER)
+    pending = ingest.pending_objects(objects.where(F.col("modified_at") <= F.lit(last)), ledger)
+    status, records = ingest.validated_files(pending, date_patterns, domain, keep_records=True)
+    timed = materialize(first_trigger_at_or_after(status, triggers).where(F.col("first_trigger").isNotNull())
+                        .withColumn("since", F.unix_micros("first_trigger")), "file-triggers")
+    ok, failed = timed.where("status = 'SUCCESS'"), timed.where("status = 'ERROR'")
+    _build_as_of(warehouse, records, ok, triggers, failed.agg(F.min("since")).first()[0])
+
+    # an ERROR file is attempted at its first trigger and all later ones
+    hours = triggers.select("scheduled_at", _hour(F.col("scheduled_at")).alias("__hour"))
+    end = hours.agg(F.max("__hour")).first()[0]
+    attempts = (failed.withColumn("__hour", F.explode(F.sequence(_hour(F.col("first_trigger")), F.lit(end).cast("long"))))
+                .join(hours, "__hour").where(F.col("scheduled_at") >= F.col("first_trigger")))
+    audit = ingest.audit_rows(ok, F.col("first_trigger"), domain, source_prefix).unionByName(
+        ingest.audit_rows(attempts, F.col("scheduled_at"), domain, source_prefix))
+
+    sums = timed.groupBy(F.col("first_trigger").alias("scheduled_at")).agg(
+        F.count_if(F.col("status") == "SUCCESS").alias("files_loaded"), F.count_if(F.col("status") == "ERROR").alias("failing"),
+        F.sum("rows_ingested").alias("rows_ingested"))
+    so_far = Window.orderBy("scheduled_at")  # over one row per trigger
+    zero = F.lit(0).cast("long")
+    runs = (triggers.join(sums, "scheduled_at", "left")
+            .withColumn("files_failed", F.coalesce(F.sum("failing").over(so_far), zero))
+            .select("window_id", "scheduled_at", F.coalesce("files_loaded", zero).alias("files_loaded"), "files_failed",
+                    F.coalesce("rows_ingested", zero).alias("rows_ingested"), (F.col("files_failed") == 0).alias("build_ran")))
+    warehouse.publish(appends={
+        STAGED: ingest.good_records(ok, records, date_patterns), ("audit", "ingestion_logs"): audit,
+        ("audit", "archive_ledger"): ingest.archive_rows(ok, F.col("first_trigger")), RUNS: runs})

@@ -1,54 +1,31 @@
 """Refreshing the warehouse from the live arrival stream.
 
-Each trigger window emitted by the arrival stream (:func:`arrival_windows`) runs the daily
-refresh once: a load at ``T = scheduled_at`` over the landing objects modified by then, followed
-by the gated build only when the load had no failed file. The stream runs in update mode, so a
-window is acted on as soon as its first event is seen rather than after the lateness allowance;
-a window seen again in a later micro-batch is skipped because its run time is already in the
-audit log, which also makes a retried micro-batch harmless. With ``wait_until_due`` the batch
-waits for ``scheduled_at`` before loading, so files that land during the window are included.
+A trigger window closes once the lateness allowance has passed, so that a late event can no longer move
+its first arrival. Each micro-batch then runs the refreshes of the windows that closed, in one go
+(:func:`oficina.plans.refresh.run_triggers`). Windows that have run are remembered in the warehouse: a
+batch that is repeated after a stop runs none of them twice, and batches of any size give the same runs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from oficina import schemas
-from oficina.plans.refresh import ingest_and_build
+from oficina.plans.refresh import run_triggers
 from oficina.streaming.arrivals import WATCHED_PREFIX, WINDOW_SECONDS, arrival_windows
 from oficina.streaming.runner import run_available
 from oficina.warehouse import Warehouse
 
 
-def _already_run(warehouse: Warehouse, run_ts: dt.datetime) -> bool:
-    logs = warehouse.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
-    return logs.filter(F.col("run_ts") == F.lit(run_ts)).limit(1).count() > 0
-
-
-def refresh_on_arrival_stream(arrivals: DataFrame, objects: DataFrame, warehouse: Warehouse,
-                              checkpoint: str, prefix: str = WATCHED_PREFIX,
-                              seconds: int = WINDOW_SECONDS, lateness: str = "1 hour",
-                              wait_until_due: bool = False) -> None:
-    """Run the refresh for every trigger window of the ``arrivals`` stream."""
-    windows = arrival_windows(arrivals, prefix, seconds, lateness)
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        # The windows touched by one micro-batch: a few rows, one per 30-second window.
-        # Collected as numbers: timestamps would arrive in the time zone of this machine.
-        due = sorted(r["at"] for r in batch.select(F.unix_micros("scheduled_at").alias("at")).collect())
-        for at in due:
-            run_ts = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=at)
-            if _already_run(warehouse, run_ts):
-                continue
-            if wait_until_due:
-                delay = (run_ts - dt.datetime.now(dt.timezone.utc)).total_seconds()
-                if delay > 0:
-                    time.sleep(delay)
-            eligible = objects.filter(F.col("modified_at") <= F.lit(run_ts))
-            ingest_and_build(eligible, warehouse, run_ts)
-
-    run_available(windows, checkpoint, "update", for_each_batch=on_batch)
+def refresh_on_arrival_stream(arrivals: DataFrame, list_objects: Callable[[], DataFrame], warehouse: Warehouse,
+                              checkpoint: str, prefix: str = WATCHED_PREFIX, seconds: int = WINDOW_SECONDS,
+                              lateness: str = "1 hour", source_prefix: str = "") -> None:
+    """Run the refresh of every trigger window that the ``arrivals`` stream closes.
+
+    ``list_objects`` is asked for the landing objects anew in each micro-batch.
+    """
+    def on_batch(windows: DataFrame, _batch_id: int) -> None:
+        run_triggers(list_objects(), windows, warehouse, source_prefix=source_prefix)
+
+    run_available(arrival_windows(arrivals, prefix, seconds, lateness), checkpoint, "append", for_each_batch=on_batch)

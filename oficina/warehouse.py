@@ -113,12 +113,14 @@ class Warehouse:
 
     # --- Models ---
 
-    def replace(self, df: DataFrame, layer: str, name: str, description: str | None = None,
-                column_descriptions: dict[str, str] | None = None) -> None:
-        """Write ``df`` in place of the table's previous version, with its descriptions."""
-        self.publish(replaces={(layer, name): described(df, column_descriptions or {})})
+    def replace(self, models: Mapping[tuple[str, str], DataFrame]) -> int:
+        """Write models, by layer and name, in place of their previous versions, all at once."""
+        columns = schemas.COLUMN_DESCRIPTIONS
+        number = self.publish(replaces={table: described(df, columns) for table, df in models.items()})
         if self.database_prefix:
-            self._register(layer, name, description)
+            for layer, name in models:
+                self._register(layer, name, schemas.TABLE_DESCRIPTIONS.get(name))
+        return number
 
     def _register(self, layer: str, name: str, description: str | None) -> None:
         database = f"{self.database_prefix}_{layer}"
@@ -128,9 +130,6 @@ class Warehouse:
         self.spark.catalog.createTable(f"{database}.{name}", path=self.parts(layer, name)[-1],
                                        source="parquet", description=description or "")
 
-    def model_description(self, name: str) -> tuple[str | None, dict[str, str]]:
-        return schemas.TABLE_DESCRIPTIONS.get(name), schemas.COLUMN_DESCRIPTIONS
-
     # --- Staging ---
 
     def staging(self, name: str, publication: int | None = None) -> DataFrame:

@@ -1,8 +1,14 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from oficina import schemas
+from oficina.plans.refresh import REFRESH_RUNS, RUNS
 from oficina.streaming import arrivals
+from oficina.streaming.refresh import refresh_on_arrival_stream
 from oficina.streaming.runner import read_folder_stream, run_available
+from oficina.warehouse import Warehouse
+from tests.fixtures import frames
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -84,38 +90,33 @@ def test_late_events_are_those_behind_the_watermark(spark):
     assert out == ["d"]
 
 
-def test_refresh_stream_loads_once_per_trigger(spark, workdir):
-    from oficina import schemas as S
-    from oficina.streaming.refresh import refresh_on_arrival_stream
-    from oficina.warehouse import Warehouse
-    from tests.fixtures import frames
-
-    base = dt.datetime(2025, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
-    # Made-up landing objects: one good file early, a broken one later.
-    good = ('{"id": 500, "equipamento_id": 1, "tecnico_id": 10, "tipo_manutencao": "Corretiva",'
-            ' "data_abertura": "2025-05-30", "horas_parada": 1.0, "custo_pecas": 1.0,'
-            ' "custo_mao_obra": 1.0, "status": "Finalizada"}')
-    objs = spark.createDataFrame([
-        ("raw/manutencao/ordens_servico/a.json", len(good), base.replace(tzinfo=None),
-         bytearray(good.encode())),
-        ("raw/manutencao/ordens_servico/b.json", 5, (base + dt.timedelta(minutes=10))
-         .replace(tzinfo=None), bytearray(b"{bad")),
-    ], S.LANDING_OBJECTS)
-    events = [("e1", "b", "raw/manutencao/ordens_servico/a.json", 1, base),
-              ("e2", "b", "raw/manutencao/ordens_servico/b.json", 1,
-               base + dt.timedelta(minutes=10)),
-              ("e3", "b", "raw/manutencao/ordens_servico/c.json", 1,
-               base + dt.timedelta(minutes=20))]
-    src = f"{workdir}/arrivals"
-    spark.createDataFrame(events, S.ARRIVALS).write.parquet(src)
-    wh = Warehouse(spark, f"{workdir}/wh")
-    f = frames(spark)
-    wh.seed_staging({**f, "ordens_servico": f["ordens_servico"].filter("id <> 104")})
-    for _ in range(2):
-        refresh_on_arrival_stream(read_folder_stream(spark, src, S.ARRIVALS),
-                                  objs, wh, f"{workdir}/cp")
-    audit = wh.read("audit", "ingestion_logs", S.INGESTION_LOGS).collect()
-    assert sorted((r["source_file"][-6:], r["status"]) for r in audit) == [
-        ("a.json", "SUCCESS"), ("b.json", "ERROR"), ("b.json", "ERROR")]
-    assert wh.staging("ordens_servico").filter("id = 500").count() == 1
-    assert wh.read("marts", "fct_facilities_custos").count() > 0
+ORDER = ('{"id": %d, "equipamento_id": %d, "tecnico_id": 10, "tipo_manutencao": "Corretiva", "data_abertura": "2025-05-30",'
+         ' "horas_parada": 1.0, "custo_pecas": 1.0, "custo_mao_obra": 1.0, "status": "Finalizada"}')
+
+
+def test_refresh_stream_runs_each_window_once_and_builds_after_each_clean_load(spark, workdir):
+    # made-up landing objects: minute of upload, table, content
+    files = [(0, "ordens_servico/a.json", ORDER % (500, 1)), (90, "ordens_servico/orphan.json", ORDER % (501, 77)),
+             (200, "equipamentos/parent.json", '{"id": 77, "setor": "X"}'), (200, "ordens_servico/b.json", ORDER % (502, 1)),
+             (290, "ordens_servico/orphan2.json", ORDER % (503, 78)), (400, "ordens_servico/bad.json", "{bad"),
+             (500, "ordens_servico/c.json", ORDER % (504, 1))]
+    objs = spark.createDataFrame([(f"raw/manutencao/{p}", len(c), at(60 * m), bytearray(c.encode())) for m, p, c in files],
+                                 schemas.LANDING_OBJECTS)
+    src, wh, f = f"{workdir}/arrivals", Warehouse(spark, f"{workdir}/wh"), frames(spark)
+    wh.seed_staging({**f, "ordens_servico": f["ordens_servico"].where("id = 100"), "tecnicos": f["tecnicos"].where("id IS NOT NULL")})
+    minutes = [0, 90, 200, 290, 350, 400, 500, 700]
+    for part in (minutes[:3], minutes[3:6], minutes[6:]):  # stopped and started again twice
+        events = [(f"e{m}-{k}", "b", "raw/manutencao/x", 1, at(60 * m + k)) for m in part for k in (3, 1)]
+        spark.createDataFrame(events, schemas.ARRIVALS).coalesce(1).write.mode("append").parquet(src)
+        refresh_on_arrival_stream(read_folder_stream(spark, src, schemas.ARRIVALS), lambda: objs, wh, f"{workdir}/cp")
+        if part[-1] == 400:
+            mart = wh.read("marts", "fct_facilities_custos").agg(F.sum("total_os")).first()[0]
+            assert mart == 4  # built with the parent in place; the second orphan made the next build skip it
+    runs = wh.read(*RUNS, REFRESH_RUNS).orderBy("scheduled_at").collect()
+    assert len({r["window_id"] for r in runs}) == len(runs)
+    assert [tuple(r)[2:] for r in runs] == [
+        (1, 0, 1, True), (1, 0, 1, True), (2, 0, 2, True), (1, 0, 1, True), (0, 0, 0, True), (0, 1, 0, False), (1, 1, 1, False)]
+    assert sorted(r["id"] for r in wh.loaded("ordens_servico").collect()) == [500, 501, 502, 503, 504]
+    assert wh.read("marts", "fct_facilities_custos").agg(F.sum("total_os")).first()[0] == 4
+    log = wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
+    assert log.count() == 8 and log.where("status = 'ERROR'").count() == 2
