@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oficina.llm.numbering import number_rows
+from oficina.llm.numbering import number_rows, turn
 from oficina.llm.words import words
 from oficina.session import materialize
 from oficina.sources.tables import read_table
 
 #: Words at the end of a budget that are filled exactly; the work grows with it.
 STRETCH = 20_000
+BUCKETS = 64
 
 
 def budgets(sizes: Sequence[float], weights: Sequence[float], share: float, least: float = 0.0,
@@ -112,13 +113,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     ``doc`` holds the input columns named in ``keep`` (all by default). ``mixed`` has ``size`` (by
     default the words of ``text``), ``source_size``, ``target`` and ``copies``. Sources in code
     point order, NULL last, take ``weights`` in turn. A source of no words, and a document of no
-    words in a mixed source, gets the whole copies only. The driver sees one row per source.
+    words in a mixed source, gets the whole copies only. Rows that repeat id, text and source share one
+    fate. The driver sees one row per source.
     """
     size = F.size(words(F.col("text"))).cast("bigint") if size is None else size
-    rows = materialize(docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("doc"),
-        F.col(f"`{source}`").alias("source"), F.col(f"`{doc_id}`").alias("id"),
-        size.alias("size")), "mix-sizes")
+    # the hash that decides which documents of a length get another copy
+    draw = F.xxhash64(F.lit(seed), f"`{doc_id}`", *([F.xxhash64("text")] if "text" in docs.columns else []))
+    rows = materialize(docs.select(F.col(f"`{source}`").alias("source"), size.alias("size"), draw.alias("draw")),
+                       "mix-sizes")
     lengths = materialize(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")),
                           "mix-lengths")
     totals = sorted(lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("size"))
@@ -142,13 +144,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
             .groupBy("source").applyInPandas(
                 choose, "source string, size long, n long, source_size long, target double, "
                         "whole int, extra long"))
-    plan = plan.select(F.col("source").alias("s"), F.col("size").alias("z"), "source_size",
-                       "target", "whole", "extra")
-    drawn = number_rows(rows, ["source", "size"], F.xxhash64(F.lit(seed), "id"), "place", buckets=64)
-    return (drawn.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
-            .select("doc", F.struct("size", "source_size", "target", (
-                F.col("whole") + (F.col("place") < F.col("extra")).cast("int")).alias("copies"))
-                .alias("mixed")))
+    # documents move as numbers only; their texts meet the small table of what to take of each length
+    drawn = number_rows(rows, ["source", "size"], F.col("draw"), "place", BUCKETS)
+    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
+    cuts = (drawn.join(plan.where("extra > 0").select(F.col("source").alias("s"), F.col("size").alias("z"), "extra"), same)
+            .where("place = extra - 1").select("s", "z", turn(F.col("draw"), "place", BUCKETS).alias("last")))
+    plan = materialize(plan.join(cuts, same, "left").select(
+        F.col("source").alias("s"), F.col("size").alias("z"), "source_size", "target", "whole", "last"), "mix-plan")
+    extra = F.coalesce((turn(F.col("draw"), "place", BUCKETS) <= F.col("last")).cast("int"), F.lit(0))
+    taken = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("doc"),
+                        F.col(f"`{source}`").alias("source"), size.alias("size"), draw.alias("draw"))
+    return taken.join(plan, same).select("doc", F.struct("size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
+                                         .alias("mixed"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

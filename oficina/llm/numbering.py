@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def turn(order: Column, name: str, buckets: int = 1024) -> Column:
+    """What :func:`number_rows` sorts by within a group: the bucket, then the hash."""
+    draw = F.xxhash64(order, F.lit(name))
+    return F.struct(F.pmod(draw, F.lit(buckets)).alias("bucket"), draw.alias("draw"))
+
+
 def number_rows(rows: DataFrame, groups: list[str], order: Column, name: str,
                 buckets: int = 1024) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... within each group, in an order drawn from the hash of ``order``.

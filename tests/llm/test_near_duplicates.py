@@ -54,6 +54,31 @@ def test_components_equal_brute_force(spark, tables, odd_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_close_pairs_in_a_large_family_of_similar_pages(spark, tables, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 300)
+    # pages of one template: two of a pair share 0.887 of their shingles, all others 0.835
+    template = [f"w{k}" for k in range(302)]
+    rows = []
+    for page in range(1600):
+        words = list(template)
+        for slot in range(9):
+            words[5 + 30 * slot] = f"{slot}-{page // 2 if slot < 3 else f'page{page}'}"
+        rows.append((2**60 + page, " ".join(words), None, None, 1))
+    rows.append((None, rows[0][1], None, None, 1))
+    got = {r.doc_id: r for r in near_duplicates.near_duplicate_documents(spark, tables(rows)).collect()}
+    assert len(got) == 1601 and all(r.component_id in (i, i and i - 1) for i, r in got.items())
+    found = sum(got[2**60 + page].component_id == 2**60 + page - 1 for page in range(1, 1600, 2))
+    assert found >= 0.99 * 800
+
+
+def test_intersections_equal_brute_force():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 50, n).astype(np.uint64)) for n in (0, 1, 5, 30, 80, 80)]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    got = shared = near_duplicates.shared_counts(sets, columns=7)
+    assert all(shared[i][j] == want[i][j] for i in range(6) for j in range(6) if i != j) and got.shape == (6, 6)
+
+
 def test_empty_table_and_null_ids(spark, tables):
     assert near_duplicates.near_duplicate_documents(spark, tables([])).count() == 0
     rows = [(None, "a b c d", None, None, 1), (4, "a b c d", None, None, 1), (3, "a b c d", None, None, 1)]
