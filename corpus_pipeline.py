@@ -26,9 +26,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that recur across them."""
-    cleaned = drop_recurring_lines(docs).select("doc.*", F.col("cleaned.text").alias("_text"))
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("bigint")}
-    return cleaned.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    text = F.col("cleaned.text")
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return drop_recurring_lines(docs).select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
