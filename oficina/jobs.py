@@ -309,6 +309,10 @@ def repeat_failures_by_technician(spark: SparkSession, d: str) -> DataFrame:
         _latest_orders(spark, d, reliability.REPEAT_INPUTS))
 
 
+def survival_after_service(spark: SparkSession, d: str) -> DataFrame:
+    return reliability.survival_after_service(_latest_orders(spark, d, reliability.SURVIVAL_INPUTS))
+
+
 def ingestion_health_report(spark: SparkSession, d: str) -> DataFrame:
     return audit.ingestion_health(tables.read_ingestion_logs(spark, d))
 
@@ -423,6 +427,33 @@ def ingest_and_build(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_
     return run(tables.read_landing_objects(spark, d), wh, run_ts, source_prefix=SOURCE_PREFIX).steps
 
 
+def publish_marts(spark: SparkSession, d: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Release the marts before and after a load of the landing files; return what each release holds."""
+    from oficina.plans import releases
+    wh = Warehouse(spark, fresh_work_dir(spark, "releases"))
+    wh.seed_staging(_staging(spark, d))
+    releases.publish_release(wh)
+    ingest.ingest_landing_files(tables.read_landing_objects(spark, d), wh, run_ts, source_prefix=SOURCE_PREFIX)
+    releases.publish_release(wh)
+    return releases.release_totals(wh)
+
+
+def restore_staging_from_archive(spark: SparkSession, d: str, until: dt.datetime | None = None) -> DataFrame:
+    """Rebuild staging from the archived files, up to a moment if given; return a row per file."""
+    from oficina.plans.restore import restore_staging
+    wh = Warehouse(spark, fresh_work_dir(spark, "restore"))
+    return restore_staging(tables.read_landing_objects(spark, d), wh, until)
+
+
+def clean_staging_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Clean the labels of staging and rebuild the marts; return the work orders as stored then."""
+    from oficina.plans.labels import clean_staging, with_undocumented
+    wh = Warehouse(spark, fresh_work_dir(spark, "clean-labels"))
+    clean_staging({"ordens_servico": tables.read_orders(spark, d), "equipamentos": tables.read_equipment(spark, d),
+                   "tecnicos": tables.read_technicians(spark, d)}, wh)
+    return with_undocumented(wh.staging("ordens_servico"), "ordens_servico")
+
+
 # --- Arrivals and streams --------------------------------------------------------------------
 
 def arrival_windows(spark: SparkSession, d: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on how well maintenance keeps machines running: availability, backlog, repeat failures.
+"""Reports on how well maintenance keeps machines running: availability, backlog, failures after repairs.
 
 Each report first reduces the orders to one row per machine and day, or per group and month, and
 only then looks along time. A machine with a tenth of all orders therefore costs one row a day in
@@ -149,11 +149,49 @@ def repeat_failures_by_technician(orders_latest: DataFrame, days: int = 30) -> D
                     F.expr("waited / nullif(reparos_repetidos, 0)").alias("dias_ate_falha")))
 
 
+def survival_after_service(orders_latest: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of how long machines run on after each type of service.
+
+    A finished service starts an interval on its closing day. It ends on the first later day on which
+    an order for the machine was opened: by a failure if one of them is corrective, else unobserved.
+    Without such a day it is unobserved from the last opening day of all orders on.
+
+    Openings and services are counted per machine and day before they meet in the window of a machine,
+    and intervals per type and length before those of a type meet.
+    """
+    known = orders_latest.where("equipamento_id IS NOT NULL")
+    day = F.unix_date("data_abertura").cast("bigint")
+    last = known.agg(F.max(day)).scalar()
+    opened = (known.where("data_abertura IS NOT NULL").groupBy("equipamento_id", day.alias("day"))
+              .agg(F.max(_is("tipo_manutencao", CORRECTIVE)).alias("failed"))
+              .select("equipamento_id", "day", F.struct("day", "failed").alias("opening")))
+    services = (known.where(_is("status", FINISHED) & (F.col("data_conclusao") >= F.col("data_abertura")))
+                .groupBy("equipamento_id", F.unix_date("data_conclusao").cast("bigint").alias("day"),
+                         "tipo_manutencao")
+                .agg(F.count(F.lit(1)).alias("services")))
+    later = (Window.partitionBy("equipamento_id").orderBy(F.desc("day"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    intervals = (opened.unionByName(services, allowMissingColumns=True)
+                 .withColumn("next", F.last("opening", ignorenulls=True).over(later))
+                 .where("services IS NOT NULL")
+                 .withColumn("dias", F.coalesce("next.day", last) - F.col("day")).where("dias > 0")
+                 .groupBy("tipo_manutencao", "dias")
+                 .agg(F.sum("services").alias("ended"),
+                      F.sum(F.when(F.col("next.failed"), F.col("services")).otherwise(0)).alias("falhas")))
+    at_least = Window.partitionBy("tipo_manutencao").orderBy(F.desc("dias")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("tipo_manutencao").orderBy("dias").rowsBetween(Window.unboundedPreceding, 0)
+    return (intervals.withColumn("em_risco", F.sum("ended").over(at_least)).where("falhas > 0")
+            .select("tipo_manutencao", "dias", "em_risco", "falhas",
+                    F.product(1 - F.col("falhas") / F.col("em_risco")).over(so_far).alias("sobrevivencia")))
+
+
 # --- Inputs, and reference SQL (DuckDB) that goes through every day or month ------------------
 
 STOP_INPUTS = Inputs(("equipamento_id", "horas_parada"))
 BACKLOG_INPUTS = Inputs(("equipamento_id", "prioridade", "status"), ("setor",))
 REPEAT_INPUTS = Inputs(("equipamento_id", "tecnico_id", "tipo_manutencao", "status"))
+SURVIVAL_INPUTS = Inputs(("equipamento_id", "tipo_manutencao", "status"))
 
 AVAILABILITY_BY_SECTOR_MONTH_SQL = f"""
 WITH os AS ({latest_orders_sql(STOP_INPUTS)}),
@@ -194,3 +232,19 @@ r AS (SELECT a.n, a.tecnico_id, min(b.data_abertura - a.data_conclusao) AS wait
 SELECT tecnico_id, count(*) AS reparos, count(wait) AS reparos_repetidos,
        count(wait) / count(*) AS taxa_repeticao, avg(wait) AS dias_ate_falha
 FROM r GROUP BY 1"""
+
+SURVIVAL_AFTER_SERVICE_SQL = f"""
+WITH os AS (SELECT * FROM ({latest_orders_sql(SURVIVAL_INPUTS)}) WHERE equipamento_id IS NOT NULL),
+days AS (SELECT equipamento_id, data_abertura AS d, bool_or(coalesce(tipo_manutencao = 'Corretiva', false)) AS failed
+         FROM os WHERE data_abertura IS NOT NULL GROUP BY 1, 2),
+ended AS (SELECT s.tipo_manutencao, coalesce(d, (SELECT max(data_abertura) FROM os)) - data_conclusao AS dias,
+                 coalesce(failed, false) AS failed
+          FROM os s ASOF LEFT JOIN days ON s.equipamento_id = days.equipamento_id AND s.data_conclusao < days.d
+          WHERE status = 'Finalizada' AND data_conclusao >= data_abertura),
+steps AS (SELECT f.tipo_manutencao, f.dias,
+                 (SELECT count(*) FROM ended e
+                  WHERE e.tipo_manutencao IS NOT DISTINCT FROM f.tipo_manutencao AND e.dias >= f.dias) AS em_risco,
+                 count(*) AS falhas
+          FROM ended f WHERE failed AND dias > 0 GROUP BY 1, 2)
+SELECT *, product(1 - falhas / em_risco) OVER (PARTITION BY tipo_manutencao ORDER BY dias) AS sobrevivencia
+FROM steps"""

@@ -16,7 +16,7 @@ description, so ``DESCRIBE TABLE`` shows both.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -90,6 +90,12 @@ class Warehouse:
          .write.mode("append").parquet(f"{self.root.rstrip('/')}/publications"))
         return number
 
+    def show_again(self, publication: int, tables: Iterable[tuple[str, str]]) -> int:
+        """Show tables that a publication replaced as they were then; their files are not copied."""
+        wanted = set(tables)
+        return self._show([(r["layer"], r["name"], r["part"], True) for r in self.publications()
+                           if r["publication"] == publication and (r["layer"], r["name"]) in wanted])
+
     def parts(self, layer: str, name: str, publication: int | None = None) -> list[str]:
         """Folders that make up a table now, or as of an earlier publication."""
         found: list[str] = []

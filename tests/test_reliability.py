@@ -57,8 +57,24 @@ def test_a_repair_is_repeated_by_another_failure_only(spark):
     assert out == {10: (1, 1, 1.0, 30.0), 20: (1, 0, 0.0, None), None: (1, 0, 0.0, None)}
 
 
+def test_machines_without_a_failure_count_until_they_leave_observation(spark):
+    def plan(i, machine, closed, **more):
+        return order(i, machine, D(2025, 1, 1), closed, kind="Preventiva", **more)
+    rows = [plan(1, 1, D(2025, 1, 2)), order(2, 1, D(2025, 1, 12), status="Em Andamento"),
+            plan(3, 2, D(2025, 1, 2)), order(4, 2, D(2025, 1, 7), kind="Preditiva", status="Cancelada"),
+            plan(5, 3, D(2025, 1, 2)),
+            # the last day of all, on which observation ends: a failure of its own machine only
+            plan(6, 4, D(2025, 1, 2)), order(7, 4, D(2025, 1, 31), D(2025, 1, 31)),
+            # no services: closed before it was opened, not finished, no machine
+            plan(8, 4, D(2024, 12, 31)), plan(9, 4, D(2025, 1, 3), status="Cancelada"), plan(10, None, D(2025, 1, 3))]
+    out = sorted(tuple(r) for r in reliability.survival_after_service(
+        spark.createDataFrame(rows, schemas.ORDENS_SERVICO)).collect())
+    assert out == [("Preventiva", 10, 3, 1, pytest.approx(2 / 3)), ("Preventiva", 29, 2, 1, pytest.approx(1 / 3))]
+
+
 def test_no_orders(spark):
     empty = spark.createDataFrame([], schemas.ORDENS_SERVICO)
     machines = spark.createDataFrame([machine(1, "S")], schemas.EQUIPAMENTOS)
     assert reliability.availability_by_sector_month(empty, machines).count() == 0
     assert reliability.repeat_failures_by_technician(empty).count() == 0
+    assert reliability.survival_after_service(empty).count() == 0
