@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oficina.sources.tables import read_table
 
@@ -182,9 +183,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
             yield out.astype({"first_word": "Int64", "last_word": "Int64"}).assign(
                 doc_id=batch["doc_id"].to_numpy())
 
-    return docs.selectExpr(f"`{doc_id}` AS doc_id", f"CAST(`{text}` AS BINARY) AS text").mapInPandas(
-        scan, "doc_id long, n_words long, n_base long, first_word long, last_word long, "
-              "base_labels string, labels string, score double")
+    return docs.selectExpr(f"CAST(`{doc_id}` AS STRING) AS doc_id", f"CAST(`{text}` AS BINARY) AS text").mapInPandas(
+        scan, "doc_id string, n_words long, n_base long, first_word long, last_word long, "
+              "base_labels string, labels string, score double").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, doc_id: st
     lengths = sorted(lengths)
     longest = lengths[-1]
     size = F.size(words(F.col("text"))) if size is None else size
-    rows = materialize(docs.select(F.col(f"`{doc_id}`").alias("doc_id"),
+    rows = materialize(docs.select(F.col(f"`{doc_id}`").cast("string").alias("doc_id"),
                                    F.coalesce(size.cast("bigint"), F.lit(0)).alias("whole")),
                        "pack-sizes")
     pieces = rows.select(
@@ -103,7 +103,8 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, doc_id: st
         return out.drop(columns="pack")
 
     return dealt.groupBy("pack").applyInPandas(
-        packed, "doc_id long, piece long, size long, sequence long, position long, length long")
+        packed, "doc_id string, piece long, size long, sequence long, position long, length long").withColumn(
+        "doc_id", F.col("doc_id").cast("bigint"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,8 @@ def test_whole_texts_are_told_from_changed_ones(spark, tables):
 
 def test_empty_table(spark, tables):
     assert lt.document_licenses(spark, tables([])).count() == 0
+
+
+def test_ids_stay_exact_next_to_a_missing_one(spark, tables):
+    rows = [(i, "one", None, None, 1) for i in (None, 2**60 + 1, 2**60 + 3)]
+    assert {r["doc_id"] for r in lt.document_licenses(spark, tables(rows)).collect()} == {r[0] for r in rows}

@@ -34,3 +34,8 @@ def test_every_token_has_one_place(spark, tables, odd_rows):
 
 def test_empty_table(spark, tables):
     assert packing.packed_sequences(spark, tables([])).count() == 0
+
+
+def test_ids_stay_exact_next_to_a_missing_one(spark, tables):
+    rows = [(i, "one", None, None, 1) for i in (None, 2**60 + 1, 2**60 + 3)]
+    assert {r["doc_id"] for r in packing.packed_sequences(spark, tables(rows)).collect()} == {r[0] for r in rows}
