@@ -10,6 +10,10 @@ what it shares with the one before. Runs for the same range of hashes meet in on
 tree merges them. It knows how much each suffix shares with the last one put out, and looks only at
 bytes beyond that. Suffixes that share at least a piece follow each other in the merged order, and
 among them the passages around their anchors are compared in full.
+
+Two cases would fill a task this way and are found by other means. Where a text repeats itself at a
+short distance, the stretch is repeated as it stands, and one of its anchors is enough. Pieces with many
+anchors, such as those of a footer, have the passages around them counted by digest.
 """
 
 from __future__ import annotations
@@ -19,13 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oficina.session import materialize
 from oficina.sources.tables import read_table
 
 LENGTH, PIECE = 400, 200
+#: Anchors with one piece that meet in one task; the passages around more are counted by digest.
+TOGETHER = 5_000
 #: Passages of a text are looked at in portions of this many starts.
 PORTION = 1 << 19
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -42,7 +48,10 @@ _UP, _DOWN = _powers(_STEP), _powers(pow(_STEP, -1, 2**64))
 
 
 def anchors(data: bytes) -> np.ndarray:
-    """Rows (hash of the piece, anchor, first and last start of the passages it stands for)."""
+    """Rows (hash of the piece, anchor, first and last start of the passages it stands for).
+
+    A row with the anchor -1 is a stretch, from its third to its fourth number, that repeats itself.
+    """
     rows = [np.empty((0, 4), np.int64)]
     wide = LENGTH - PIECE + 1
     for at in range(0, len(data) - LENGTH + 1, PORTION):
@@ -63,11 +72,33 @@ def anchors(data: bytes) -> np.ndarray:
         least = (least & np.uint64(2 * PORTION - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
         last = np.concatenate((first[1:] - 1, [starts - 1]))
-        rows.append(np.stack([hashes[least[first]].view(np.int64), least[first] + at,
-                              first + at, last + at], axis=1))
+        rows.append(_without_inner(data, np.stack([hashes[least[first]].view(np.int64), least[first] + at,
+                                                   first + at, last + at], axis=1)))
     return np.concatenate(rows)
 
 
+def _without_inner(data: bytes, rows: np.ndarray) -> np.ndarray:
+    """Replace the anchors within stretches of a short period by the stretch and one anchor.
+
+    An anchor in there stands for as many passages as the period has bytes, so for all different ones.
+    """
+    steps = np.where(rows[1:, 0] == rows[:-1, 0], np.diff(rows[:, 1]), 0)
+    edges = np.flatnonzero(np.diff(steps, prepend=-1, append=-1))
+    long = np.flatnonzero((np.diff(edges) > 8) & (steps[edges[:-1]] > 0))
+    kept, stretches = np.ones(len(rows), bool), []
+    for low, high in zip(edges[long], edges[long + 1]):
+        period, begin, end = int(steps[low]), int(rows[low, 1]), int(rows[high, 1]) + PIECE
+        if end - begin < LENGTH + period or data[begin:end - period] != data[begin + period:end]:
+            continue
+        inner = low + np.flatnonzero((rows[low:high, 2] >= begin) & (rows[low:high, 3] + LENGTH <= end))
+        whole = inner[rows[inner, 3] - rows[inner, 2] + 1 >= period]
+        if len(whole):
+            kept[inner] = False
+            kept[whole[0]] = True
+            stretches.append((0, -1, begin, end))
+    return np.concatenate([rows[kept], np.array(stretches, np.int64).reshape(-1, 4)])
+
+
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of ``a`` and ``b``, which share ``known`` bytes."""
     end, step = min(len(a), len(b)), 8
@@ -191,7 +222,32 @@ def _merged(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["digest", "begin", "end"]).astype("int64")
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def _spans_by_digest(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Repeated spans around ``places`` (``digest``, ``first``, ``last``), from counts of digests.
+
+    Equal surroundings are looked at once. Nothing that many documents share is collected.
+    """
+    length = F.lit(LENGTH)
+    grouped = places.groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    around = F.substr("text", (F.col("p.first") + 1).cast("int"), (F.col("p.last") - F.col("p.first")).cast("int") + length)
+    held = materialize(texts.join(grouped, "digest").dropDuplicates(["digest"])
+                       .select("digest", "text", F.explode("places").alias("p"))
+                       .select("digest", F.col("p.first").alias("begin"), around.alias("around"))
+                       .withColumn("key", F.md5("around")), "surroundings")
+    starts = F.sequence(F.lit(0), F.octet_length("around") - length)
+    passages = materialize(
+        held.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.first("around").alias("around"))
+        .select("key", "n", F.posexplode(F.transform(
+            starts, lambda k: F.md5(F.substr("around", k + 1, length)))).alias("at", "passage")), "passages")
+    repeated = passages.groupBy("passage").agg(F.sum("n").alias("n")).where("n > 1")
+    row = F.row_number().over(Window.partitionBy("key").orderBy("at"))
+    runs = (passages.join(repeated, "passage", "left_semi").withColumn("run", F.col("at") - row)
+            .groupBy("key", "run").agg(F.min("at").alias("low"), F.max("at").alias("high")))
+    return held.join(runs, "key").select("digest", (F.col("begin") + F.col("low")).alias("begin"),
+                                         (F.col("begin") + F.col("high") + length).alias("end"))
+
+
+def repeated_spans(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     """Spans (``digest``, ``begin``, ``end``) of different texts that also occur elsewhere.
 
     ``texts`` has ``digest`` and the UTF-8 bytes ``text``; copies of a text count once here.
@@ -202,21 +258,27 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             out = pd.DataFrame(np.concatenate(found), columns=["hash", "anchor", "first", "last"])
             yield out.assign(digest=np.repeat(batch["digest"].to_numpy(), [len(x) for x in found]))
 
-    places = materialize(texts.mapInPandas(
+    found = materialize(texts.mapInPandas(
         find, "hash long, anchor long, first long, last long, digest long"), "anchors")
+    periodic = found.where("anchor < 0").select("digest", F.col("first").alias("begin"), F.col("last").alias("end"))
+    places = found.where("anchor >= 0")
     one = F.xxhash64("digest", "anchor", "first")
-    shared = materialize(places.groupBy("hash").agg(F.min(one).alias("a"), F.max(one).alias("b"))
-                         .where("a <> b").select("hash"), "shared-pieces")
-    wanted = materialize(places.join(shared, "hash").distinct().groupBy("digest").agg(
+    shared = materialize(places.groupBy("hash").agg(F.min(one).alias("a"), F.max(one).alias("b"),
+                                                    F.count(F.lit(1)).alias("n"))
+                         .where("a <> b").select("hash", (F.col("n") > together).alias("common")), "shared-pieces")
+    wanted = materialize(places.join(shared.where("NOT common"), "hash").distinct().groupBy("digest").agg(
         F.collect_list(F.struct("hash", "anchor", "first", "last")).alias("places")), "suffixes")
     ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     runs = (texts.join(wanted, "digest").dropDuplicates(["digest"])
             .mapInPandas(lambda batches: _runs(batches, ranges),
                          "range long, shared array<int>, rest array<binary>, places array<long>"))
-    return runs.groupBy("range").applyInPandas(_merged, "digest long, begin long, end long")
+    common = places.join(shared.where("common"), "hash").select("digest", "first", "last").distinct()
+    return (runs.groupBy("range").applyInPandas(_merged, "digest long, begin long, end long")
+            .union(_spans_by_digest(texts, common)).union(periodic))
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                             together: int = TOGETHER) -> DataFrame:
     """Take every byte out that a repeated passage of 400 bytes covers, in all places.
 
     Returns ``doc_id``, ``n_bytes``, ``kept`` (the bytes left, in order) and ``spans``, the removed
@@ -224,9 +286,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     longer texts that occur more than once nothing stays.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(body).alias("digest"),
+    rows = docs.select(F.col(f"`{doc_id}`").cast("string").alias("doc_id"), F.xxhash64(body).alias("digest"),
                        body.cast("binary").alias("text"))
-    spans = materialize(repeated_spans(rows.select("digest", "text")), "repeated-spans")
+    spans = materialize(repeated_spans(rows.select("digest", "text"), together), "repeated-spans")
     copies = rows.where(F.octet_length("text") >= LENGTH).groupBy("digest").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).cast("bigint").alias("end"))
     every = spans.union(copies.where("n > 1").select("digest", F.lit(0).cast("bigint"), "end"))
@@ -250,7 +312,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                                 "kept": kept, "spans": spans})
 
     return rows.join(removed, "digest", "left").mapInPandas(
-        cut, "doc_id long, n_bytes long, kept binary, spans array<array<long>>")
+        cut, "doc_id string, n_bytes long, kept binary, spans array<array<long>>").withColumn(
+        "doc_id", F.col("doc_id").cast("bigint"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,4 +321,5 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     left = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("bigint").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

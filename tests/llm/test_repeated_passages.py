@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,7 +36,9 @@ def test_runs_merge_in_order_with_true_prefixes(runs):
         assert a[:n] == b[:n] and (n == min(len(a), len(b)) or a[n] != b[n])
 
 
-def test_removed_bytes_equal_brute_force(spark, tables, odd_rows, monkeypatch):
+@pytest.mark.parametrize("together", [0, 12, rp.TOGETHER])
+def test_removed_bytes_equal_brute_force(spark, tables, odd_rows, monkeypatch, together):
+    monkeypatch.setattr(rp.remove_repeated_passages, "__defaults__", ("doc_id", "text", together))
     rng = random.Random(9)
 
     def prose(n):
@@ -48,12 +51,27 @@ def test_removed_bytes_equal_brute_force(spark, tables, odd_rows, monkeypatch):
             a = rng.choice((0, 0, rng.randint(0, 200)))
             parts += [s[a:a + rng.choice((2000, rng.randint(300, 900)))], prose(rng.randint(0, 150))]
         texts.append("".join(parts))
-    texts += [texts[3] + "!", "ab" * 700, "x" * 399, "x" * 400, "y" * 401, texts[25], texts[25], "z" * 3000]
+    texts += [texts[3] + "!", "ab" * 700, "x" * 399, "x" * 400, "y" * 401, texts[25], texts[25], "z" * 3000,
+              prose(300) + "=" * 2500 + prose(50), prose(9) + "=" * 450 + prose(500), "-+-=" * 600 + prose(90),
+              "+-=-" * 101 + prose(90), prose(420) + "abcdefghijklm" * 200, "ghijklmabcdef" * 32]
     rows = odd_rows + [(100 + i, t, "en", "s", 1) for i, t in enumerate(texts)]
-    got = {r[0]: tuple(r)[1:] for r in rp.documents_without_repeats(spark, tables(rows)).collect()}
+    got = {r[0]: tuple(r)[1:5] for r in rp.documents_without_repeats(spark, tables(rows)).collect()}
     want = dict(zip([r[0] for r in rows], brute([r[1] for r in rows])))
     assert got == want
 
 
+def test_a_long_line_of_one_character_has_few_anchors():
+    data = b"start" * 99 + b"=" * 3_000_000 + b"end" * 99
+    rows = rp.anchors(data)
+    assert len(rows) < 10_000
+    assert rows[rows[:, 1] < 0][:, 3].max() > 3_000_000
+
+
+def test_ids_stay_exact_next_to_a_missing_one(spark, tables):
+    rows = [(None, "a", None, None, 1), (2**60 + 1, "b", None, None, 1), (2**60 + 3, "c", None, None, 1)]
+    out = rp.documents_without_repeats(spark, tables(rows)).collect()
+    assert {(r["doc_id"], r["text"]) for r in out} == {r[:2] for r in rows}
+
+
 def test_empty_table(spark, tables):
     assert rp.documents_without_repeats(spark, tables([])).count() == 0
