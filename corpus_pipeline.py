@@ -32,9 +32,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Of rows that repeat an id and its text, one stays. Documents without an id are compared with each
+    other only, and go if their whole text repeats; NULL and empty texts count as equal.
+    """
     others = link_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    named = F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
+    rows = (docs.join(others, "doc_id", "left_anti")
+            .select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.md5(named).alias("row")))
+    repeated = materialize(docs.select(F.md5(named).alias("row")).groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+                           .where("n > 1").select("row"), "repeated-rows")
+    once = rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return rows.join(repeated, "row", "left_anti").unionByName(once).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
