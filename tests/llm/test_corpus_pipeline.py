@@ -31,5 +31,14 @@ def test_each_stage_takes_effect(spark, tables, odd_rows):
     assert sorted(r.doc_id for r in packed) == left["source mix"]
 
 
+def test_repeated_rows_and_missing_ids_leave_one_copy(spark, tables):
+    rng = random.Random(7)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a, "x"), (1, a, "y"), (1, b, "z"), (2, a, "x"), (None, c, "x"), (None, c, "y"), (None, None, "x")]
+    docs = spark.read.parquet(tables(rows, "doc_id long, text string, row string") + "/documents.parquet")
+    out = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in out) == sorted([(1, a), (1, b), (0, c), (0, "")])
+
+
 def test_empty_table(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0
