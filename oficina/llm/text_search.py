@@ -5,9 +5,12 @@ tasks in portions of bounded size. Every task inverts its own documents, a batch
 the best ones for each query. As all tasks score with the same statistics, the best of their answers
 are exact, and no index is moved or written.
 
-A query adds up its postings lists from the one that can add most to the one that can add least. Once
-the lists that are left cannot lift a new document into the top k, only documents that are still in
-reach are looked up in them. These are the long lists of common words.
+Queries of many words are scored many at a time: what common words add is a matrix product of queries
+and documents, and only the other words go through their postings.
+
+A query of few words adds up its postings lists from the one that can add most to the one that can add
+least. Once the lists that are left cannot lift a new document into the top k, only documents that are
+still in reach are looked up in them. These are the long lists of common words.
 """
 
 from __future__ import annotations
@@ -30,7 +33,13 @@ K1, B = 1.2, 0.75
 #: documents get equal scores.
 UNIT = 1 << 32
 #: Pairs of a query and a word that are sent to the tasks at once: about 50 MB.
-PAIRS = 1 << 21
+PAIRS = 1 << 22
+#: Queries of up to this many words are scored one by one.
+FEW = 16
+#: Words in more than this share of a task's documents are common, at most COLUMNS of them.
+COMMON, COLUMNS = 1 / 16, 1024
+#: Scores and postings that are held at once while queries are scored together: about 100 MB.
+CELLS = 1 << 21
 #: Bits that mark wanted terms: 2 MB however many terms there are.
 MARKS = 1 << 24
 
@@ -84,10 +93,10 @@ def _document_counts(docs: DataFrame, wanted) -> DataFrame:
     return docs.mapInPandas(read, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
 
 
-def _postings(batch: pd.DataFrame, terms: np.ndarray, idf: np.ndarray, mean: float) -> dict[int, tuple]:
-    """Postings lists (rows of the batch, scores, best score) by the term's place in ``terms``."""
-    if not len(terms):
-        return {}
+def _postings(batch: pd.DataFrame, terms: np.ndarray, idf: np.ndarray, mean: float
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Postings lists by the term's place in ``terms``: where each starts (and the last ends) in the
+    rows of the batch and their scores."""
     found = _count_terms(batch.assign(doc=np.arange(len(batch))), None)
     place = np.minimum(np.searchsorted(terms, found["term"].to_numpy()), len(terms) - 1)
     known = terms[place] == found["term"].to_numpy()
@@ -96,12 +105,52 @@ def _postings(batch: pd.DataFrame, terms: np.ndarray, idf: np.ndarray, mean: flo
     place, row = place[order], found["doc"].to_numpy()[order]
     n, length = found["n"].to_numpy()[order], found["length"].to_numpy()[order]
     score = np.rint(UNIT * idf[place] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean))) / UNIT
-    if not len(place):
-        return {}
-    starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-    best, ends = np.maximum.reduceat(score, starts).tolist(), [*starts[1:].tolist(), len(place)]
-    return {t: (row[a:b], score[a:b], most)
-            for t, a, b, most in zip(place[starts].tolist(), starts.tolist(), ends, best)}
+    return np.concatenate(([0], np.cumsum(np.bincount(place, minlength=len(terms))))), row, score
+
+
+def score_together(postings: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: list[np.ndarray],
+                   rows: int) -> Iterator[np.ndarray]:
+    """The scores of all ``rows`` for each query in ``wanted`` (places of its terms), in order.
+
+    Words that many rows have are added up by a matrix product, all others by their postings.
+    """
+    first, row, score = postings
+    size = np.diff(first)
+    common = np.flatnonzero(size > rows * COMMON)
+    common = common[np.argsort(-size[common], kind="stable")[:COLUMNS]]
+    column = np.full(len(size), -1)
+    column[common] = np.arange(len(common))
+    table = np.zeros((len(common), rows))
+    for k, t in enumerate(common.tolist()):
+        table[k, row[first[t]:first[t + 1]]] = score[first[t]:first[t + 1]]
+    rare = np.where(column < 0, size, 0)
+    cost = np.cumsum([rows + len(common) + rare[places].sum() for places in wanted]) // CELLS
+    for some in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(cost)) + 1):
+        place = np.concatenate([wanted[q] for q in some])
+        query = np.repeat(np.arange(len(some)), [len(wanted[q]) for q in some])
+        asked = np.zeros((len(some), len(common)))
+        known = column[place] >= 0
+        asked[query[known], column[place[known]]] = 1
+        known = rare[place] > 0
+        place, query = place[known], query[known]
+        n = size[place]
+        at = np.arange(n.sum()) + np.repeat(first[place] - np.cumsum(n) + n, n)
+        sums = np.bincount(np.repeat(query * rows, n) + row[at], score[at], len(some) * rows)
+        yield from asked @ table + sums.reshape(len(some), rows)
+
+
+def _best_rows(sums: np.ndarray, rows: np.ndarray, k: int, ids: np.ndarray) -> list[tuple[float, int]]:
+    """The ``k`` best (score, id) of ``rows`` with the scores ``sums``; of rows with one id the best counts."""
+    order = np.lexsort((rows, -sums))
+    names = ids[rows[order]]
+    first = np.sort(np.unique(names, return_index=True)[1])[:k]
+    return list(zip(sums[order][first].tolist(), names[first].tolist()))
+
+
+def _reached(sums: np.ndarray, starts: np.ndarray, k: int, floor: float) -> float:
+    """What the k-th best document has at least; the rows of each begin at ``starts``."""
+    each = sums if len(starts) == len(sums) else np.maximum.reduceat(sums, starts)
+    return max(floor, float(np.partition(each, -k)[-k])) if len(each) >= k else floor
 
 
 def best_of_shard(lists: list[tuple[np.ndarray, np.ndarray, float]], k: int, ids: np.ndarray,
@@ -120,27 +169,18 @@ def best_of_shard(lists: list[tuple[np.ndarray, np.ndarray, float]], k: int, ids
         return np.bincount(np.concatenate([x[0] for x in some]), np.concatenate([x[1] for x in some]),
                            len(ids)) if some else np.zeros(len(ids))
 
-    def reached(sums: np.ndarray) -> float:
-        """What the k-th best document has at least."""
-        each = sums if len(starts) == len(ids) else np.maximum.reduceat(sums, starts)
-        return max(floor, float(np.partition(each, -k)[-k])) if len(each) >= k else floor
-
     half = len(lists) // 2
     sums = added(lists[:half])
-    floor = reached(sums)
+    floor = _reached(sums, starts, k, floor)
     cut = max(half, int((left[:-1] > floor / 2).sum()))
     sums += added(lists[half:cut])
-    floor = reached(sums)
+    floor = _reached(sums, starts, k, floor)
     rows = np.flatnonzero((sums > 0) & (sums + left[cut] >= floor))
     sums = sums[rows]
     for docs, scores, _ in lists[cut:]:
         at = np.minimum(np.searchsorted(docs, rows), len(docs) - 1)
         sums += np.where(docs[at] == rows, scores[at], 0.0)
-    rows, sums = rows[sums >= floor], sums[sums >= floor]
-    order = np.lexsort((rows, -sums))
-    names = ids[rows[order]]
-    first = np.sort(np.unique(names, return_index=True)[1])[:k]
-    return list(zip(sums[order][first].tolist(), names[first].tolist()))
+    return _best_rows(sums[sums >= floor], rows[sums >= floor], k, ids)
 
 
 def _answers(docs: DataFrame, asked: DataFrame, k: int, mean: float) -> DataFrame:
@@ -150,23 +190,43 @@ def _answers(docs: DataFrame, asked: DataFrame, k: int, mean: float) -> DataFram
     terms, first, place = np.unique(term, return_index=True, return_inverse=True)
     order = np.lexsort((place, query))
     names, starts = np.unique(query[order], return_index=True)
-    sent = docs.sparkSession.sparkContext.broadcast((terms, idf[first], names, starts, place[order]))
+    sent = docs.sparkSession.sparkContext.broadcast(
+        (terms, idf[first], names, starts, place[order].astype(np.int32)))
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms, idf, names, starts, place = sent.value
-        wanted = [p.tolist() for p in np.split(place, starts[1:])]
+        wanted = np.split(place, starts[1:]) if len(names) else []
+        short = [q for q, places in enumerate(wanted) if len(places) <= FEW]
+        long = [q for q, places in enumerate(wanted) if len(places) > FEW]
         best: list[list[tuple[float, int]]] = [[] for _ in wanted]
+
+        def floor(q: int) -> float:
+            return best[q][-1][0] if len(best[q]) == k else 0.0
+
+        def add(q: int, found: list[tuple[float, int]]) -> None:
+            scores: dict[int, float] = {}
+            for score, doc in best[q] + found:
+                scores[doc] = max(score, scores.get(doc, 0.0))
+            best[q] = sorted(((s, d) for d, s in scores.items()), key=lambda x: (-x[0], x[1]))[:k]
+
         for batch in batches:
+            if not len(batch) or not wanted:
+                continue
             batch = batch.sort_values("doc", kind="stable")
-            ids, index = batch["doc"].to_numpy(), _postings(batch, terms, idf, mean)
-            for q, places in enumerate(wanted):
-                lists = [index[t] for t in places if t in index]
-                if lists:
-                    floor = best[q][-1][0] if len(best[q]) == k else 0.0
-                    scores: dict[int, float] = {}
-                    for score, doc in best[q] + best_of_shard(lists, k, ids, floor):
-                        scores[doc] = max(score, scores.get(doc, 0.0))
-                    best[q] = sorted(((s, d) for d, s in scores.items()), key=lambda x: (-x[0], x[1]))[:k]
+            ids = batch["doc"].to_numpy()
+            first, row, score = postings = _postings(batch, terms, idf, mean)
+            for q in short:
+                ends = [(first[t], first[t + 1]) for t in wanted[q] if first[t] < first[t + 1]]
+                if ends:
+                    add(q, best_of_shard([(row[a:b], score[a:b], float(score[a:b].max())) for a, b in ends],
+                                         k, ids, floor(q)))
+            begins = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+            for q, sums in zip(long, score_together(postings, [wanted[q] for q in long], len(ids))):
+                rows = np.flatnonzero(sums >= floor(q)) if floor(q) else np.flatnonzero(sums)
+                if len(rows) > 4 * k:
+                    rows = rows[sums[rows] >= _reached(sums, begins, k, floor(q))]
+                if len(rows):
+                    add(q, _best_rows(sums[rows], rows, k, ids))
         yield pd.DataFrame([(q, d, s) for q, found in zip(names.tolist(), best) for s, d in found],
                            columns=["query_id", "doc_id", "score"])
 

@@ -24,6 +24,19 @@ def test_pruned_search_equals_scoring_everything():
         assert ts.best_of_shard(arrays, 7, np.arange(2000), floor=want[-1][0])[:len(want)] == want
 
 
+def test_queries_scored_together_equal_sums_of_their_words(monkeypatch):
+    monkeypatch.setattr(ts, "COLUMNS", 5)  # fewer columns than common words
+    monkeypatch.setattr(ts, "CELLS", 900)  # several blocks of queries
+    rng = np.random.default_rng(14)
+    rows, shares = 200, [0.9, 0.5, 0.5, 0.3, 0.2, 0.1, 0.1, 0.02, 0.01, 0.0] * 4
+    table = np.array([(rng.random(rows) < s) * rng.integers(1, 1 << 36, rows) / ts.UNIT for s in shares])
+    place, row = np.nonzero(table)
+    first = np.concatenate(([0], np.cumsum((table > 0).sum(1))))
+    wanted = [np.sort(rng.choice(len(shares), n, replace=False)) for n in (1, 40, 17, 3, 25, 9)]
+    got = list(ts.score_together((first, row, table[place, row]), wanted, rows))
+    assert [g.tolist() for g in got] == [table[places].sum(0).tolist() for places in wanted]
+
+
 def test_results_equal_brute_force_with_all_words(spark, tables, odd_rows, monkeypatch):
     monkeypatch.setattr(ts, "PAIRS", 40)  # several portions of queries
     rng = random.Random(13)
