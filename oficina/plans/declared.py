@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,7 +21,7 @@ from oficina.functions.paths import utc
 from oficina.session import materialize
 from oficina.sources.landing import FILE_FLAGS, admission, file_status, is_one_object, split_records
 from oficina.spec import parse_spec
-from oficina.warehouse import Warehouse
+from oficina.warehouse import DECLARATIONS, DECLARED, TYPES, Warehouse
 
 SPEC_PATH = r"^specs/([^/]+)\.yaml$"
 FILE_PATH = r"^raw/([^/]+)/([^/]+)/.*[^/]$"
@@ -60,7 +59,7 @@ def _judged(text: Column, kind: Column, type_name: Column, date_patterns: Sequen
             "double": number & (F.abs(text.try_cast("double")) < float("inf")),
             "boolean": kind == "BOOLEAN", "string": ~kind.rlike("^(OBJECT|ARRAY)")}
     has_value, right = F.lit(False), F.lit(True)
-    for name in ("bigint", "double", "boolean", "string", "date", "timestamp_ntz"):
+    for name in TYPES:
         value = typed_text(text, name, date_patterns).isNotNull()
         has_value = F.when(type_name == name, value).otherwise(has_value)
         if name in fits:  # an unreadable date is NULL, not an error
@@ -92,12 +91,18 @@ def judge_records(records: DataFrame, columns: DataFrame, date_patterns: Sequenc
     return df.withColumn("loaded", F.transform("judged", lambda j: j["loaded"])).withColumn("error", error)
 
 
+def typed_values(texts: Column, columns: Column, type_name: str, date_patterns: Sequence[str] = ()) -> Column:
+    """A map of a record's values by column, for those of ``columns`` that have the type."""
+    return F.map_from_entries(F.transform(F.filter(columns, lambda c: c["type"] == type_name), lambda c: F.struct(
+        c["name"], typed_text(F.try_element_at(texts, c["name"]), type_name, date_patterns))))
+
+
 def ingest_declared_domains(objects: DataFrame, warehouse: Warehouse, run_ts: dt.datetime,
                             source_prefix: str = "", date_patterns: Sequence[str] = ()) -> DataFrame:
     """Load the files of all declared tables and report what each declared column got.
 
-    Every table gets a staging table of its own, with the declared types, also without files; they and
-    the audit rows are published together. Files follow the rules of :mod:`oficina.sources.landing`.
+    Every table gets a staging table of its own (layer ``staging_<domain>``), with the declared types,
+    also without files; they and the audit rows are published together. Files follow the rules of :mod:`oficina.sources.landing`.
     The report has ``files_failed`` and ``rows_loaded`` of the table and ``values_loaded`` per column.
     """
     columns = declared_columns(objects)
@@ -119,12 +124,15 @@ def ingest_declared_domains(objects: DataFrame, warehouse: Warehouse, run_ts: dt
         F.lit(utc(run_ts)).cast("timestamp").alias("run_ts"), F.substring_index("table_name", "/", 1).alias("domain"),
         F.substring_index("table_name", "/", -1).alias("table_name"),
         F.concat(F.lit(source_prefix), "path").alias("source_file"), "rows_ingested", "status", "error_message")}
-    tables: dict[tuple[str, str], list[tuple[str, str]]] = {}
-    for c in columns.orderBy("position").collect():  # the declarations, not their data
-        tables.setdefault((c["domain"], c["table_name"]), []).append((c["column_name"], c["type"]))
-    for (domain, table), fields in tables.items():
-        appends[f"staging_{quote(domain, '')}", quote(table, "")] = good.where(F.col("table_name") == f"{domain}/{table}").select(*[
-            typed_text(F.try_element_at("texts", F.lit(name)), type_name, date_patterns).alias(name) for name, type_name in fields])
+    layer = F.concat(F.lit("staging_"), F.substring_index("table_name", "/", 1)).alias("layer")
+    name = F.substring_index("table_name", "/", -1).alias("name")
+    # side by side, so that a reader of one table skips the others
+    appends[DECLARED] = (good.join(by_table, "table_name").repartitionByRange("table_name", "path", "pos")
+                         .sortWithinPartitions("table_name").select(layer, name, *[
+                             typed_values(F.col("texts"), F.col("columns"), t, date_patterns).alias(t) for t in TYPES]))
+    appends[DECLARATIONS] = columns.select(
+        F.concat(F.lit("staging_"), "domain").alias("layer"), F.col("table_name").alias("name"),
+        F.lit(utc(run_ts)).cast("timestamp").alias("declared_at"), "position", "column_name", "type")
     warehouse.publish(appends=appends)
 
     per_table = status.groupBy(F.col("table_name").alias("key")).agg(

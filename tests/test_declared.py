@@ -80,3 +80,16 @@ def test_types_tables_and_broken_specs(spark, workdir):
     log = wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS).collect()
     assert len(log) == len(GOOD) + len(BAD) + 1 and {(r["domain"], r["table_name"]) for r in log} == {("a", "itens")}
     assert all((r["error_message"] is None) == (r["status"] == "SUCCESS") for r in log)
+
+
+def test_any_number_of_tables_is_written_at_once(spark, workdir):
+    spec = "tables:\n" + "".join(f"  t{k}: {{columns: {{a{k}: {{dtype: int}}, b: {{dtype: {'date' if k % 2 else 'str'}}}}}}}\n" for k in range(40))
+    cases = {"specs/a.yaml": spec} | {f"raw/a/t{k}/x.json": f'{{"a{k}": {k}, "b": "2025-01-02"}}' for k in range(30)}
+    rows = [(p, len(c), RUN, bytearray(c.encode())) for p, c in cases.items()]
+    wh = Warehouse(spark, workdir)
+    got = ingest_declared_domains(spark.createDataFrame(rows, schemas.LANDING_OBJECTS), wh, RUN).collect()
+    assert len(got) == 80 and sum(r["values_loaded"] for r in got) == 60
+    assert len(wh.publications()) == 3
+    assert wh.read("staging_a", "t7").collect() == [(7, dt.date(2025, 1, 2))]
+    assert wh.read("staging_a", "t8").collect() == [(8, "2025-01-02")]
+    assert wh.read("staging_a", "t35").dtypes == [("a35", "bigint"), ("b", "date")] and wh.read("staging_a", "t35").count() == 0
