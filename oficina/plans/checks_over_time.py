@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oficina.operators.timeline import FOREVER, at_times
+from oficina.operators.timeline import FOREVER
 from oficina.plans.build import SOURCE_CHECKS
 
 KEY_COUNTS = "table_name string, column_name string, key string, since long, n long"
@@ -54,12 +54,18 @@ def source_checks_at(counts: DataFrame, times: Sequence[int]) -> DataFrame:
                         F.lit(check.kind).alias("check_name"), "since", "until", "n"))
         failing = some if failing is None else failing.unionByName(some)
     # every check at every time, also without failures
-    every = spark.createDataFrame([(t, c.table, c.column, c.kind) for t in times for c in SOURCE_CHECKS],
-                                  "time long, table_name string, column_name string, check_name string")
-    sums = (at_times(failing.withColumn("began", F.col("since")), times, "time")
-            .groupBy("time", "table_name", "column_name", "check_name")
-            .agg(F.sum("n").alias("failures"), F.sum(F.when(F.col("began") == F.col("time"), F.col("n"))).alias("new_failures")))
+    checks = F.array(*[F.struct(F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
+                                F.lit(c.kind).alias("check_name")) for c in SOURCE_CHECKS])
+    every = spark.createDataFrame([(t,) for t in times], "time long").select("time", F.inline(checks))
     zero = F.lit(0).cast("long")
-    return every.join(sums, every.columns, "left").select(
-        *every.columns, F.coalesce("failures", zero).alias("failures"), F.coalesce("new_failures", zero).alias("new_failures"),
-        F.when(F.col("failures") > 0, "fail").otherwise("pass").alias("status"))
+    # a running sum of what begins and ends to fail, so that no failure is repeated for later times
+    changes = failing.select(*every.columns[1:], F.inline(F.array(
+        F.struct(F.col("since").alias("time"), F.col("n").alias("change"), F.col("n").alias("new")),
+        F.struct(F.col("until").alias("time"), (-F.col("n")).alias("change"), zero.alias("new")))))
+    both = changes.withColumn("asked", F.lit(False)).unionByName(
+        every.select("*", zero.alias("change"), zero.alias("new"), F.lit(True).alias("asked")))
+    check = Window.partitionBy(*every.columns[1:])
+    return (both.withColumn("failures", F.sum("change").over(check.orderBy("time")))
+            .withColumn("new_failures", F.sum("new").over(Window.partitionBy(*every.columns))).where("asked")
+            .select(*every.columns, "failures", "new_failures",
+                    F.when(F.col("failures") > 0, "fail").otherwise("pass").alias("status")))

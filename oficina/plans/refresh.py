@@ -85,6 +85,8 @@ REFRESH_RUNS = T.StructType([
     T.StructField("build_ran", T.BooleanType()),
 ])
 MICROS_PER_HOUR = 3_600_000_000
+#: Audit rows of failed files that one task writes.
+ATTEMPTS_PER_TASK = 1 << 20
 
 
 def _hour(ts_col):
@@ -174,8 +176,11 @@ def run_triggers(objects: DataFrame, triggers: DataFrame, warehouse: Warehouse,
 
     # an ERROR file is attempted at its first trigger and all later ones
     hours = triggers.select("scheduled_at", _hour(F.col("scheduled_at")).alias("__hour"))
-    end = hours.agg(F.max("__hour")).first()[0]
+    end, count = hours.agg(F.max("__hour"), F.count(F.lit(1))).first()
+    # the few failed files are spread by hour, as each has a row for every later trigger
+    tasks = failed.count() * count // ATTEMPTS_PER_TASK + 1
     attempts = (failed.withColumn("__hour", F.explode(F.sequence(_hour(F.col("first_trigger")), F.lit(end).cast("long"))))
+                .repartition(tasks, "path", "__hour")
                 .join(hours, "__hour").where(F.col("scheduled_at") >= F.col("first_trigger")))
     audit = ingest.audit_rows(ok, F.col("first_trigger"), domain, source_prefix).unionByName(
         ingest.audit_rows(attempts, F.col("scheduled_at"), domain, source_prefix))

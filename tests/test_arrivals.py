@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from oficina import schemas
+from oficina.plans import refresh
 from oficina.plans.refresh import REFRESH_RUNS, RUNS
 from oficina.streaming import arrivals
 from oficina.streaming.refresh import refresh_on_arrival_stream
@@ -120,3 +121,17 @@ def test_refresh_stream_runs_each_window_once_and_builds_after_each_clean_load(s
     assert wh.read("marts", "fct_facilities_custos").agg(F.sum("total_os")).first()[0] == 4
     log = wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
     assert log.count() == 8 and log.where("status = 'ERROR'").count() == 2
+
+
+def test_attempts_of_failed_files_are_written_by_many_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(refresh, "ATTEMPTS_PER_TASK", 50)
+    # made-up landing objects: each fails, so that all later triggers attempt it again
+    files = [(f"raw/manutencao/ordens_servico/{k}.json", 4, at(3600 * k), bytearray(b"{bad")) for k in range(3)]
+    triggers = [(f"w{m}", at(60 * m)) for m in range(0, 600, 2)]
+    wh = Warehouse(spark, workdir)
+    wh.seed_staging(frames(spark))
+    refresh.run_triggers(spark.createDataFrame(files, schemas.LANDING_OBJECTS),
+                         spark.createDataFrame(triggers, "window_id string, scheduled_at timestamp"), wh)
+    log = wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS)
+    assert log.count() == log.select("source_file", "run_ts").distinct().count() == 300 + 270 + 240
+    assert len(log.inputFiles()) > 8
