@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oficina import schemas
 from oficina.plans import ingest
+from oficina.sources import landing
 from oficina.sources.landing import manifest_report
 from oficina.warehouse import Warehouse
 
@@ -241,3 +242,11 @@ def test_a_load_stopped_at_any_write_leaves_every_record_once(spark, workdir, mo
     assert got == {str(i): (2 * (i == 1), loaded.count(i)) for i in loaded} | {None: (1, 0)}
     logs = wh.read("audit", "ingestion_logs", schemas.INGESTION_LOGS).where("status = 'SUCCESS'")
     assert logs.count() == logs.select("source_file").distinct().count()
+
+
+def test_records_are_parsed_once_to_be_judged(spark):
+    objects = spark.createDataFrame([], schemas.LANDING_OBJECTS)
+    items = landing.split_records(landing.landing_manifest(objects, keep_content=True))
+    plan = landing.check_records(items)._jdf.queryExecution().analyzed().toString()
+    before = items._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json(") - before.count("parse_json(") == 1
